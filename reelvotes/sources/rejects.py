@@ -1,0 +1,22 @@
+"""The lines that each reader loses. A row count does not reveal them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelvotes.sources import delimited, patterns
+
+
+def rejected_lines(lines: DataFrame, source: str) -> DataFrame:
+    """One row per line and reader profile that rejects it, with the reason, in one pass over the lines."""
+    reasons = {
+        profile: F.expr(f"if({patterns.line_matches(source, profile)}, NULL, 'no_match')")
+        for profile in patterns.LINE_PATTERNS
+    }
+    reasons["split"] = delimited.rejection_reason(source)
+    verdicts = [F.struct(F.lit(name).alias("profile"), reason.alias("reason")) for name, reason in reasons.items()]
+    return (
+        delimited.with_fields(lines, source, delimited.REQUIRED[source])
+        .select("line", F.inline(F.array(*verdicts)))
+        .where("reason IS NOT NULL")
+        .select(F.lit(source).alias("source"), "profile", "line", "reason")
+    )
