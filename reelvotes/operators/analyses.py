@@ -107,15 +107,11 @@ def most_active_users(by_user: DataFrame, users: DataFrame, k: int = 20) -> Data
     return top_k(profiles.select("user_id", *PROFILE, *measures), ["-num_ratings", "user_id", *PROFILE], k)
 
 
-def _profiled_votes(ratings: DataFrame, users: DataFrame, attributes: list[str]) -> DataFrame:
-    votes = ratings.selectExpr("user_id", "movie_id", "1 AS votes", "int(rating IS NOT NULL) AS rated", "rating AS stars")
-    return lookup(votes, count_by(users, "user_id", *attributes, name="copies"), "user_id")
-
-
 def audience_totals(ratings: DataFrame, users: DataFrame, *attributes: str) -> DataFrame:
     """The vote totals per movie and combination of the given profile columns."""
-    votes = _profiled_votes(ratings, users, list(attributes))
-    return votes.groupBy("movie_id", *attributes).agg(*added_totals("copies"))
+    votes = ratings.selectExpr("*", "1 AS votes", "int(rating IS NOT NULL) AS rated", "rating AS stars")
+    profiles = count_by(users, "user_id", *attributes, name="copies")
+    return lookup(votes, profiles, "user_id").groupBy("movie_id", *attributes).agg(*added_totals("copies"))
 
 
 def _genres_per_age(by_audience: DataFrame, movies: DataFrame) -> DataFrame:
@@ -155,18 +151,14 @@ def genres_by_gender(by_audience: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def ratings_by_gender_age(ratings: DataFrame, users: DataFrame, cobucketed: bool = False) -> DataFrame:
+def ratings_by_gender_age(by_user: DataFrame, users: DataFrame) -> DataFrame:
     """The unrounded mean and the votes per gender and age code.
 
-    With ``cobucketed``, both sides are summarised per user, which two tables in matching user
-    buckets do, and then join, without a shuffle.
+    Up to the last aggregate everything is keyed by user, so tables in matching buckets need no shuffle.
     """
-    if cobucketed:
-        votes = user_totals(ratings).join(count_by(users, "user_id", *PROFILE, name="copies"), "user_id")
-    else:
-        votes = _profiled_votes(ratings, users, PROFILE)
     return (
-        votes.groupBy(PROFILE)
+        by_user.join(count_by(users, "user_id", *PROFILE, name="copies"), "user_id")
+        .groupBy(PROFILE)
         .agg(*added_totals("copies"))
         .select(*PROFILE, mean().alias("avg_rating"), F.expr("votes AS num_ratings"))
         .orderBy(*sort_columns(PROFILE))

@@ -10,13 +10,19 @@ def lookup(facts: DataFrame, details: DataFrame, *keys: str, how: str = "inner")
     """Join ``facts``, of which one key may hold a large share, to a few ``details`` rows per key.
 
     Spark broadcasts ``details`` if it measures them to be small, and otherwise cuts the hot key's
-    partition into many tasks. But it gives up that cut whenever the join shares a shuffle with an
-    aggregate on the same key, which is the usual case here. Also joining on a hash of the key
-    changes no result and gives the join shuffles of its own.
+    partition into many tasks. Two things keep it on that course, and neither changes the result:
+
+    * It gives up the cut when the join shares a shuffle with an aggregate on the same key, the usual
+      case here. Also joining on a hash of the key gives the join shuffles of its own.
+    * Facts compress so well that it may take them for the smaller side. It never broadcasts the left
+      side of a left join, so an inner join is written as a left join and a filter.
     """
-    key_hash = f"hash({', '.join(keys)}) AS key_hash"
-    joined = facts.selectExpr("*", key_hash).join(details.selectExpr("*", key_hash), [*keys, "key_hash"], how)
-    return joined.drop("key_hash")
+    types = dict(facts.dtypes)
+    key_hash = f"hash({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+    left = facts.selectExpr("*", f"{key_hash} AS key_hash")
+    right = details.selectExpr("*", f"{key_hash} AS key_hash", f"{key_hash} AS found_hash")
+    joined = left.join(right, [*keys, "key_hash"], "left" if how == "inner" else how)
+    return (joined.where("key_hash <=> found_hash") if how == "inner" else joined).drop("key_hash", "found_hash")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelvotes.sources import files
 from reelvotes.sources.lines import decoded
 from reelvotes.sources.patterns import typed_columns
 
@@ -13,9 +14,14 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def location_clause(spark: SparkSession, path: str) -> str:
+    """The SQL clause that places a database or table at ``path``."""
+    return f"LOCATION {quoted(files.qualified(spark, path))}"
+
+
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quoted(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {location_clause(spark, location)}")
 
 
 def register_tables(spark: SparkSession, database: str, paths: Mapping[str, str], profile: str) -> None:
@@ -26,7 +32,7 @@ def register_tables(spark: SparkSession, database: str, paths: Mapping[str, str]
     """
     for source, path in paths.items():
         text_table = f"{database}.{source}_text"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {text_table} (value string) USING text LOCATION {quoted(path)}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {text_table} (value string) USING text {location_clause(spark, path)}")
         spark.catalog.refreshTable(text_table)
         spark.sql(f"""
             CREATE VIEW IF NOT EXISTS {database}.{source} AS

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from reelvotes.session import session_settings, shuffle_partitions
+from reelvotes.session import run_concurrently, session_settings, shuffle_partitions
 from reelvotes.sources import files
+from reelvotes.sources.lines import write_lines
 from reelvotes.workspace import new_folder
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
@@ -18,28 +18,38 @@ NUM_DELIVERIES = 3
 def replay_votes(new_ratings: DataFrame, *jobs: StreamJob, num_deliveries: int = NUM_DELIVERIES) -> None:
     """Run the jobs over the votes, delivered in equal spans of ``arrived_at``."""
     arrival = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', arrived_at)"
-    _replay(_cut(new_ratings, arrival, num_deliveries), "parquet", jobs)
+    first, last = new_ratings.selectExpr(f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)").first()
+    delivery = f"({arrival} - ({first})) * {num_deliveries} DIV {last - first + 1}"
 
+    def write(number: int, path: str) -> None:
+        new_ratings.where(f"{delivery} = {number}").write.parquet(path)
 
-def replay_lines(lines: DataFrame, *jobs: StreamJob, num_deliveries: int = NUM_DELIVERIES) -> None:
+    spark = new_ratings.sparkSession
+    _replay(spark, write, num_deliveries, spark.readStream.format("parquet").schema(new_ratings.schema), jobs)
+
+
+def replay_lines(rating_lines: DataFrame, *jobs: StreamJob, num_deliveries: int = NUM_DELIVERIES) -> None:
     """Run the jobs over raw lines, delivered as text files in no particular order."""
-    _replay(lines.selectExpr("line", f"pmod(hash(line_no), {num_deliveries}) AS delivery"), "text", jobs)
 
+    def write(number: int, path: str) -> None:
+        write_lines(rating_lines.where(f"pmod(hash(line), {num_deliveries}) = {number}"), path, "ratings")
 
-def _cut(rows: DataFrame, position: str, num_deliveries: int) -> DataFrame:
-    first, last = rows.selectExpr(f"coalesce(min({position}), 0)", f"coalesce(max({position}), 0)").first()
-    return rows.withColumn("delivery", F.expr(f"({position} - ({first})) * {num_deliveries} DIV {last - first + 1}"))
+    spark = rating_lines.sparkSession
+    _replay(spark, write, num_deliveries, spark.readStream.format("text").schema("line string"), jobs)
 
 
-def _replay(rows: DataFrame, file_format: str, jobs: Sequence[StreamJob]) -> None:
-    """Write the rows once, then move each ``delivery`` into a watched folder and let the jobs catch up."""
-    spark = rows.sparkSession
+def _replay(
+    spark: SparkSession,
+    write: Callable[[int, str], None],
+    num_deliveries: int,
+    reader: DataStreamReader,
+    jobs: Sequence[StreamJob],
+) -> None:
+    """Write the deliveries, then move one at a time into a watched folder and let the jobs catch up."""
     folder = new_folder(spark, "replay")
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    rows.write.format(file_format).partitionBy("delivery").save(waiting)
-    deliveries = sorted(int(path.rpartition("=")[2]) for path in files.glob(spark, f"{waiting}/delivery=*"))
-    files.make_folder(spark, inbox)
-    stream = spark.readStream.load(inbox, file_format, rows.drop("delivery").schema, recursiveFileLookup=True)
+    run_concurrently(spark, lambda number: write(number, f"{folder}/waiting/{number}"), range(num_deliveries))
+    files.make_folder(spark, f"{folder}/inbox")
+    stream = reader.option("recursiveFileLookup", True).load(f"{folder}/inbox")
 
     # Every batch commits every state partition, so partitions beyond the cores only add commits.
     state_partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
@@ -48,8 +58,8 @@ def _replay(rows: DataFrame, file_format: str, jobs: Sequence[StreamJob]) -> Non
         with session_settings(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
             for job in jobs:
                 queries.append(job(stream).start())
-        for delivery in deliveries:
-            files.move(spark, f"{waiting}/delivery={delivery}", f"{inbox}/{delivery}")
+        for number in range(num_deliveries):
+            files.move(spark, f"{folder}/waiting/{number}", f"{folder}/inbox/{number}")
             for query in queries:
                 query.processAllAvailable()
     finally:

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -49,3 +51,11 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     relation = connect(data_dir).sql(statement)
     assert actual.columns == relation.columns
     assert_same_rows(actual, relation.fetchall())
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run a DataFrame and return the physical plan that it ended up with."""
+    frame.collect()
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
