@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 
 from reelvotes.operators.joins import lookup
-from reelvotes.operators.votes import count_by, links
+from reelvotes.operators.votes import count_by, links, store_by_user
 from reelvotes.workspace import materialize
 
 
 def _with_enough_links(edges: DataFrame, key: str, minimum: int) -> DataFrame:
-    return lookup(edges, count_by(edges, key, name="degree").where(f"degree >= {minimum}"), key, how="left_semi")
+    return lookup(edges, count_by(edges, key, name="degree").where(f"degree < {minimum}"), key, how="left_anti")
 
 
 def dense_rating_core(ratings: DataFrame, min_movies: int = 20, min_users: int = 5) -> DataFrame:
@@ -17,7 +17,7 @@ def dense_rating_core(ratings: DataFrame, min_movies: int = 20, min_users: int =
     Removing thin users thins out movies and the other way about, so both are peeled off in turn
     until a pass removes nothing.
     """
-    edges = materialize(links(ratings))
+    edges = store_by_user(links(ratings))
     size_before, size = None, edges.count()
     while size != size_before:
         of_active_users = _with_enough_links(edges, "user_id", min_movies)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelvotes.operators.joins import lookup
+from reelvotes.operators.votes import store_by_user
 from reelvotes.workspace import materialize
 
 
@@ -13,12 +14,13 @@ def split_off_latest(rows: DataFrame, eligible: str = "true", min_rows: int = 5)
     A user with at least ``min_rows`` that meet the SQL condition ``eligible`` gives up the latest of
     them: a missing time is oldest, and ties go to the higher ``movie_id``.
     """
+    rows = store_by_user(rows)
     latest = (
         rows.where(eligible)
         .groupBy("user_id")
         .agg(F.expr("count(*) AS size"), F.expr("max(struct(timestamp_val, movie_id)).movie_id AS latest_movie"))
         .where(f"size >= {min_rows}")
     )
-    marked = lookup(rows, latest, "user_id", how="left")
+    marked = lookup(rows, materialize(latest), "user_id", how="left")
     stored = materialize(marked.selectExpr("user_id", "movie_id", "rating", "movie_id <=> latest_movie AS held_out"))
     return stored.where("NOT held_out").drop("held_out"), stored.where("held_out").drop("held_out")

@@ -45,7 +45,7 @@ class RatingModel:
         noise = ", ".join(f"hash({factor}, user_id) / {2**32}D" for factor in range(settings.num_factors))
         with_users = residuals.selectExpr("*", f"array(0D, {noise}) AS vector")
         for _ in range(settings.passes):
-            movies = _best_vectors(with_users, "movie_id", settings)
+            movies = materialize(_best_vectors(with_users, "movie_id", settings))
             users = materialize(_best_vectors(lookup(residuals, movies, "movie_id"), "user_id", settings))
             with_users = lookup(residuals, users, "user_id")
         return cls(overall, users, _best_vectors(with_users, "movie_id", settings))

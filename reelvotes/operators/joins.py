@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup(facts: DataFrame, details: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -13,16 +14,18 @@ def lookup(facts: DataFrame, details: DataFrame, *keys: str, how: str = "inner")
     partition into many tasks. Two things keep it on that course, and neither changes the result:
 
     * It gives up the cut when the join shares a shuffle with an aggregate on the same key, the usual
-      case here. Also joining on a hash of the key gives the join shuffles of its own.
+      case here. Comparing the last key, a number or a text, in another form gives the join its own.
     * Facts compress so well that it may take them for the smaller side. It never broadcasts the left
       side of a left join, so an inner join is written as a left join and a filter.
     """
-    types = dict(facts.dtypes)
-    key_hash = f"hash({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-    left = facts.selectExpr("*", f"{key_hash} AS key_hash")
-    right = details.selectExpr("*", f"{key_hash} AS key_hash", f"{key_hash} AS found_hash")
-    joined = left.join(right, [*keys, "key_hash"], "left" if how == "inner" else how)
-    return (joined.where("key_hash <=> found_hash") if how == "inner" else joined).drop("key_hash", "found_hash")
+    *others, last = keys
+    other_form = "binary" if dict(facts.dtypes)[last] == "string" else "~"
+    equal = [*(f"{key} = found_{key}" for key in others), f"{other_form}({last}) = {other_form}(found_{last})"]
+    found = {key: f"found_{key}" for key in keys}
+    joined = facts.join(details.withColumnsRenamed(found), F.expr(" AND ".join(equal)), how.replace("inner", "left"))
+    if how == "inner":
+        joined = joined.where(f"{last} IS NOT NULL AND {last} <=> found_{last}")
+    return joined.drop(*found.values())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

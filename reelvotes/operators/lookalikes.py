@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelvotes.operators.joins import lookup
-from reelvotes.operators.pairs import tiled_pairs
+from reelvotes.operators.pairs import with_partners
 from reelvotes.operators.ranking import number_rows
-from reelvotes.operators.votes import count_by, links
+from reelvotes.operators.votes import count_by, links, store_by_user
 from reelvotes.workspace import materialize
 
 # How many rare movies two users must share before their histories are compared.
@@ -24,7 +24,7 @@ def lookalike_users(ratings: DataFrame, min_jaccard: float = 0.5, min_movies: in
     movies. Here users meet only through the rare part of their histories, and those with equal
     histories take part once.
     """
-    rated = materialize(links(ratings))
+    rated = store_by_user(links(ratings))
     members = materialize(_equal_histories(rated, min_movies))
     representatives = members.where("user_id = history").select("user_id", "size")
     histories = materialize(lookup(rated, representatives, "user_id").withColumnRenamed("user_id", "history"))
@@ -33,9 +33,9 @@ def lookalike_users(ratings: DataFrame, min_jaccard: float = 0.5, min_movies: in
     for side in ("a", "b"):
         users = members.selectExpr(f"history AS history_{side}", f"user_id AS {side}")
         matches = lookup(users, matches, f"history_{side}")
-    twins = tiled_pairs(members.selectExpr("history", "size", "user_id AS item"), ["history", "size"])
+    twins = with_partners(members.selectExpr("history", "size", "user_id AS item"), ["history", "size"])
     return matches.selectExpr("least(a, b) AS user_a", "greatest(a, b) AS user_b", "shared_movies", "jaccard").union(
-        twins.selectExpr("first", "second", "size", "1D")
+        twins.selectExpr("item", "partner", "size", "1D")
     )
 
 
@@ -71,11 +71,11 @@ def _candidates(histories: DataFrame, min_jaccard: float) -> DataFrame:
     )
     items = rare.selectExpr("movie_id", "struct(history, size, reach) AS item")
     overlap_share = min_jaccard / (1 + min_jaccard) - _SLACK
-    meetings = tiled_pairs(items, ["movie_id"]).selectExpr(
-        "first.history AS history_a",
-        "second.history AS history_b",
-        "first.size + second.size AS both_sizes",
-        "least(first.reach, second.reach) AS reach",
+    meetings = with_partners(items, ["movie_id"], sized_by=histories).selectExpr(
+        "item.history AS history_a",
+        "partner.history AS history_b",
+        "item.size + partner.size AS both_sizes",
+        "least(item.reach, partner.reach) AS reach",
     )
     needed = f"{overlap_share}D * both_sizes"
     met = count_by(meetings.where(f"reach >= {needed}"), "history_a", "history_b", "both_sizes", name="meetings")

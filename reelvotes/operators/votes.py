@@ -31,9 +31,17 @@ def likes(ratings: DataFrame) -> DataFrame:
     return links(user_favorites(ratings))
 
 
+def store_by_user(rows: DataFrame) -> DataFrame:
+    """Materialize rows with each user's next to each other, so that sums per user finish before any shuffle.
+
+    A rebalance, unlike a repartition, splits the partition of a hot user.
+    """
+    return materialize(rows.hint("rebalance", "user_id").sortWithinPartitions("user_id"))
+
+
 def stored_likes(ratings: DataFrame) -> DataFrame:
     """:func:`likes` computed once, for the jobs that read them several times."""
-    return materialize(likes(ratings))
+    return store_by_user(likes(ratings))
 
 
 def valid_votes(ratings: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from reelvotes.schemas import BASE_TABLES
 from reelvotes.sources import catalog
 from reelvotes.sources.dataset import Dataset
 from reelvotes.sources.patterns import line_matches
-from reelvotes.sources.rejects import rejected_lines
+from reelvotes.operators.rejects import rejected_lines
 from reelvotes.workspace import store
 
 log = logging.getLogger(__name__)

@@ -14,9 +14,10 @@ from reelvotes.recommend.collaborative import recommend_collaborative
 from reelvotes.session import run_concurrently
 from reelvotes.sources import files
 from reelvotes.sources.dataset import Dataset
+from reelvotes.sources.delimited import REQUIRED, with_fields
 from reelvotes.sources.lines import read_lines
 from reelvotes.sources.tsv import read_tsv
-from reelvotes.workspace import new_folder, store, store_all
+from reelvotes.workspace import materialize, new_folder, store, store_all
 
 FAVORITES_VIEW = "user_favorites"
 
@@ -53,6 +54,8 @@ def run_summary_report(
         if not files.exists(spark, path):
             raise FileNotFoundError(f"The report needs the {name} at {path}")
     ratings, movies, users = (read_lines(spark, raw_paths[source], source) for source in ("ratings", "movies", "users"))
+    # Five tables read the ratings, by far the largest file, so it is parsed once for all of them.
+    ratings = materialize(with_fields(ratings, "ratings", REQUIRED["ratings"]).select(*REQUIRED["ratings"]))
     movie_means = read_tsv(spark, movie_means_path, OUTPUTS["avg_ratings"])
     tables = {
         "report_top_popular": reports.report_top_popular(movie_means, movies),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelvotes.operators import quality
+from reelvotes.operators import quality, rejects
 from reelvotes.operators.joins import union_all
 from reelvotes.plans import ingest
 from reelvotes.queries import sql_terms as sql
@@ -92,6 +92,10 @@ SELECT 'users' AS source, user_id, gender, age, occupation, zipcode FROM {sql.US
 WHERE user_id IS NOT NULL AND age IS NOT NULL AND len(f) >= 5"""
 
 
+def _rows_sql(source: str, profile: str) -> str:
+    return f"FROM ({SCAN_DELIMITED_SQL}) WHERE source = '{source}'" if profile == "split" else _scan_sql(source, profile)
+
+
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of raw lines that each of the three readers loses, with the reason."""
     return ingest.quarantine_lines(Dataset(spark, data_dir), new_folder(spark, "rejects"))
@@ -117,6 +121,23 @@ REJECTED_LINES_SQL = " UNION ALL ".join(
 )
 
 
+def votes_lost_by_reader(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each reader, the votes that joins would drop because it reads no line for their movie or user."""
+    data = Dataset(spark, data_dir)
+    return rejects.votes_lost_by_reader(data.lines("ratings"), data.lines("movies"), data.lines("users"))
+
+
+VOTES_LOST_BY_READER_SQL = " UNION ALL ".join(
+    f"""SELECT '{profile}' AS profile, '{source}' AS source, count(*) AS num_ratings,
+        count(*) FILTER (known IS NULL) AS lost_ratings, count(DISTINCT {key}) FILTER (known IS NULL) AS lost_ids
+    FROM ({_rows_sql("ratings", profile)})
+    LEFT JOIN (SELECT DISTINCT {key}, true AS known FROM ({_rows_sql(source, profile)})) USING ({key})
+    WHERE {key} IS NOT NULL HAVING count(*) > 0"""
+    for profile in ("lenient", "strict", "split")
+    for source, key in [("movies", "movie_id"), ("users", "user_id")]
+)
+
+
 def base_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the three tables over their text files, then list, preview, count and drop them."""
     return ingest.load_base_tables(Dataset(spark, data_dir), new_folder(spark, "base"), unique_name("base"))

@@ -7,13 +7,13 @@ not spelt out: a user carries one bit mask per batch of targets.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelvotes.functions.means import rounded_mean, vote_totals
 from reelvotes.operators.analyses import ENTRY, catalogue_entries
 from reelvotes.operators.joins import lookup
 from reelvotes.operators.ranking import top_k_per_group
 from reelvotes.operators.votes import identified, user_favorites
-from reelvotes.recommend.targets import batched_targets
+from reelvotes.recommend.targets import TARGETS_PER_BATCH, batched_targets
 from reelvotes.recommend.unseen import exclude_seen
+from reelvotes.workspace import materialize
 
 
 def _similarity_masks(liked: DataFrame, targets: DataFrame) -> DataFrame:
@@ -21,23 +21,35 @@ def _similarity_masks(liked: DataFrame, targets: DataFrame) -> DataFrame:
     per_movie = (
         lookup(liked, targets, "user_id")
         .groupBy("movie_id", "batch")
-        .agg(F.expr("bit_or(shiftleft(1L, slot)) AS slots"), F.expr("max(slot) AS last_slot"))
-    )
-    return (
-        lookup(liked, per_movie, "movie_id")
-        .groupBy("user_id", "batch")
-        .agg(F.expr("bit_or(slots) AS slots"), F.expr("max(last_slot) AS last_slot"))
+        .agg(F.expr("bit_or(shiftleft(1L, slot)) AS slots"))
     )
+    return lookup(liked, materialize(per_movie), "movie_id").groupBy("user_id", "batch").agg(F.expr("bit_or(slots) AS slots"))
 
 
-def _per_slot(masked: DataFrame) -> DataFrame:
-    return masked.selectExpr("*", "explode(sequence(0, last_slot)) AS slot").where("getbit(slots, slot) = 1")
+def _support(liked: DataFrame, masks: DataFrame) -> DataFrame:
+    """The ``votes`` and ``stars`` that the users similar to each ``batch`` and ``slot`` gave to each movie."""
+    totals = ", ".join(
+        f"struct(sum(getbit(slots, {slot})) AS votes, sum(getbit(slots, {slot}) * rating) AS stars)"
+        for slot in range(TARGETS_PER_BATCH)
+    )
+    return (
+        lookup(liked, masks, "user_id")
+        .groupBy("batch", "movie_id")
+        .agg(F.expr(f"array({totals}) AS per_slot"))
+        .selectExpr("batch", "movie_id", "posexplode(per_slot) AS (slot, totals)")
+        .select("batch", "slot", "movie_id", "totals.*")
+        .where("votes > 0")
+    )
 
 
 def similar_users(ratings: DataFrame, target_users: DataFrame) -> DataFrame:
     """For each ``target_id``, every other user who liked at least one of the same movies."""
     targets = batched_targets(target_users)
-    similar = _per_slot(_similarity_masks(identified(user_favorites(ratings)), targets))
+    similar = (
+        _similarity_masks(identified(user_favorites(ratings)), targets)
+        .selectExpr("*", f"explode(sequence(0, {TARGETS_PER_BATCH - 1})) AS slot")
+        .where("getbit(slots, slot) = 1")
+    )
     named = lookup(similar, targets.withColumnRenamed("user_id", "target_id"), "batch", "slot")
     return named.where("user_id != target_id").select("target_id", "user_id")
 
@@ -52,11 +64,7 @@ def recommend_collaborative(
     """
     targets = batched_targets(target_users)
     liked = identified(user_favorites(ratings))
-    support = (
-        _per_slot(lookup(liked, _similarity_masks(liked, targets), "user_id"))
-        .groupBy("batch", "slot", "movie_id")
-        .agg(*vote_totals())
-    )
+    support = _support(liked, materialize(_similarity_masks(liked, targets)))
     seen = lookup(ratings, targets, "user_id", how="left_semi")
     unseen = exclude_seen(lookup(support, targets, "batch", "slot"), seen)
     candidates = (
@@ -64,7 +72,7 @@ def recommend_collaborative(
         .select(
             F.expr("user_id AS target_id"),
             *ENTRY,
-            rounded_mean().alias("avg_rating"),
+            F.expr("round(stars / votes, 2) AS avg_rating"),
             F.expr("votes * copies AS num_recommendations"),
         )
         .where(f"num_recommendations >= {min_support}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from reelvotes.operators.joins import lookup
-from reelvotes.operators.pairs import common_users, tiled_pairs
+from reelvotes.operators.pairs import frequent_pairs, with_partners
 from reelvotes.operators.votes import count_by
 from reelvotes.workspace import materialize
 
@@ -20,32 +20,37 @@ def liked_together_rules(
     """
     all_users = liked.select("user_id").distinct().count()
     support = max(min_users, -(-all_users // one_user_in))
+    pairs = materialize(frequent_pairs(liked, support).selectExpr("item", "partner", "num_users AS pair_users"))
     movies = count_by(liked, "movie_id", name="likers").where(f"likers >= {support}")
-    pairs = materialize(common_users(liked, support).withColumnRenamed("num_users", "pair_users"))
-    triples = _frequent_triples(lookup(liked, movies, "movie_id"), pairs, support)
 
-    choices = ", ".join(f"least({a}, {b}), greatest({a}, {b}), {c}" for a, b, c in ("xyz", "xzy", "yzx"))
-    rules = triples.selectExpr("num_users", f"stack(3, {choices}) AS (movie_a, movie_b, movie_c)")
-    rules = lookup(lookup(rules, pairs, "movie_a", "movie_b"), movies.toDF("movie_c", "likers"), "movie_c")
-    return rules.selectExpr(
-        "movie_a",
-        "movie_b",
-        "movie_c",
-        "num_users",
-        "num_users / pair_users AS confidence",
-        f"num_users / pair_users / (likers / {all_users}) AS lift",
-    ).where(f"confidence >= {min_confidence}D")
-
-
-def _frequent_triples(liked: DataFrame, pairs: DataFrame, support: int) -> DataFrame:
-    """The movies ``x``, ``y`` and ``z`` that enough users like together, from likes with their ``likers``.
+    rules = _frequent_triples(liked, movies, pairs, support).selectExpr(
+        "num_users", "stack(3, x, y, z, x, z, y, y, z, x) AS (item, partner, movie_id)"
+    )
+    return (
+        lookup(lookup(rules, pairs, "item", "partner"), movies, "movie_id")
+        .selectExpr(
+            "least(item, partner) AS movie_a",
+            "greatest(item, partner) AS movie_b",
+            "movie_id AS movie_c",
+            "num_users",
+            "num_users / pair_users AS confidence",
+            f"num_users / pair_users / (likers / {all_users}) AS lift",
+        )
+        .where(f"confidence >= {min_confidence}D")
+    )
+
+
+def _frequent_triples(liked: DataFrame, movies: DataFrame, pairs: DataFrame, support: int) -> DataFrame:
+    """The movies ``x``, ``y`` and ``z``, rarest first, that enough users like together.
 
     A triple is counted from its rarest movie, among those of a user's likes that form a frequent
     pair with it. Rare movies have few such partners, which keeps these baskets short.
     """
-    items = liked.selectExpr("user_id", "struct(likers, movie_id) AS item")
-    user_pairs = tiled_pairs(items, ["user_id"]).selectExpr("user_id", "first.movie_id AS x", "second.movie_id AS item")
-    keyed = user_pairs.selectExpr("*", "least(x, item) AS movie_a", "greatest(x, item) AS movie_b")
-    baskets = materialize(lookup(keyed, pairs, "movie_a", "movie_b", how="left_semi").select(*user_pairs.columns))
-    triples = tiled_pairs(baskets, ["user_id", "x"]).selectExpr("x", "first AS y", "second AS z")
+    items = lookup(liked, movies, "movie_id").selectExpr("user_id", "struct(likers, movie_id) AS item")
+    user_pairs = with_partners(items, ["user_id"], sized_by=liked).selectExpr(
+        "user_id", "item.movie_id AS x", "partner.likers AS likers", "partner.movie_id AS item"
+    )
+    frequent = pairs.selectExpr("item AS x", "partner AS item")
+    baskets = materialize(lookup(user_pairs, frequent, "x", "item", how="left_semi"))
+    triples = with_partners(baskets, ["user_id", "x"]).selectExpr("x", "item AS y", "partner AS z")
     return count_by(triples, "x", "y", "z", name="num_users").where(f"num_users >= {support}")

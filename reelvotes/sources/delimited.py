@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelvotes.sources.lines import read_lines
+from reelvotes.sources.lines import plain_field, read_lines
 
 
 class Number(NamedTuple):
@@ -45,21 +45,36 @@ def trimmed(text: str) -> str:
     return rf"btrim({text}, ' \t')"
 
 
+def _plain_line(source: str) -> str:
+    """SQL for whether a line has exactly its fields, unpadded and without colons, as nearly all do."""
+    fields = "::".join("[^:]+" if number is TEXT else number.pattern for number in FIELDS[source].values())
+    return rf"line RLIKE r'\A{fields}(?<![ \t])\z'"
+
+
 def _field(source: str, name: str) -> str:
-    text = f"get(fields, {list(FIELDS[source]).index(name)})"
-    number = FIELDS[source][name]
+    place, number = list(FIELDS[source]).index(name), FIELDS[source][name]
+    split = f"get(fields, {place})"
     if number is TEXT:
-        return text
-    return rf"try_cast(regexp_extract({trimmed(text)}, r'\A{number.pattern}\z', 0) AS {number.data_type})"
+        return f"if(fields IS NULL, {plain_field(place)}, {split})"
+    checked = rf"regexp_extract({trimmed(split)}, r'\A{number.pattern}\z', 0)"
+    return f"try_cast(if(fields IS NULL, {plain_field(place)}, {checked}) AS {number.data_type})"
 
 
 def with_fields(lines: DataFrame, source: str, names: Sequence[str] | None = None) -> DataFrame:
-    """Add ``num_fields`` and the named fields (default: all), null where missing or unreadable."""
-    values = ", ".join(f"{_field(source, name)} AS {name}" for name in names or FIELDS[source])
-    # A filter cannot be pushed below a generator, where it would split the line again for each test.
+    """Add ``num_fields`` and the named fields (default: all), null where missing or unreadable.
+
+    Lines that have the fields already are left as they are, so several jobs can share one parse.
+    Only lines that are not plain are split and checked field by field, which costs five times as much.
+    """
+    names = names or FIELDS[source]
+    if set(names) <= set(lines.columns):
+        return lines
+    values = [f"coalesce(array_size(fields), {len(FIELDS[source])}) AS num_fields"]
+    values += [f"{_field(source, name)} AS {name}" for name in names]
+    # A filter cannot be pushed below a generator, where it would parse the line again for each test.
     return (
-        lines.selectExpr("*", f"split({trimmed('line')}, '::') AS fields")
-        .selectExpr("*", f"inline(array(struct(size(fields) AS num_fields, {values})))")
+        lines.selectExpr("*", f"if({_plain_line(source)}, NULL, split({trimmed('line')}, '::')) AS fields")
+        .selectExpr("*", f"inline(array(struct({', '.join(values)})))")
         .drop("fields")
     )
 

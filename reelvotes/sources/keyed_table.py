@@ -90,13 +90,20 @@ class KeyedTable:
         if not folders:
             nulls = [f"cast(NULL AS {to}) AS {name}" for name, to in column_types(self.schema).items()]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        rows = scan(folders[:1])
-        if len(folders) > 1:
-            keys, later = list(self.keys), scan(folders[1:])
-            values = [F.max_by(name, "version").alias(name) for name in later.columns if name not in keys]
-            rows = rows.join(later, keys, "left_anti").unionByName(later.groupBy(keys).agg(*values))
+        if len(folders) == 1:
+            rows = scan(folders)
+        elif matching is not None:
+            rows = self._newest(scan(folders))
+        else:
+            # The first folder is by far the largest, and an anti join can leave it unshuffled.
+            later = scan(folders[1:])
+            rows = scan(folders[:1]).join(later, list(self.keys), "left_anti").unionByName(self._newest(later))
         return rows.where("NOT deleted").select(*self.columns)
 
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        values = [F.expr(f"max_by({name}, version) AS {name}") for name in versions.columns if name not in self.keys]
+        return versions.groupBy(*self.keys).agg(*values)
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         deleted = "deleted" if "deleted" in rows.columns else "false AS deleted"
         version = f"bigint({folder.rpartition('-')[2]}) AS version"

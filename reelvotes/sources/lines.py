@@ -20,6 +20,11 @@ def decoded(column: str, source: str) -> str:
     return column if encoding == "UTF-8" else f"decode(binary({column}), '{encoding}')"
 
 
+def plain_field(place: int) -> str:
+    """SQL for a field of ``line``, counted from 0. It and those before it must be non-empty and colon-free."""
+    return f"substring_index(substring_index(line, '::', {place + 1}), '::', -1)"
+
+
 def read_lines(spark: SparkSession, path: str, source: str) -> DataFrame:
     """Read a text file or a folder of them into ``line_no`` and ``line``.
 

@@ -9,7 +9,7 @@ them too.
 from pyspark.sql import DataFrame, SparkSession
 
 from reelvotes.schemas import BASE_TABLES, column_types
-from reelvotes.sources.lines import read_lines
+from reelvotes.sources.lines import plain_field, read_lines
 
 # The line formats by profile and source, with one group for each column of the source's table.
 LINE_PATTERNS = {
@@ -36,18 +36,23 @@ def line_matches(source: str, profile: str) -> str:
     return f"line RLIKE {_whole_line(source, profile)}"
 
 
-def typed_columns(source: str, profile: str) -> list[str]:
-    """SQL for the columns of the source's table, taken from ``line``."""
-    columns = []
-    for group, (name, data_type) in enumerate(column_types(BASE_TABLES[source]).items(), start=1):
-        field = f"regexp_extract(line, {_whole_line(source, profile)}, {group})"
-        if data_type == "string":
-            columns.append(f"if({line_matches(source, profile)}, {field}, NULL) AS {name}")
-        else:
+def typed_field(source: str, profile: str, name: str) -> str:
+    """SQL for one column of the source's table, taken from ``line``."""
+    types = column_types(BASE_TABLES[source])
+    place = list(types).index(name)
+    if types[name] == "string":
+        value = f"regexp_extract(line, {_whole_line(source, profile)}, {place + 1})"
+    else:
+        value = f"try_cast({plain_field(place)} AS {types[name]})"
+        if profile == "lenient":
             # A cast alone would accept padded numbers.
-            number = rf"regexp_extract({field}, r'\A[+-]?[0-9]+\z', 0)"
-            columns.append(f"try_cast({number} AS {data_type}) AS {name}")
-    return columns
+            value = rf"if({plain_field(place)} RLIKE r'\A[+-]?[0-9]+\z', {value}, NULL)"
+    return f"if({line_matches(source, profile)}, {value}, NULL)"
+
+
+def typed_columns(source: str, profile: str) -> list[str]:
+    """SQL for all the columns of the source's table."""
+    return [f"{typed_field(source, profile, name)} AS {name}" for name in column_types(BASE_TABLES[source])]
 
 
 def scan_table(spark: SparkSession, path: str, source: str, profile: str = "lenient") -> DataFrame:

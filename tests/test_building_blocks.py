@@ -6,8 +6,8 @@ from itertools import combinations
 
 import pytest
 
+from reelvotes.operators import pairs
 from reelvotes.operators.joins import lookup
-from reelvotes.operators.pairs import common_users
 from reelvotes.operators.ranking import number_rows, top_k, top_k_per_group
 from reelvotes.operators.votes import count_by
 from reelvotes.recommend.unseen import first_unseen
@@ -66,12 +66,14 @@ def test_number_rows_counts_on_across_partitions(spark):
 
 
 @pytest.mark.parametrize(("min_users", "block_size"), [(1, 4), (1, 256), (2, 7), (5, 4)])
-def test_common_users_equal_a_count_of_all_pairs(spark, min_users, block_size):
+def test_cooccurrence_equals_a_count_of_all_pairs(spark, monkeypatch, min_users, block_size):
+    monkeypatch.setattr(pairs, "MAX_USERS_PER_TASK", 10)
     rng = random.Random(3)
     histories = {user: rng.sample(range(-5, 55), 60 if user < 2 else rng.randint(1, 15)) for user in range(60)}
     counts = Counter(pair for movies in histories.values() for pair in combinations(sorted(movies), 2))
-    rows = [(user, movie) for user, movies in histories.items() for movie in movies]
-    found = common_users(spark.createDataFrame(rows, "user_id bigint, movie_id bigint"), min_users, block_size)
+    rows = [(user, movie) for user, movies in histories.items() for movie in [*movies, movies[0], None]]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint")
+    found = pairs.movie_cooccurrence(ratings, min_users=min_users, block_size=block_size)
     assert_same_rows(found, [(*pair, users) for pair, users in counts.items() if users >= min_users])
 
 

@@ -9,7 +9,7 @@ from reelvotes.sources.dataset import Dataset
 from reelvotes.sources.delimited import scan_delimited, split_table
 from reelvotes.sources.lines import read_lines
 from reelvotes.sources.patterns import line_matches, scan_table
-from reelvotes.sources.rejects import rejected_lines
+from reelvotes.operators.rejects import rejected_lines
 from reelvotes.sources.tsv import read_tsv, write_tsv
 from tests.compare import assert_same_rows, rows_of
 
