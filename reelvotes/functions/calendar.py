@@ -14,7 +14,8 @@ def has_valid_time() -> Column:
 
 def day_rated() -> Column:
     """The UTC date of a vote, or null without a valid time."""
-    return F.when(has_valid_time(), F.expr(f"date_from_unix_date(try_cast(timestamp_val DIV {SECONDS_PER_DAY} AS int))"))
+    days = f"try_cast(timestamp_val DIV {SECONDS_PER_DAY} AS int)"
+    return F.when(has_valid_time(), F.expr(f"date_from_unix_date({days})"))
 
 
 def year_rated() -> Column:

@@ -24,4 +24,4 @@ def release_year() -> Column:
 
 def title_key() -> Column:
     """``title`` without the differences in case and spacing that hand typing brings."""
-    return F.trim(F.regexp_replace(F.lower("title"), r"[ \t ]+", " "))
+    return F.trim(F.regexp_replace(F.lower("title"), "[ \t\N{NO-BREAK SPACE}]+", " "))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from reelvotes.operators.joins import lookup
 from reelvotes.operators.votes import count_by, links, store_by_user
-from reelvotes.workspace import materialize
+from reelvotes.workspace import IterationStore
 
 
 def _with_enough_links(edges: DataFrame, key: str, minimum: int) -> DataFrame:
@@ -18,10 +18,11 @@ def dense_rating_core(ratings: DataFrame, min_movies: int = 20, min_users: int =
     until a pass removes nothing.
     """
     edges = store_by_user(links(ratings))
+    passes = IterationStore()
     size_before, size = None, edges.count()
     while size != size_before:
         of_active_users = _with_enough_links(edges, "user_id", min_movies)
-        edges = materialize(_with_enough_links(of_active_users, "movie_id", min_users))
+        edges = passes.advance(_with_enough_links(of_active_users, "movie_id", min_users))
         size_before, size = size, edges.count()
     members = edges.selectExpr("stack(2, 'user', user_id, 'movie', movie_id) AS (entity, id)")
     return count_by(members, "entity", "id", name="num_links")

@@ -49,7 +49,9 @@ def predict_genres(rated: DataFrame, labelled: DataFrame, genres: list[str]) ->
         excess = f"(genre_{place} - {priors[place]!r}D * weight) / (weight + {SMOOTHING})"
         return f"round(coalesce(sum({excess}), 0) / sqrt({priors[place]!r}D), 9)"
 
-    choices = ", ".join(f"struct({leaning(place)} AS leaning, {priors[place]!r}D AS prior, {place} AS place)" for place in places)
+    choices = ", ".join(
+        f"struct({leaning(place)} AS leaning, {priors[place]!r}D AS prior, {place} AS place)" for place in places
+    )
     unlabelled = lookup(rated, labelled, "movie_id", how="left_anti")
     return (
         lookup(unlabelled, evidence, "user_id", how="left")

@@ -40,11 +40,15 @@ class LikeModel:
     def fit(cls, liked: DataFrame, min_users: int = 5, weights_per_movie: int = 10, shrinkage: int = 20) -> "LikeModel":
         """Learn from stored, distinct likes. ``shrinkage`` weakens the weights of movies with few likers."""
         all_users = max(liked.select("user_id").distinct().count(), 1)
-        base_rates = count_by(liked, "movie_id", name="likers").selectExpr("movie_id", f"likers / {all_users} AS base_rate")
+        likers = count_by(liked, "movie_id", name="likers")
         excess = f"(num_users - likers * (similar_likers / {all_users})) / (likers + {shrinkage})"
-        weights = liked_together(liked, min_users).selectExpr("movie_id", "similar_movie_id", f"{excess} AS weight")
-        strongest = top_k_per_group(weights.where("weight > 0"), ["movie_id"], ["-weight", "similar_movie_id"], weights_per_movie)
-        return cls(base_rates, strongest.drop("rank"))
+        weights = (
+            liked_together(liked, min_users)
+            .selectExpr("movie_id", "similar_movie_id", f"{excess} AS weight")
+            .where("weight > 0")
+        )
+        strongest = top_k_per_group(weights, ["movie_id"], ["-weight", "similar_movie_id"], weights_per_movie)
+        return cls(likers.selectExpr("movie_id", f"likers / {all_users} AS base_rate"), strongest.drop("rank"))
 
     def save(self, path: str) -> None:
         """Store the model, replacing an earlier one."""

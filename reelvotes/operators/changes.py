@@ -20,7 +20,10 @@ def vote_changes(current: DataFrame, delivered: DataFrame) -> DataFrame:
 def catalogue_changes(current: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered entries with a ``status`` that compares them to the current ones, one per movie."""
     stored = current.selectExpr("movie_id", "struct(title, genres) AS stored")
-    status = "CASE WHEN stored IS NULL THEN 'inserted' WHEN stored = struct(title, genres) THEN 'unchanged' ELSE 'updated' END"
+    status = """CASE
+        WHEN stored IS NULL THEN 'inserted'
+        WHEN stored = struct(title, genres) THEN 'unchanged'
+        ELSE 'updated' END"""
     return delivered.join(stored, "movie_id", "left").selectExpr("movie_id", "title", "genres", f"{status} AS status")
 
 

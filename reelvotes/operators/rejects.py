@@ -30,14 +30,19 @@ def rejected_lines(lines: DataFrame, source: str) -> DataFrame:
 def _ids_per_reader(lines: DataFrame, source: str, name: str) -> DataFrame:
     """How many lines give each ``id`` of a movie or user under each reader ``profile``, from one pass."""
     keys = {other: key for other, key in JOIN_KEYS.items() if key in delimited.FIELDS[source]}
-    readings = [f"'split', '{other}', {key}" for other, key in keys.items()] + [
-        f"'{profile}', '{other}', {patterns.typed_field(source, profile, key)}"
-        for profile in patterns.LINE_PATTERNS
-        for other, key in keys.items()
-    ]
-    ids = delimited.with_fields(lines, source, delimited.REQUIRED[source])
-    ids = ids.withColumns({key: F.when(delimited.rejection_reason(source).isNull(), F.col(key)) for key in keys.values()})
-    ids = ids.selectExpr(f"stack({len(readings)}, {', '.join(readings)}) AS (profile, source, id)")
+
+    def reading(profile: str, other: str, key: str) -> str:
+        value = f"if(accepted, {key}, NULL)" if profile == "split" else patterns.typed_field(source, profile, key)
+        return f"struct('{profile}' AS profile, '{other}' AS source, {value} AS id)"
+
+    readings = [reading(profile, *key) for profile in (*patterns.LINE_PATTERNS, "split") for key in keys.items()]
+    accepted = delimited.rejection_reason(source).isNull()
+    ids = (
+        delimited.with_fields(lines, source, delimited.REQUIRED[source])
+        .withColumn("accepted", accepted)
+        .selectExpr(f"array({', '.join(readings)}) AS readings")
+        .selectExpr("inline(readings)")
+    )
     return count_by(ids.where("id IS NOT NULL"), "profile", "source", "id", name=name)
 
 

@@ -31,8 +31,11 @@ def _with_titles(ranked: DataFrame, movie_lines: DataFrame, *measures: str) -> D
     """Title a short list. Only the listed movies' lines are shuffled, and an unknown movie shows its id."""
     listed = lines_having(movie_lines, "movies", "movie_id", "title", "genres").join(ranked, "movie_id", "left_semi")
     titles = listed.groupBy("movie_id").agg(F.expr("max_by(title, line_no) AS title"))
-    titled = ranked.join(titles, "movie_id", "left")
-    return titled.selectExpr("rank", "movie_id", "coalesce(title, string(movie_id)) AS title", *measures).orderBy("rank")
+    return (
+        ranked.join(titles, "movie_id", "left")
+        .selectExpr("rank", "movie_id", "coalesce(title, string(movie_id)) AS title", *measures)
+        .orderBy("rank")
+    )
 
 
 def report_top_popular(movie_stats: DataFrame, movie_lines: DataFrame, k: int = 15) -> DataFrame:
@@ -82,14 +85,14 @@ def gender_summary(rating_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
     profiles = latest_entries(user_lines, "users", "user_id", "gender").join(votes, "user_id", "left")
     rows = ", ".join(
         f"""struct('{gender}' AS gender, count_if(gender = '{gender}') AS num_users,
-            sum(rated) FILTER (WHERE gender = '{gender}') AS rated,
+            coalesce(sum(rated) FILTER (WHERE gender = '{gender}'), 0) AS num_ratings,
             sum(stars) FILTER (WHERE gender = '{gender}') AS stars)"""
         for gender in GENDERS
     )
     return (
         profiles.selectExpr(f"array({rows}) AS genders")
         .selectExpr("inline(genders)")
-        .selectExpr("gender", "num_users", "coalesce(rated, 0) AS num_ratings", "coalesce(stars / rated, 0) AS avg_rating")
+        .selectExpr("gender", "num_users", "num_ratings", "coalesce(try_divide(stars, num_ratings), 0) AS avg_rating")
     )
 
 

@@ -22,8 +22,8 @@ def remainder_bucket(num_buckets: int) -> Column:
 
 def sampled_users(sample: DataFrame) -> DataFrame:
     """Each sampled user's number of ratings, beside the size of the whole sample."""
-    sample_size = sample.agg(F.count("*")).scalar()
-    return count_by(sample, "user_id", name="num_ratings").withColumn("sample_size", sample_size)
+    per_user = count_by(sample, "user_id", name="num_ratings")
+    return per_user.withColumn("sample_size", per_user.selectExpr("sum(num_ratings)").scalar())
 
 
 def sample_means(ratings: DataFrame, rule: Column, buckets: Sequence[int] = (1, 2, 3)) -> DataFrame:

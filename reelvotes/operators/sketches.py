@@ -31,7 +31,8 @@ def reach_sketches(ratings: DataFrame, movies: DataFrame, genre_names: DataFrame
 
 def audience_reach(sketches: DataFrame) -> DataFrame:
     """Distinct raters per genre and year from :func:`reach_sketches`. A null stands for all genres or years."""
-    return sketches.cube("genre", "year_rated").agg(F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_users"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.cube("genre", "year_rated").agg(estimate.alias("approx_users"))
 
 
 def activity_quantiles(ratings: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:

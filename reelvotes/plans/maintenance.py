@@ -14,9 +14,6 @@ from reelvotes.operators.votes import LINK, latest_votes, movie_totals
 from reelvotes.sources.keyed_table import KeyedTable
 from reelvotes.workspace import materialize
 
-# The number of the Monday-to-Sunday week of a delivery. The calendar's first day was a Monday.
-DELIVERY_WEEK = "datediff(date(arrived_at), DATE '0001-01-01') DIV 7 + 1"
-
 
 def refresh_year_partitions(table: str, new_ratings: DataFrame) -> DataFrame:
     """Add the distinct new votes that a table partitioned by ``year_rated`` lacks, and summarise it.
@@ -112,7 +109,8 @@ class RunningMovieStats:
             return
         self.votes.commit(number, _vote_changes(self.votes, delivery, before=number))
         differences = self.votes.changes(number).groupBy("movie_id").agg(
-            F.expr("count_if(replaced_rating IS NULL) AS votes"), F.expr("sum(rating - zeroifnull(replaced_rating)) AS stars")
+            F.expr("count_if(replaced_rating IS NULL) AS votes"),
+            F.expr("sum(rating - zeroifnull(replaced_rating)) AS stars"),
         )
         stored = self.totals.read(matching=differences.select("movie_id"))
         sums = [F.expr("sum(votes) AS votes"), F.expr("sum(stars) AS stars")]
@@ -120,8 +118,11 @@ class RunningMovieStats:
 
     def apply_weeks(self, new_ratings: DataFrame) -> None:
         """Take in one delivery per week of ``arrived_at``. A week is applied once, so pass whole weeks."""
-        for week in new_ratings.selectExpr(f"sort_array(collect_set({DELIVERY_WEEK}))").first()[0]:
-            self.apply(week, new_ratings.where(f"{DELIVERY_WEEK} = {week}"))
+        mondays = new_ratings.selectExpr("collect_set(date(arrived_at) - weekday(date(arrived_at)))").first()[0]
+        for monday in sorted(mondays):
+            start = f"TIMESTAMP_NTZ '{monday}'"
+            delivery = new_ratings.where(f"arrived_at >= {start} AND arrived_at < {start} + INTERVAL 7 DAYS")
+            self.apply(monday.toordinal(), delivery)
 
     def figures(self) -> DataFrame:
         """Each movie's current count and mean, beside those that it started with."""

@@ -26,7 +26,8 @@ def _scan_sql(source: str, profile: str) -> str:
     columns = []
     for group, (name, data_type) in enumerate(column_types(BASE_TABLES[source]).items(), start=1):
         field = f"regexp_extract(line, '(?s)^{LINE_PATTERNS[profile][source]}$', {group})"
-        readable = _matches_sql(source, profile) if data_type == "string" else f"regexp_full_match({field}, '[+-]?[0-9]+')"
+        is_number = f"regexp_full_match({field}, '[+-]?[0-9]+')"
+        readable = _matches_sql(source, profile) if data_type == "string" else is_number
         columns.append(f"CASE WHEN {readable} THEN try_cast({field} AS {data_type}) END AS {name}")
     return f"SELECT {', '.join(columns)} FROM {_TEXT[source]}"
 
@@ -93,7 +94,9 @@ WHERE user_id IS NOT NULL AND age IS NOT NULL AND len(f) >= 5"""
 
 
 def _rows_sql(source: str, profile: str) -> str:
-    return f"FROM ({SCAN_DELIMITED_SQL}) WHERE source = '{source}'" if profile == "split" else _scan_sql(source, profile)
+    if profile == "split":
+        return f"FROM ({SCAN_DELIMITED_SQL}) WHERE source = '{source}'"
+    return _scan_sql(source, profile)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

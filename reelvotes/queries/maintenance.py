@@ -13,7 +13,7 @@ def year_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the newly arrived ratings to the year-partitioned table, changing only the years that gain rows."""
     data = Dataset(spark, data_dir)
     table = load_table(data.ratings, RATINGS_BY_YEAR, unique_name("years"), new_folder(spark, "years"))
-    return maintenance.refresh_year_partitions(table, data.new_ratings)
+    return maintenance.refresh_year_partitions(table.name, data.new_ratings)
 
 
 YEAR_PARTITION_REFRESH_SQL = f"""
@@ -21,7 +21,8 @@ SELECT {sql.YEAR_RATED} AS year_rated, count(*) AS row_count, count(*) FILTER (a
     coalesce(sum(rating), 0)::BIGINT AS rating_sum
 FROM (
     SELECT *, false AS added FROM ratings
-    UNION ALL SELECT *, true FROM (SELECT user_id, movie_id, rating, timestamp_val FROM new_ratings EXCEPT FROM ratings))
+    UNION ALL
+    SELECT *, true FROM (SELECT user_id, movie_id, rating, timestamp_val FROM new_ratings EXCEPT FROM ratings))
 GROUP BY ALL"""
 
 

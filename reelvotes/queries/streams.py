@@ -44,12 +44,13 @@ def stream_daily_genre_activity(spark: SparkSession, data_dir: str) -> DataFrame
     genres = materialize(known_genres(data.movies, data.genre_names))
     table = aggregates.daily_genre_table(spark, new_folder(spark, "daily_genres"))
     replay_votes(data.new_ratings, lambda votes: aggregates.keep_daily_genre_activity(votes, genres, table))
-    return table.read()
+    return aggregates.daily_genre_activity(table)
 
 
 STREAM_DAILY_GENRE_ACTIVITY_SQL = f"""
 SELECT {sql.DAY_RATED} AS day, genre, count(*) AS num_ratings, avg(rating) AS avg_rating
-FROM (SELECT DISTINCT user_id, movie_id, rating, timestamp_val FROM new_ratings) JOIN {sql.KNOWN_GENRES} USING (movie_id)
+FROM (SELECT DISTINCT user_id, movie_id, rating, timestamp_val FROM new_ratings)
+JOIN {sql.KNOWN_GENRES} USING (movie_id)
 WHERE {sql.BOTH_IDS} AND rating BETWEEN 1 AND 5 AND {sql.VALID_TIME} GROUP BY ALL"""
 
 

@@ -23,7 +23,8 @@ def _similarity_masks(liked: DataFrame, targets: DataFrame) -> DataFrame:
         .groupBy("movie_id", "batch")
         .agg(F.expr("bit_or(shiftleft(1L, slot)) AS slots"))
     )
-    return lookup(liked, materialize(per_movie), "movie_id").groupBy("user_id", "batch").agg(F.expr("bit_or(slots) AS slots"))
+    shared = lookup(liked, materialize(per_movie), "movie_id")
+    return shared.groupBy("user_id", "batch").agg(F.expr("bit_or(slots) AS slots"))
 
 
 def _support(liked: DataFrame, masks: DataFrame) -> DataFrame:

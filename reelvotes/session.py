@@ -50,9 +50,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def fixed_partitions(spark: SparkSession, per_core: int) -> int:
+    """How many partitions to use where Spark cannot choose at run time: its setting, up to ``per_core`` a core."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), per_core * spark.sparkContext.defaultParallelism)
 
 
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -60,3 +60,8 @@ def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """:func:`run_concurrently` for steps that differ."""
+    return run_concurrently(spark, lambda step: step(), steps)

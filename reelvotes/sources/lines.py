@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 ENCODINGS = {"ratings": "UTF-8", "movies": "ISO-8859-1", "users": "UTF-8"}
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_COUNTER_BITS = 33

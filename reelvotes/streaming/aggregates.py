@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelvotes.functions.calendar import day_rated, has_valid_time
-from reelvotes.functions.means import mean, population_stddev, vote_totals
+from reelvotes.functions.means import added_totals, mean, population_stddev, vote_totals
 from reelvotes.operators.joins import union_all
 from reelvotes.operators.ranking import top_k_per_group
 from reelvotes.operators.votes import LINK, count_by, identified, movie_totals, valid_votes
@@ -33,24 +33,31 @@ def keep_movie_stats(votes: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
 def daily_genre_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`keep_daily_genre_activity` fills."""
-    return KeyedTable(spark, path, "day date, genre string, num_ratings bigint, avg_rating double", ("day", "genre"))
+    return KeyedTable(spark, path, "day date, genre string, votes bigint, rated bigint, stars bigint", ("day", "genre"))
+
+
+def daily_genre_activity(table: KeyedTable) -> DataFrame:
+    """The stored days with their numbers of votes and their means."""
+    return table.read().select("day", "genre", F.expr("votes AS num_ratings"), mean().alias("avg_rating"))
 
 
 def keep_daily_genre_activity(votes: DataFrame, genres: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Keep each genre's votes and mean per UTC day. A redelivered vote counts once.
+    """Keep each genre's vote totals per UTC day. A redelivered vote counts once.
 
-    ``genres`` is a fixed table of distinct ``movie_id`` and ``genre``.
+    ``genres`` is a fixed table of distinct ``movie_id`` and ``genre``. A batch is summed per movie before
+    it meets them, because a join inside a stateful stream cannot split a hot movie.
     """
-    daily = (
-        valid_votes(votes)
-        .where(has_valid_time())
-        .dropDuplicates()
-        .join(genres, "movie_id")
-        .groupBy(day_rated().alias("day"), "genre")
-        .agg(*vote_totals())
-        .select("day", "genre", F.expr("votes AS num_ratings"), mean().alias("avg_rating"))
-    )
-    return upsert_sink(daily, table)
+
+    def new_totals(fresh: DataFrame, version: int) -> DataFrame:
+        per_movie = fresh.groupBy(day_rated().alias("day"), "movie_id").agg(*vote_totals())
+        return (
+            union_all([per_movie.join(genres, "movie_id"), table.read(before=version)])
+            .groupBy("day", "genre")
+            .agg(*added_totals(), F.expr("count(movie_id) > 0 AS changed"))
+            .where("changed")
+        )
+
+    return upsert_sink(valid_votes(votes).where(has_valid_time()).dropDuplicates(), table, new_totals)
 
 
 def trending_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -4,7 +4,6 @@ Both outputs are Spark file sinks, whose logs make each file visible exactly onc
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelvotes.functions.calendar import year_rated
@@ -25,8 +24,9 @@ def ingest_ratings(lines: DataFrame, path: str) -> DataStreamWriter:
 
 def quarantine_ratings(lines: DataFrame, path: str) -> DataStreamWriter:
     """Append the lines that :func:`ingest_ratings` skips to a table, with the reason."""
-    judged = with_fields(lines, "ratings", REQUIRED["ratings"]).select("line", rejection_reason("ratings").alias("reason"))
-    return _file_sink(judged.where(F.col("reason").isNotNull()), path)
+    fields = with_fields(lines, "ratings", REQUIRED["ratings"])
+    rejected = fields.select("line", rejection_reason("ratings").alias("reason")).where("reason IS NOT NULL")
+    return _file_sink(rejected, path)
 
 
 def ingested_ratings(spark: SparkSession, path: str) -> DataFrame:

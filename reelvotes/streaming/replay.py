@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from reelvotes.session import run_concurrently, session_settings, shuffle_partitions
+from reelvotes.session import fixed_partitions, run_concurrently, session_settings
 from reelvotes.sources import files
 from reelvotes.sources.lines import write_lines
 from reelvotes.workspace import new_folder
@@ -52,7 +52,7 @@ def _replay(
     stream = reader.option("recursiveFileLookup", True).load(f"{folder}/inbox")
 
     # Every batch commits every state partition, so partitions beyond the cores only add commits.
-    state_partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    state_partitions = fixed_partitions(spark, per_core=1)
     queries = []
     try:
         with session_settings(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):

@@ -49,7 +49,8 @@ def _session_changes(stored: DataFrame, pieces: DataFrame, max_idle: int) -> Dat
     timeline = Window.partitionBy("user_id").orderBy("session_start", "is_new")
     reached = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     opens = reached.isNull() | (F.col("session_start") > reached + max_idle)
-    spans = spans.withColumn("opens", opens).withColumn("opened_at", F.max(F.expr("if(opens, session_start, NULL)")).over(timeline))
+    opened_at = F.max(F.expr("if(opens, session_start, NULL)")).over(timeline)
+    spans = spans.withColumn("opens", opens).withColumn("opened_at", opened_at)
 
     session = "OVER (PARTITION BY user_id, opened_at)"
     return spans.selectExpr(

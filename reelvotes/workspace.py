@@ -56,9 +56,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, "step"))
 
 
+class IterationStore:
+    """Materializes the passes of an iteration and keeps only the newest, so storage does not grow with them."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``. What the call before this one returned stops working."""
+        spark = rows.sparkSession
+        folder = new_folder(spark, "pass")
+        stored = store(rows, folder)
+        _remove_own_folder(spark, self._folder)
+        self._folder = folder
+        return stored
+
+
 def clear_workspace(spark: SparkSession) -> None:
     """Remove the folder that this run made for itself. DataFrames that read from it stop working."""
-    run_folder = _folders_by_application.pop(spark.sparkContext.applicationId, None)
-    if run_folder:
-        filesystem, path = files.locate(spark, run_folder)
+    _remove_own_folder(spark, _folders_by_application.pop(spark.sparkContext.applicationId, None))
+
+
+def _remove_own_folder(spark: SparkSession, folder: str | None) -> None:
+    """Only for the uniquely named folders that this module made in this run."""
+    if folder:
+        filesystem, path = files.locate(spark, folder)
         filesystem.delete(path, True)

@@ -72,15 +72,17 @@ def _ratings(rng: random.Random) -> list[tuple]:
 
 def _new_ratings(rng: random.Random, ratings: list[tuple]) -> list[tuple]:
     start = 1_071_705_600
-    votes = [
-        (rng.randint(1, 100), rng.randint(1, 50), rng.randint(1, 5), start + rng.randint(0, 12) * 86_400 + rng.randint(0, 7200))
-        for _ in range(700)
-    ]
+
+    def vote() -> tuple:
+        user, movie, stars = rng.randint(1, 100), rng.randint(1, 50), rng.randint(1, 5)
+        return user, movie, stars, start + rng.randint(0, 12) * 86_400 + rng.randint(0, 7200)
+
+    votes = [vote() for _ in range(700)]
     votes += [(HOT_USER, HOT_MOVIE, rng.choice([5, None, 10]), start + step * 1800 + step // 9) for step in range(60)]
     votes += rng.sample(votes, 30) + rng.sample(ratings, 30) + [row for row in ratings if None in row]
     votes += [(1, 1, 1, 0), (17, 49, 3, None), (18, 49, 2, -5), (2, 2, 5, start * 1000), (99, 3, None, start)]
-    first_arrival = datetime(2003, 12, 18)
-    return [(9000 - number, first_arrival + timedelta(hours=rng.randint(0, 330)), *vote) for number, vote in enumerate(votes)]
+    arrivals = [datetime(2003, 12, 18) + timedelta(hours=rng.randint(0, 330)) for _ in votes]
+    return [(9000 - number, arrivals[number], *row) for number, row in enumerate(votes)]
 
 
 def _movies(rng: random.Random) -> list[tuple]:
@@ -101,7 +103,7 @@ def _movies(rng: random.Random) -> list[tuple]:
         (12, " \t", "Heist"),
         (13, "CAFÉ: \"NOIR\" (1995)\n", "Heist"),
         (LARGEST_ID, "\U0001f3ac (0007)", "Love Story"),
-        (LARGEST_ID, "～ (1987)", "Love Story"),
+        (LARGEST_ID, "\N{FULLWIDTH TILDE} (1987)", "Love Story"),
         (777, "Unrated (2020)", "Space-Opera"),
     ]
 
@@ -130,7 +132,7 @@ def _users(rng: random.Random) -> list[tuple]:
 _ODD_LINES = ["", " ", " \t", "::", "::::", ":::::", "junk" * 900, "7", "7::", "id::name::kind::when::zip", "1,2,3,4"]
 
 ODD_RATING_LINES = [
-    "﻿1::2::3::4",
+    "\N{BYTE ORDER MARK}1::2::3::4",
     "007::0007::4::978307200",
     " 1 ::\t2:: 3.5 :: 5 \t",
     "+1::-2::+3::-4",
@@ -143,9 +145,10 @@ ODD_RATING_LINES = [
     "1::2::3,5::4",
     "1::2::4.::4",
     "1::2::1e1::4",
-    "1::2::٤::4",
+    "1::2::\N{ARABIC-INDIC DIGIT FOUR}::4",
     "1::2::3::4\u0085",
     "1::2::3 ",
+    "1::2::3\N{LINE SEPARATOR}",
     "#1::2::0.5::2001-01-01",
     "1::x2::-1::978307200000",
     "1::90::2500::1",

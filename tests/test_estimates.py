@@ -32,7 +32,8 @@ def test_activity_quantiles(spark, data_dir):
     found = rows_of(estimates.approx_activity_quantiles(spark, data_dir))
     assert sorted(row[:2] for row in found) == [(e, p) for e in ("movie", "user") for p in (10, 25, 50, 75, 90, 99)]
     for entity, percentile, votes in found:
-        counts = [n for key, n in fetch(data_dir, f"SELECT {entity}_id, count(*) FROM ratings GROUP BY 1") if key is not None]
+        statement = f"SELECT count(*) FROM ratings WHERE {entity}_id IS NOT NULL GROUP BY {entity}_id"
+        counts = [n for (n,) in fetch(data_dir, statement)]
         assert votes in counts
         assert 100 * sum(n <= votes for n in counts) / len(counts) >= percentile - 0.1
         assert 100 * sum(n < votes for n in counts) / len(counts) <= percentile + 0.1

@@ -56,7 +56,8 @@ def test_dense_rating_core(spark, data_dir):
     core, before = brute_force.links(data_dir), None
     while core != before:
         movies_of, users_of = brute_force.adjacency(core)
-        core, before = {(user, movie) for user, movie in core if len(movies_of[user]) >= 20 and len(users_of[movie]) >= 5}, core
+        before = core
+        core = {(user, movie) for user, movie in core if len(movies_of[user]) >= 20 and len(users_of[movie]) >= 5}
     expected = [("user", user, len(movies)) for user, movies in movies_of.items()]
     expected += [("movie", movie, len(users)) for movie, users in users_of.items()]
     assert expected
@@ -79,7 +80,8 @@ def test_random_walk_recommendations(spark, data_dir):
         weights = {target: 1.0}
         for _ in range(5):
             scores = spread(weights, movies_of)
-            weights = {user: 0.85 * weight + 0.15 * (user == target) for user, weight in spread(scores, users_of).items()}
+            received = spread(scores, users_of)
+            weights = {user: 0.85 * weight + 0.15 * (user == target) for user, weight in received.items()}
         unseen = sorted((-round(score, 10), movie) for movie, score in scores.items() if (target, movie) not in seen)
         expected += [(target, rank, movie, -score) for rank, (score, movie) in enumerate(unseen[:10], start=1) if score]
     assert_same_rows(graph.random_walk_recommendations(spark, data_dir), expected)

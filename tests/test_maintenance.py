@@ -47,8 +47,11 @@ def test_a_failed_commit_leaves_the_earlier_table(spark, table):
 
 
 def test_merging_the_same_votes_again_changes_nothing(data, tmp_path):
-    first = rows_of(maintenance.merge_ratings(maintenance.start_current_ratings(data.ratings, str(tmp_path)), data.new_ratings))
-    again = maintenance.merge_ratings(maintenance.start_current_ratings(data.ratings, str(tmp_path)), data.new_ratings)
+    def run():
+        table = maintenance.start_current_ratings(data.ratings, str(tmp_path))
+        return maintenance.merge_ratings(table, data.new_ratings)
+
+    first, again = rows_of(run()), run()
     assert {row[-1] for row in first} == {"inserted", "updated", "unchanged"}
     assert_same_rows(again, [(*row[:-1], "unchanged") for row in first])
 
@@ -78,7 +81,7 @@ def test_movie_stats_resume_after_a_stop_between_their_two_commits(data, tmp_pat
     restarted = maintenance.RunningMovieStats.start(data.ratings, str(tmp_path))
     restarted.apply_weeks(data.new_ratings)
     restarted.apply_weeks(data.new_ratings)
-    assert [week - attempts[0] for week in attempts] == [0, 1, 1, 2]
+    assert [monday - attempts[0] for monday in attempts] == [0, 7, 7, 14]
     assert_matches_sql(restarted.figures(), data.folder, queries.MOVIE_STATS_INCREMENTAL_SQL)
 
 
@@ -86,7 +89,7 @@ def test_year_refresh_finishes_a_partial_run_and_leaves_stored_files_alone(data,
     def stored_files():
         return {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/year_rated=*/part-*")}
 
-    table = load_table(data.ratings, RATINGS_BY_YEAR, unique_name("refresh"), str(tmp_path))
+    table = load_table(data.ratings, RATINGS_BY_YEAR, unique_name("refresh"), str(tmp_path)).name
     at_start = stored_files()
     maintenance.refresh_year_partitions(table, data.new_ratings.where("rating = 5"))
     figures = maintenance.refresh_year_partitions(table, data.new_ratings).drop("added_rows")

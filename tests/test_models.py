@@ -85,7 +85,8 @@ def test_like_model(data, has_tastes, tmp_path):
     baseline = {user: [movie for movie in chart if (user, movie) not in seen][:10] for user in movies_of}
 
     lists = ranked_lists(training.train_like_model(data, str(tmp_path)))
-    assert {user: len(movies) for user, movies in lists.items()} == {u: len(movies) for u, movies in baseline.items() if movies}
+    lengths = {user: len(movies) for user, movies in baseline.items() if movies}
+    assert {user: len(movies) for user, movies in lists.items()} == lengths
     learned, most_liked = ({(user, movie) for user in made for movie in made[user]} for made in (lists, baseline))
     assert not learned & seen and all(likers[movie] for _, movie in learned)
     hits = {"learned": len(learned & hidden), "most_liked": len(most_liked & hidden)}
@@ -102,15 +103,18 @@ def test_segments(data, has_tastes, tmp_path):
     found = sorted(rows_of(training.train_segments(data, str(tmp_path))))
     assert [row[:2] for row in found] == sorted((user, len(movies)) for user, movies in movies_of.items())
 
-    counts = np.array([[sum(genre in genres_of[movie] for movie in movies_of[row[0]]) for genre in genres] for row in found])
+    tallies = [Counter(genre for movie in movies_of[user] for genre in genres_of[movie]) for user, _, _ in found]
+    counts = np.array([[tally[genre] for genre in genres] for tally in tallies])
     mixes, segment = counts / counts.sum(axis=1, keepdims=True), np.array([row[2] for row in found])
     assert len(set(zip(map(tuple, mixes), segment))) == len(set(map(tuple, mixes)))
     members = {number: mixes[segment == number] for number in set(segment.tolist())}
     assert sorted(members) == list(range(8))
-    assert_same_rows(
-        data.spark.read.parquet(str(tmp_path / "segments")),
-        [(n, genre, len(rows), share) for n, rows in members.items() for genre, share in zip(genres, rows.mean(axis=0))],
-    )
+    profiles = [
+        (number, genre, len(rows), share)
+        for number, rows in members.items()
+        for genre, share in zip(genres, rows.mean(axis=0))
+    ]
+    assert_same_rows(data.spark.read.parquet(str(tmp_path / "segments")), profiles)
     spread = sum(rows.var(axis=0).sum() * len(rows) for rows in members.values())
     assert not has_tastes or spread < 0.6 * mixes.var(axis=0).sum() * len(mixes)
 
@@ -125,7 +129,8 @@ def test_genre_model(data, has_tastes, tmp_path):
         if movie % 5 == 0 or not genres_of[movie]
     )
     assert {(row[3],) for row in found} <= set(fetch(data.folder, "FROM genre_names"))
-    accuracy = fmean(genre in genres_of[movie] for movie, role, raters, genre in found if role == "held_out" and raters >= 20)
+    well_rated = [(movie, genre) for movie, role, raters, genre in found if role == "held_out" and raters >= 20]
+    accuracy = fmean(genre in genres_of[movie] for movie, genre in well_rated)
     assert evaluation(data, tmp_path)[0].well_rated_accuracy == pytest.approx(accuracy)
     assert not has_tastes or accuracy > 0.9
 
@@ -134,7 +139,8 @@ def test_hybrid_ranker(data, has_tastes, tmp_path):
     seen = brute_force.links(data.folder)
     lists = ranked_lists(training.train_hybrid_ranker(data, str(tmp_path)))
     movies = {movie for (movie,) in fetch(data.folder, "SELECT movie_id FROM ratings")} - {None}
-    users = {user for (user,) in fetch(data.folder, "SELECT user_id FROM ratings UNION SELECT user_id FROM users")} - {None}
+    everyone = fetch(data.folder, "SELECT user_id FROM ratings UNION SELECT user_id FROM users")
+    users = {user for (user,) in everyone} - {None}
     rated = Counter(user for user, _ in seen)
     assert {user: len(listed) for user, listed in lists.items()} == {u: min(10, len(movies) - rated[u]) for u in users}
     assert not seen & {(user, movie) for user in lists for movie in lists[user]}

@@ -51,7 +51,11 @@ def test_base_tables_can_be_queried_and_dropping_them_keeps_the_files(spark, dat
 
 @pytest.mark.parametrize(
     ("job", "source"),
-    [(text_jobs.movie_mean_job, "ratings"), (text_jobs.user_activity_job, "ratings"), (text_jobs.genre_count_job, "movies")],
+    [
+        (text_jobs.movie_mean_job, "ratings"),
+        (text_jobs.user_activity_job, "ratings"),
+        (text_jobs.genre_count_job, "movies"),
+    ],
 )
 def test_an_existing_output_is_an_error_unless_replacing_is_asked_for(spark, data, tmp_path, job, source):
     paths = data.text_path(source), str(tmp_path)
