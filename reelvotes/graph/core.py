@@ -1,28 +1,35 @@
 """The densely rated core of the users and movies."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from reelvotes.operators.joins import lookup
 from reelvotes.operators.votes import count_by, links, store_by_user
-from reelvotes.workspace import IterationStore
+from reelvotes.workspace import IterationStore, materialize
 
 
-def _with_enough_links(edges: DataFrame, key: str, minimum: int) -> DataFrame:
-    return lookup(edges, count_by(edges, key, name="degree").where(f"degree < {minimum}"), key, how="left_anti")
+def _thin(edges: DataFrame, key: str, minimum: int) -> DataFrame:
+    """The ids with too few edges. Stored, so that Spark sees how few they soon are and leaves the edges in place."""
+    return materialize(count_by(edges, key, name="degree").where(f"degree < {minimum}").select(key))
 
 
 def dense_rating_core(ratings: DataFrame, min_movies: int = 20, min_users: int = 5) -> DataFrame:
     """The largest set in which every user rated ``min_movies`` and every movie has ``min_users`` raters.
 
     Removing thin users thins out movies and the other way about, so both are peeled off in turn
-    until a pass removes nothing.
+    until one side loses nothing.
     """
     edges = store_by_user(links(ratings))
     passes = IterationStore()
-    size_before, size = None, edges.count()
-    while size != size_before:
-        of_active_users = _with_enough_links(edges, "user_id", min_movies)
-        edges = passes.advance(_with_enough_links(of_active_users, "movie_id", min_users))
-        size_before, size = size, edges.count()
+    for finished in count():
+        thin_users = _thin(edges, "user_id", min_movies)
+        if finished and thin_users.isEmpty():
+            break
+        edges = passes.advance(lookup(edges, thin_users, "user_id", how="left_anti"))
+        thin_movies = _thin(edges, "movie_id", min_users)
+        if thin_movies.isEmpty():
+            break
+        edges = lookup(edges, thin_movies, "movie_id", how="left_anti")
     members = edges.selectExpr("stack(2, 'user', user_id, 'movie', movie_id) AS (entity, id)")
     return count_by(members, "entity", "id", name="num_links")

@@ -17,6 +17,15 @@ def vote_changes(current: DataFrame, delivered: DataFrame) -> DataFrame:
     return delivered.join(stored, LINK, "left").where(newer).drop("replaced_time")
 
 
+def changed_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``votes`` and ``stars`` per movie after :func:`vote_changes`. A revised vote moves only the stars."""
+    differences = changes.selectExpr(
+        "movie_id", "bigint(replaced_rating IS NULL) AS votes", "rating - zeroifnull(replaced_rating) AS stars"
+    )
+    sums = [F.expr("sum(votes) AS votes"), F.expr("sum(stars) AS stars")]
+    return totals.unionByName(differences).groupBy("movie_id").agg(*sums)
+
+
 def catalogue_changes(current: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered entries with a ``status`` that compares them to the current ones, one per movie."""
     stored = current.selectExpr("movie_id", "struct(title, genres) AS stored")

@@ -29,7 +29,7 @@ def lookalike_users(ratings: DataFrame, min_jaccard: float = 0.5, min_movies: in
     representatives = members.where("user_id = history").select("user_id", "size")
     histories = materialize(lookup(rated, representatives, "user_id").withColumnRenamed("user_id", "history"))
 
-    matches = _verified(_candidates(histories, min_jaccard), histories, min_jaccard)
+    matches = _verified(materialize(_candidates(histories, min_jaccard, min_movies)), histories, min_jaccard)
     for side in ("a", "b"):
         users = members.selectExpr(f"history AS history_{side}", f"user_id AS {side}")
         matches = lookup(users, matches, f"history_{side}")
@@ -58,24 +58,32 @@ def _equal_histories(rated: DataFrame, min_movies: int) -> DataFrame:
     return lookup(users, lowest, *digest).select("user_id", "size", "history")
 
 
-def _candidates(histories: DataFrame, min_jaccard: float) -> DataFrame:
+def _candidates(histories: DataFrame, min_jaccard: float, min_movies: int) -> DataFrame:
     """The pairs of histories that may be similar.
 
     List every history rarest movie first. If two share at least t movies, then their i-th shared
-    movie is followed by at least t - i others in both. That rules out the popular end of each list.
+    movie is followed by at least t - i others in both. That rules out the popular end of each list:
+    a movie's ``reach`` is the largest overlap of which it can be one of the first few movies.
     """
     popularity = count_by(histories, "movie_id", name="raters")
     listed = number_rows(lookup(histories, popularity, "movie_id"), ["history"], ["raters", "movie_id"])
-    rare = listed.selectExpr("*", f"size - position + {REQUIRED_RARE_MATCHES - 1} AS reach").where(
-        f"reach >= {min_jaccard - _SLACK}D * size"
-    )
-    items = rare.selectExpr("movie_id", "struct(history, size, reach) AS item")
     overlap_share = min_jaccard / (1 + min_jaccard) - _SLACK
-    meetings = with_partners(items, ["movie_id"], sized_by=histories).selectExpr(
-        "item.history AS history_a",
-        "partner.history AS history_b",
-        "item.size + partner.size AS both_sizes",
-        "least(item.reach, partner.reach) AS reach",
+    smallest_partner = f"greatest({min_movies}, {min_jaccard}D * size)"
+    items = (
+        listed.selectExpr("*", f"size - position + {REQUIRED_RARE_MATCHES - 1} AS reach")
+        .where(f"reach >= {overlap_share}D * (size + {smallest_partner})")
+        .selectExpr("movie_id", "struct(size, history, reach) AS item")
+    )
+    # An item is the smaller history of its pairs, which tightens its bound before its partners are listed.
+    meetings = (
+        with_partners(materialize(items), ["movie_id"])
+        .where(f"item.reach >= {overlap_share}D * 2 * item.size")
+        .selectExpr(
+            "item.history AS history_a",
+            "partner.history AS history_b",
+            "item.size + partner.size AS both_sizes",
+            "least(item.reach, partner.reach) AS reach",
+        )
     )
     needed = f"{overlap_share}D * both_sizes"
     met = count_by(meetings.where(f"reach >= {needed}"), "history_a", "history_b", "both_sizes", name="meetings")

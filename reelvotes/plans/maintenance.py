@@ -1,16 +1,19 @@
 """Jobs that keep stored tables current as deliveries arrive. Each can be stopped and run again."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelvotes import schemas
 from reelvotes.functions.calendar import year_rated
-from reelvotes.operators.changes import catalogue_changes, missing_rows, vote_changes
+from reelvotes.operators.changes import catalogue_changes, changed_totals, missing_rows, vote_changes
+from reelvotes.operators.joins import union_all
 from reelvotes.operators.ranking import first_per_group
 from reelvotes.operators.reports import latest_catalogue
-from reelvotes.operators.votes import LINK, latest_votes, movie_totals
+from reelvotes.operators.votes import LINK, latest_votes, links, movie_totals
 from reelvotes.sources.keyed_table import KeyedTable
 from reelvotes.workspace import materialize
 
@@ -37,42 +40,35 @@ def refresh_year_partitions(table: str, new_ratings: DataFrame) -> DataFrame:
 
 
 def _apply(table: KeyedTable, changes: DataFrame, otherwise: str) -> DataFrame:
-    """Commit ``changes``, which have a ``status``, and return the table with it; other rows get ``otherwise``."""
-    changes = materialize(changes)
-    table.commit(table.last_version() + 1, changes.where("status IN ('inserted', 'updated')"))
-    keys = list(table.keys)
-    return table.read().join(changes.select(*keys, "status"), keys, "left").fillna({"status": otherwise})
-
-
-def current_ratings_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A table of each user's current rating of each movie."""
-    return KeyedTable(spark, path, schemas.RATINGS, tuple(LINK))
+    """Commit ``changes`` and return the table. Rows that the commit did not touch get the status ``otherwise``."""
+    version = table.last_version() + 1
+    table.commit(version, changes)
+    status = F.when(F.col("version") == version, F.col("status")).otherwise(otherwise)
+    return table.read_versioned().withColumn("status", status).drop("version")
 
 
 def start_current_ratings(ratings: DataFrame, path: str) -> KeyedTable:
-    """Open the current ratings, first storing them from ``ratings`` if there are none yet."""
-    table = current_ratings_table(ratings.sparkSession, path)
+    """Open the table of each user's current rating of each movie, first storing it from ``ratings`` if it is new."""
+    table = KeyedTable(ratings.sparkSession, path, f"{schemas.RATINGS}, status string", tuple(LINK))
     if table.last_version() < 0:
-        table.commit(0, latest_votes(ratings))
+        table.commit(0, latest_votes(ratings).withColumn("status", F.lit("inserted")))
     return table
 
 
-def _vote_changes(table: KeyedTable, new_ratings: DataFrame, before: int | None = None) -> DataFrame:
-    delivered = latest_votes(new_ratings)
-    return vote_changes(table.read(before, matching=delivered.select(*LINK)), delivered)
-
-
 def merge_ratings(table: KeyedTable, new_ratings: DataFrame) -> DataFrame:
     """Merge votes into the current ratings, and return these with what the merge did to each."""
+    delivered = materialize(latest_votes(new_ratings))
+    changes = vote_changes(table.read(matching=delivered.select(*LINK)), delivered)
     status = "if(replaced_rating IS NULL, 'inserted', 'updated') AS status"
-    return _apply(table, _vote_changes(table, new_ratings).selectExpr("*", status), otherwise="unchanged")
+    return _apply(table, changes.selectExpr("*", status), otherwise="unchanged")
 
 
 def start_catalogue(movies: DataFrame, path: str) -> KeyedTable:
-    """Open the catalogue, first storing each id's lowest entry in ``movies`` if there is none yet."""
-    table = KeyedTable(movies.sparkSession, path, schemas.MOVIES, ("movie_id",))
+    """Open the catalogue, first storing each id's lowest entry in ``movies`` if it is new."""
+    table = KeyedTable(movies.sparkSession, path, f"{schemas.MOVIES}, status string", ("movie_id",))
     if table.last_version() < 0:
-        table.commit(0, first_per_group(movies.where("movie_id IS NOT NULL"), ["movie_id"], ["title", "genres"]))
+        entries = first_per_group(movies.where("movie_id IS NOT NULL"), ["movie_id"], ["title", "genres"])
+        table.commit(0, entries.withColumn("status", F.lit("inserted")))
     return table
 
 
@@ -103,26 +99,35 @@ class RunningMovieStats:
             totals.commit(0, movie_totals(votes.read()))
         return cls(votes, totals)
 
-    def apply(self, number: int, delivery: DataFrame) -> None:
-        """Take in a delivery, unless one with this number or a higher one has been finished."""
-        if number <= self.totals.last_version():
+    def apply(self, deliveries: Mapping[int, DataFrame]) -> None:
+        """Take in numbered deliveries in order, skipping those up to the last finished one.
+
+        The stored votes are searched once for all of them, so catching up on a backlog costs one scan.
+        """
+        finished = self.totals.last_version()
+        pending = sorted(number for number in deliveries if number > finished)
+        if not pending:
             return
-        self.votes.commit(number, _vote_changes(self.votes, delivery, before=number))
-        differences = self.votes.changes(number).groupBy("movie_id").agg(
-            F.expr("count_if(replaced_rating IS NULL) AS votes"),
-            F.expr("sum(rating - zeroifnull(replaced_rating)) AS stars"),
-        )
-        stored = self.totals.read(matching=differences.select("movie_id"))
-        sums = [F.expr("sum(votes) AS votes"), F.expr("sum(stars) AS stars")]
-        self.totals.commit(number, stored.unionByName(differences).groupBy("movie_id").agg(*sums))
+        if self.votes.last_version() not in (finished, pending[0]):
+            raise ValueError(f"Delivery {self.votes.last_version()} was left unfinished and must come first.")
+        touched = materialize(links(union_all(deliveries[number] for number in pending)))
+        earlier = materialize(self.votes.read(before=pending[0], matching=touched))
+        for number in pending:
+            self.votes.commit(number, vote_changes(latest_votes(earlier), latest_votes(deliveries[number])))
+            changes = self.votes.changes(number)
+            stored = self.totals.read(matching=changes.select("movie_id").distinct())
+            self.totals.commit(number, changed_totals(stored, changes))
+            earlier = earlier.unionByName(changes)
 
     def apply_weeks(self, new_ratings: DataFrame) -> None:
-        """Take in one delivery per week of ``arrived_at``. A week is applied once, so pass whole weeks."""
+        """Take in one delivery per Monday-to-Sunday week of ``arrived_at``. Each counts once, so pass whole weeks."""
         mondays = new_ratings.selectExpr("collect_set(date(arrived_at) - weekday(date(arrived_at)))").first()[0]
-        for monday in sorted(mondays):
+
+        def week(monday: date) -> DataFrame:
             start = f"TIMESTAMP_NTZ '{monday}'"
-            delivery = new_ratings.where(f"arrived_at >= {start} AND arrived_at < {start} + INTERVAL 7 DAYS")
-            self.apply(monday.toordinal(), delivery)
+            return new_ratings.where(f"arrived_at >= {start} AND arrived_at < {start} + INTERVAL 7 DAYS")
+
+        self.apply({monday.toordinal(): week(monday) for monday in mondays})
 
     def figures(self) -> DataFrame:
         """Each movie's current count and mean, beside those that it started with."""

@@ -45,7 +45,7 @@ class KeyedTable:
         finished = self._finished()
         if version < max(finished["changes"], default=0):
             raise ValueError(f"Version {version} is older than the last commit to {self.path}")
-        self._write(changes, f"changes-{version}")
+        self._write(changes.withColumn("version", F.lit(version).cast("bigint")), f"changes-{version}")
         snapshot = max(finished["snapshot"], default=-1)
         pending = {number for number in finished["changes"] if number > snapshot} | {version}
         if len(pending) >= self.compact_after or snapshot == version:
@@ -58,11 +58,15 @@ class KeyedTable:
         ``matching`` holds values of some key columns and keeps only their rows. It is applied
         before the versions are merged, so a small lookup does not shuffle the table.
         """
-        return self._merge(self._folders(before), matching)
+        return self._merge(self._folders(before), matching).drop("version")
+
+    def read_versioned(self) -> DataFrame:
+        """The current rows, each with the ``version`` that last wrote it."""
+        return self._merge(self._folders())
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one commit inserted or replaced."""
-        return self._merge([f"changes-{version}"])
+        return self._merge([f"changes-{version}"]).drop("version")
 
     def _finished(self) -> dict[str, list[int]]:
         numbers = {"changes": [], "snapshot": []}
@@ -71,7 +75,7 @@ class KeyedTable:
                 numbers[match[1]].append(int(match[2]))
         return numbers
 
-    def _folders(self, before: int | None) -> list[str]:
+    def _folders(self, before: int | None = None) -> list[str]:
         """The last snapshot and the commits after it, oldest first."""
         visible = {
             kind: sorted(number for number in numbers if before is None or number < before)
@@ -89,7 +93,7 @@ class KeyedTable:
 
         if not folders:
             nulls = [f"cast(NULL AS {to}) AS {name}" for name, to in column_types(self.schema).items()]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return self.spark.range(0).selectExpr(*nulls, "id AS version").limit(0)
         if len(folders) == 1:
             rows = scan(folders)
         elif matching is not None:
@@ -98,7 +102,7 @@ class KeyedTable:
             # The first folder is by far the largest, and an anti join can leave it unshuffled.
             later = scan(folders[1:])
             rows = scan(folders[:1]).join(later, list(self.keys), "left_anti").unionByName(self._newest(later))
-        return rows.where("NOT deleted").select(*self.columns)
+        return rows.where("NOT deleted").drop("deleted")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = [F.expr(f"max_by({name}, version) AS {name}") for name in versions.columns if name not in self.keys]
@@ -106,6 +110,5 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         deleted = "deleted" if "deleted" in rows.columns else "false AS deleted"
-        version = f"bigint({folder.rpartition('-')[2]}) AS version"
-        writer = rows.selectExpr(*self.columns, version, deleted).write.mode("overwrite")
+        writer = rows.selectExpr(*self.columns, "version", deleted).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{folder}")

@@ -33,6 +33,7 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, table, tmp_
     for version, state in enumerate(states):
         assert_same_rows(table.read(before=version), state.items())
     assert_same_rows(table.read(matching=spark.createDataFrame([(1,), (4,)], "key int")), [(1, "back")])
+    assert_same_rows(table.read_versioned(), [(1, "back", 3), (2, None, 1)])
     assert sorted(path.name for path in tmp_path.glob("snapshot-*")) == ["snapshot-2", "snapshot-5"]
     with pytest.raises(ValueError, match="older"):
         table.commit(3, table.read())
@@ -79,6 +80,8 @@ def test_movie_stats_resume_after_a_stop_between_their_two_commits(data, tmp_pat
     with pytest.raises(InterruptedError):
         stats.apply_weeks(data.new_ratings)
     restarted = maintenance.RunningMovieStats.start(data.ratings, str(tmp_path))
+    with pytest.raises(ValueError, match="left unfinished"):
+        restarted.apply({attempts[-1] + 1: data.new_ratings})
     restarted.apply_weeks(data.new_ratings)
     restarted.apply_weeks(data.new_ratings)
     assert [monday - attempts[0] for monday in attempts] == [0, 7, 7, 14]

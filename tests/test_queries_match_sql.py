@@ -24,7 +24,7 @@ def comparisons(request, spark):
         for item in request.session.items
         if item.originalname == test_query_matches_its_sql.__name__
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(name, tables): pool.submit(compare, name, request.getfixturevalue(tables)) for name, tables in selected}
     pool.shutdown(cancel_futures=True)
 
