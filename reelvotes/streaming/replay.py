@@ -16,7 +16,7 @@ NUM_DELIVERIES = 3
 
 # State is never dropped and far outgrows the files that it comes from. Beyond this much input for each
 # partition it moves from the executors' heap to RocksDB, which spills to disk.
-MAX_INPUT_BYTES_ON_HEAP = 1024 * 1024
+MAX_INPUT_BYTES_ON_HEAP = 8 * 1024 * 1024
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,15 +1,19 @@
 """The three readers of the raw files, and the tab-separated folders. The bad lines are made up for the tests."""
 
+import random
+import re
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from reelvotes.operators.rejects import rejected_lines
 from reelvotes.operators.reports import latest_catalogue
+from reelvotes.schemas import BASE_TABLES, column_types
 from reelvotes.session import session_settings
 from reelvotes.sources.dataset import Dataset
-from reelvotes.sources.delimited import scan_delimited, split_table
+from reelvotes.sources.delimited import FIELDS, scan_delimited, split_table, with_fields
 from reelvotes.sources.lines import read_lines
-from reelvotes.sources.patterns import line_matches, scan_table
+from reelvotes.sources.patterns import LINE_PATTERNS, line_matches, scan_table, typed_columns
 from reelvotes.sources.tsv import read_tsv, write_tsv
 from tests.compare import assert_same_rows, rows_of
 
@@ -53,6 +57,52 @@ def test_readers_differ_as_documented(spark, tmp_path, source):
     assert_same_rows(scan_delimited(spark, str(path), source), filter(None, split))
 
 
+def mangled_lines(source):
+    rng, lines = random.Random(source), set()
+    while len(lines) < 5000:
+        line = rng.choice(READINGS[source])[0]
+        for _ in range(rng.randint(0, 3)):
+            place = rng.randint(0, len(line))
+            inserted = rng.choice([*":: \t.-+09Mx\x01\x85", "::", "", "9" * 9])
+            line = line[:place] + inserted + line[place + rng.randint(0, 1) :]
+        lines.add(line)
+    return sorted(lines)
+
+
+@pytest.mark.parametrize("profile", LINE_PATTERNS)
+@pytest.mark.parametrize("source", READINGS)
+def test_pattern_readers_agree_with_python_on_mangled_lines(spark, source, profile):
+    types = list(column_types(BASE_TABLES[source]).values())
+
+    def read(field, data_type):
+        if data_type == "string":
+            return field
+        limit = 2**31 if data_type == "int" else 2**63
+        return int(field) if re.fullmatch("[+-]?[0-9]+", field) and -limit <= int(field) < limit else None
+
+    expected = []
+    for line in mangled_lines(source):
+        match = re.fullmatch(LINE_PATTERNS[profile][source], line, re.DOTALL)
+        expected.append((line, *(map(read, match.groups(), types) if match else [None] * len(types))))
+    lines = spark.createDataFrame([row[:1] for row in expected], "line string")
+    assert_same_rows(lines.selectExpr("line", *typed_columns(source, profile)), expected)
+
+
+@pytest.mark.parametrize("source", READINGS)
+def test_splitting_reader_agrees_with_python_on_mangled_lines(spark, source):
+    def read(field, number):
+        if field is None or number is None:
+            return field
+        convert = float if number.data_type == "double" else int
+        return convert(field) if re.fullmatch(number.pattern, field.strip(" \t")) else None
+
+    expected = []
+    for line in mangled_lines(source):
+        fields = line.strip(" \t").split("::")
+        expected.append((line, len(fields), *map(read, fields + [None] * 5, FIELDS[source].values())))
+    assert_same_rows(with_fields(spark.createDataFrame([row[:1] for row in expected], "line string"), source), expected)
+
+
 @pytest.mark.parametrize("source", READINGS)
 def test_accepted_and_rejected_lines_add_up(spark, odd_dir, source):
     lines = Dataset(spark, odd_dir).lines(source)
