@@ -14,7 +14,7 @@ from reelvotes.learning.holdout import split_off_latest
 from reelvotes.operators.joins import lookup
 from reelvotes.operators.ranking import top_k_per_group
 from reelvotes.operators.votes import LINK, count_by, identified
-from reelvotes.recommend.neighbours import liked_together, neighbour_votes, sum_unseen
+from reelvotes.recommend.neighbours import best_offers, liked_together, neighbour_offers
 from reelvotes.recommend.unseen import first_unseen_overall
 from reelvotes.schemas import LIKED_FROM
 from reelvotes.workspace import store_all
@@ -22,6 +22,9 @@ from reelvotes.workspace import store_all
 # A user's likes tell overlapping stories, so each one's evidence counts only in part.
 EVIDENCE_SHARE = 0.5
 
+# Weights are whole multiples of a power of two, so their sums are exact in any order and ties stay ties.
+_WEIGHT_STEPS = 2**30
+
 
 def hide_latest_likes(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One training row per user and movie, and the latest like of each user who has at least five."""
@@ -44,7 +47,7 @@ class LikeModel:
         excess = f"(num_users - likers * (similar_likers / {all_users})) / (likers + {shrinkage})"
         weights = (
             liked_together(liked, min_users)
-            .selectExpr("movie_id", "similar_movie_id", f"{excess} AS weight")
+            .selectExpr("movie_id", "similar_movie_id", f"rint({excess} * {_WEIGHT_STEPS}) / {_WEIGHT_STEPS} AS weight")
             .where("weight > 0")
         )
         strongest = top_k_per_group(weights, ["movie_id"], ["-weight", "similar_movie_id"], weights_per_movie)
@@ -70,9 +73,9 @@ class LikeModel:
         Weights are positive, so a movie that none reaches can make a list only by its base rate, and is
         then in the user's :meth:`most_liked`. The result is therefore that of scoring all movies.
         """
-        votes = neighbour_votes(liked, self.weights).unionByName(most_liked.selectExpr(*LINK, "0D AS weight"))
-        scores = lookup(sum_unseen(votes, ratings), self.base_rates, "movie_id").selectExpr(
-            *LINK, f"round(base_rate + {EVIDENCE_SHARE}D * weight, 12) AS score"
+        neighbours = lookup(self.weights, self.base_rates.toDF("similar_movie_id", "base_rate"), "similar_movie_id")
+        fallbacks = most_liked.selectExpr(
+            "user_id", "array(movie_id) AS movie_id", "array(0D) AS weight", "array(base_rate) AS base_rate"
         )
-        ranked = top_k_per_group(scores, ["user_id"], ["-score", "movie_id"], k)
-        return ranked.select("user_id", "rank", "movie_id", "score")
+        offers = neighbour_offers(liked, neighbours).unionByName(fallbacks)
+        return best_offers(offers, ratings, f"max(base_rate) + {EVIDENCE_SHARE}D * sum(weight)", k)

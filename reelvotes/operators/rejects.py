@@ -29,19 +29,22 @@ def rejected_lines(lines: DataFrame, source: str) -> DataFrame:
 
 def _ids_per_reader(lines: DataFrame, source: str, name: str) -> DataFrame:
     """How many lines give each ``id`` of a movie or user under each reader ``profile``, from one pass."""
-    keys = {other: key for other, key in JOIN_KEYS.items() if key in delimited.FIELDS[source]}
 
-    def reading(profile: str, other: str, key: str) -> str:
-        value = f"if(accepted, {key}, NULL)" if profile == "split" else patterns.typed_field(source, profile, key)
-        return f"struct('{profile}' AS profile, '{other}' AS source, {value} AS id)"
+    def reading(profile: str, key: str) -> str:
+        return f"if(accepted, {key}, NULL)" if profile == "split" else patterns.typed_field(source, profile, key)
 
-    readings = [reading(profile, *key) for profile in (*patterns.LINE_PATTERNS, "split") for key in keys.items()]
-    accepted = delimited.rejection_reason(source).isNull()
+    readings = {
+        (profile, other): reading(profile, key)
+        for profile in (*patterns.LINE_PATTERNS, "split")
+        for other, key in JOIN_KEYS.items()
+        if key in delimited.FIELDS[source]
+    }
+    rows = ", ".join(f"'{profile}', '{other}', {profile}_{other}" for profile, other in readings)
     ids = (
         delimited.with_fields(lines, source, delimited.REQUIRED[source])
-        .withColumn("accepted", accepted)
-        .selectExpr(f"array({', '.join(readings)}) AS readings")
-        .selectExpr("inline(readings)")
+        .withColumn("accepted", delimited.rejection_reason(source).isNull())
+        .selectExpr(*(f"{value} AS {profile}_{other}" for (profile, other), value in readings.items()))
+        .selectExpr(f"stack({len(readings)}, {rows}) AS (profile, source, id)")
     )
     return count_by(ids.where("id IS NOT NULL"), "profile", "source", "id", name=name)
 

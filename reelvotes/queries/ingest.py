@@ -13,7 +13,7 @@ from reelvotes.session import run_concurrently
 from reelvotes.sources import delimited
 from reelvotes.sources.dataset import Dataset
 from reelvotes.sources.patterns import LINE_PATTERNS, scan_table
-from reelvotes.workspace import new_folder, unique_name
+from reelvotes.workspace import new_database, new_folder
 
 _TEXT = {"ratings": "rating_lines", "movies": sql.MOVIE_TEXT, "users": "user_lines"}
 
@@ -143,7 +143,7 @@ VOTES_LOST_BY_READER_SQL = " UNION ALL ".join(
 
 def base_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the three tables over their text files, then list, preview, count and drop them."""
-    return ingest.load_base_tables(Dataset(spark, data_dir), new_folder(spark, "base"), unique_name("base"))
+    return ingest.load_base_tables(Dataset(spark, data_dir), new_folder(spark, "base"), new_database(spark, "base"))
 
 
 BASE_TABLES_LOAD_SQL = " UNION ALL ".join(
@@ -155,7 +155,7 @@ BASE_TABLES_LOAD_SQL = " UNION ALL ".join(
 
 def cluster_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch: load and count three tables, then write movie means, top movies and co-occurrence."""
-    return ingest.run_batch(Dataset(spark, data_dir), new_folder(spark, "batch"), unique_name("batch"))
+    return ingest.run_batch(Dataset(spark, data_dir), new_folder(spark, "batch"), new_database(spark, "batch"))
 
 
 CLUSTER_BATCH_RUN_SQL = f"""

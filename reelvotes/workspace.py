@@ -3,16 +3,27 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelvotes.session import run_concurrently
-from reelvotes.sources import files
+from reelvotes.sources import catalog, files
 
-_folders_by_application: dict[str, str] = {}
 
+@dataclass
+class _Run:
+    """What this process has made for itself in one Spark application."""
 
-def _shared_folder(spark: SparkSession) -> str:
+    folder: str
+    databases: list[str] = field(default_factory=list)
+
+
+_runs: dict[str, _Run] = {}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may lack one, and then gets a temporary folder."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
@@ -22,17 +33,26 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def unique_name(prefix: str) -> str:
-    """A name that no other call or run uses, fit for a folder or a database."""
+def _unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:16]}"
 
 
+def _current_run(spark: SparkSession) -> _Run:
+    fresh = _Run(f"{shared_folder(spark)}/{_unique_name('reelvotes')}")
+    return _runs.setdefault(spark.sparkContext.applicationId, fresh)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of an unused folder in this run's part of ``spark.checkpoint.dir``."""
-    run_folder = _folders_by_application.setdefault(
-        spark.sparkContext.applicationId, f"{_shared_folder(spark)}/{unique_name('reelvotes')}"
-    )
-    return f"{run_folder}/{unique_name(purpose)}"
+    """The path of an unused folder in this run's part of the :func:`shared_folder`."""
+    return f"{_current_run(spark).folder}/{_unique_name(purpose)}"
+
+
+def new_database(spark: SparkSession, purpose: str) -> str:
+    """Create a database that belongs to this run, and return its name."""
+    database = _unique_name(f"reelvotes_{purpose}")
+    catalog.create_database(spark, database, new_folder(spark, "database"))
+    _current_run(spark).databases.append(database)
+    return database
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -67,18 +87,21 @@ class IterationStore:
         spark = rows.sparkSession
         folder = new_folder(spark, "pass")
         stored = store(rows, folder)
-        _remove_own_folder(spark, self._folder)
+        if self._folder:
+            _remove_own_folder(spark, self._folder)
         self._folder = folder
         return stored
 
 
 def clear_workspace(spark: SparkSession) -> None:
-    """Remove the folder that this run made for itself. DataFrames that read from it stop working."""
-    _remove_own_folder(spark, _folders_by_application.pop(spark.sparkContext.applicationId, None))
+    """Remove the folder and databases that this run made for itself. DataFrames that read them stop working."""
+    if run := _runs.pop(spark.sparkContext.applicationId, None):
+        for database in run.databases:
+            spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+        _remove_own_folder(spark, run.folder)
 
 
-def _remove_own_folder(spark: SparkSession, folder: str | None) -> None:
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Only for the uniquely named folders that this module made in this run."""
-    if folder:
-        filesystem, path = files.locate(spark, folder)
-        filesystem.delete(path, True)
+    filesystem, path = files.locate(spark, folder)
+    filesystem.delete(path, True)

@@ -1,6 +1,7 @@
 """The joins, rankings and pair counts that keep hot keys from overloading a task."""
 
 import random
+import statistics
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -9,10 +10,12 @@ import pytest
 from reelvotes.operators import pairs
 from reelvotes.operators.joins import lookup
 from reelvotes.operators.ranking import number_rows, top_k, top_k_per_group
-from reelvotes.operators.votes import count_by
+from reelvotes.operators.votes import count_by, store_by_user
+from reelvotes.queries.recommendations import RECOMMEND_BY_COOCCURRENCE_SQL, recommend_by_cooccurrence
+from reelvotes.recommend import neighbours
 from reelvotes.recommend.unseen import first_unseen
 from reelvotes.session import session_settings
-from tests.compare import assert_same_rows, executed_plan, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, executed_plan, rows_of
 
 # Lets a few megabytes behave like data that is too large to broadcast or to leave in one task.
 LARGE_DATA = {
@@ -52,6 +55,14 @@ def test_lookup_never_broadcasts_the_facts(spark):
     assert "BuildLeft" not in executed_plan(lookup(spark.range(10), spark.range(10_000), "id"))
 
 
+def test_storing_by_user_splits_only_a_hot_user(spark, skewed):
+    with session_settings(spark, LARGE_DATA):
+        stored = store_by_user(skewed.toDF("movie_id", "user_id"))
+    places = stored.select("user_id", "_metadata.file_name").distinct()
+    files_per_user = dict(rows_of(places.groupBy("user_id").count()))
+    assert files_per_user[7] > 1 == statistics.median(files_per_user.values())
+
+
 def test_limits_apply_before_the_shuffle(skewed):
     assert "TakeOrderedAndProject" in executed_plan(top_k(skewed, ["-user_id"], 3))
     assert "row_number(), 3, Partial" in executed_plan(top_k_per_group(skewed, ["movie_id"], ["-user_id"], 3))
@@ -77,6 +88,11 @@ def test_cooccurrence_equals_a_count_of_all_pairs(spark, monkeypatch, min_users,
     assert_same_rows(found, [(*pair, users) for pair, users in counts.items() if users >= min_users])
 
 
+def test_hot_users_get_the_same_lists_as_ordinary_ones(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_RATINGS_PER_TASK", 35)
+    assert_matches_sql(recommend_by_cooccurrence(spark, odd_dir), odd_dir, RECOMMEND_BY_COOCCURRENCE_SQL)
+
+
 @pytest.mark.parametrize("k", [1, 10, 70])
 def test_first_unseen_equals_a_walk_down_the_chart(spark, k):
     rng = random.Random(k)

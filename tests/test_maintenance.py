@@ -7,7 +7,7 @@ from reelvotes.queries import maintenance as queries
 from reelvotes.sources.dataset import Dataset
 from reelvotes.sources.keyed_table import KeyedTable
 from reelvotes.sources.layouts import RATINGS_BY_YEAR, load_table
-from reelvotes.workspace import unique_name
+from reelvotes.workspace import new_database
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 SCHEMA = "key int, value string"
@@ -92,7 +92,7 @@ def test_year_refresh_finishes_a_partial_run_and_leaves_stored_files_alone(data,
     def stored_files():
         return {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/year_rated=*/part-*")}
 
-    table = load_table(data.ratings, RATINGS_BY_YEAR, unique_name("refresh"), str(tmp_path)).name
+    table = load_table(data.ratings, RATINGS_BY_YEAR, new_database(data.spark, "refresh"), str(tmp_path)).name
     at_start = stored_files()
     maintenance.refresh_year_partitions(table, data.new_ratings.where("rating = 5"))
     figures = maintenance.refresh_year_partitions(table, data.new_ratings).drop("added_rows")

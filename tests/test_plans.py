@@ -7,7 +7,7 @@ from reelvotes.plans import ingest, reporting, text_jobs
 from reelvotes.queries import all_queries, defining_sql
 from reelvotes.sources import catalog
 from reelvotes.sources.dataset import Dataset
-from reelvotes.workspace import unique_name
+from reelvotes.workspace import new_database
 from tests.compare import assert_matches_sql, rows_of
 
 
@@ -21,7 +21,7 @@ def assert_is_result_of(stored, data, query):
 
 
 def test_batch_run_replaces_old_and_half_written_outputs(spark, data, small_dir, tmp_path):
-    database = unique_name("batch")
+    database = new_database(spark, "batch")
     ingest.run_batch(Dataset(spark, small_dir), str(tmp_path), database)
     (tmp_path / "cooccurrence" / "part-left-by-a-stopped-run").write_text("1\t2\t3\n")
     assert_is_result_of(ingest.run_batch(data, str(tmp_path), database), data, "cluster_batch_run")
@@ -31,12 +31,12 @@ def test_batch_run_replaces_old_and_half_written_outputs(spark, data, small_dir,
 
 def test_batch_run_stops_at_the_first_failed_step(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        ingest.run_batch(Dataset(spark, str(tmp_path / "nowhere")), str(tmp_path), unique_name("batch"))
+        ingest.run_batch(Dataset(spark, str(tmp_path / "nowhere")), str(tmp_path), new_database(spark, "batch"))
     assert not list(tmp_path.iterdir())
 
 
 def test_base_tables_can_be_queried_and_dropping_them_keeps_the_files(spark, data, tmp_path):
-    database = unique_name("base")
+    database = new_database(spark, "base")
     for _ in range(2):
         assert_is_result_of(ingest.load_base_tables(data, str(tmp_path), database, keep=True), data, "base_tables_load")
     assert_is_result_of(spark.sql(f"SELECT * FROM {database}.movies"), data, "scan_movies")
