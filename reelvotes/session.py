@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     # Votes compress to a few bytes a row, so even a small file is worth splitting between cores.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2000 partitions Spark records only average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Iterative jobs generate the same code on every pass.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

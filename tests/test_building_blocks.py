@@ -13,7 +13,9 @@ from reelvotes.operators.ranking import number_rows, top_k, top_k_per_group
 from reelvotes.operators.votes import count_by, store_by_user
 from reelvotes.queries.recommendations import RECOMMEND_BY_COOCCURRENCE_SQL, recommend_by_cooccurrence
 from reelvotes.recommend import neighbours
+from reelvotes.recommend.by_genre import recommend_by_genre
 from reelvotes.recommend.unseen import first_unseen
+from reelvotes.schemas import MOVIES, RATINGS
 from reelvotes.session import session_settings
 from tests.compare import assert_matches_sql, assert_same_rows, executed_plan, rows_of
 
@@ -124,3 +126,12 @@ def test_first_unseen_equals_a_walk_down_the_chart(spark, k):
         found.select("user_id", "rank", "movie_id"),
         [(user, rank, movie) for user, movies in expected.items() for rank, movie in enumerate(movies, start=1)],
     )
+
+
+def test_many_catalogue_entries_of_one_movie_are_skipped_or_listed_together(spark):
+    entries = [(1, f"Entry {number:03}", "Heist") for number in range(100)]
+    entries += [(2, "Other", "Heist"), (3, "Seed", "Heist")]
+    ratings = spark.createDataFrame([(1, 1, 4, 0), (2, 3, 1, 0), (None, 2, 5, 0)], RATINGS)
+    lists = recommend_by_genre(ratings, spark.createDataFrame(entries, MOVIES), min_votes=1, k=3)
+    expected = [(1, 1, "Other"), (1, 2, "Seed"), (2, 1, "Other"), (2, 2, "Entry 000"), (2, 3, "Entry 001")]
+    assert_same_rows(lists.select("user_id", "rank", "title"), expected)
