@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, or run a whole job into a folder."""
+"""The command line: list the queries, run one or some SQL, or run a whole job into a folder."""
 
 import argparse
 import inspect
@@ -8,26 +8,42 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelvotes.operators.counts import row_counts
-from reelvotes.plans import ingest, layout_build, reporting, training
+from reelvotes.plans import ingest, layout_build, maintenance, reporting, text_jobs, training
 from reelvotes.queries import all_queries
 from reelvotes.session import build_session
-from reelvotes.sources.dataset import Dataset
+from reelvotes.sources.dataset import READERS, Dataset
 from reelvotes.workspace import clear_workspace
 
-# Each job is called with the data, the output folder and the database.
-JOBS: dict[str, Callable[[Dataset, str, str], DataFrame]] = {
-    "batch": ingest.run_batch,
-    "base-tables": lambda data, output, database: ingest.load_base_tables(data, output, database, keep=True),
-    "layouts": layout_build.build_layouts,
-    "quarantine": lambda data, output, _: ingest.quarantine_lines(data, output),
-    "analyses": lambda data, output, _: row_counts(reporting.run_analyses(data, output)),
-    "report": lambda data, output, _: reporting.run_report_from_raw(data, output),
-    "recommendations": lambda data, output, _: reporting.run_recommendations(data, data.target_users, output),
-    "rating-model": lambda data, output, _: training.train_rating_model(data, output),
-    "like-model": lambda data, output, _: training.train_like_model(data, output),
-    "genre-model": lambda data, output, _: training.train_genre_model(data, output),
-    "segments": lambda data, output, _: training.train_segments(data, output),
-    "hybrid-ranker": lambda data, output, _: training.train_hybrid_ranker(data, output),
+Job = Callable[[Dataset, argparse.Namespace], DataFrame]
+
+
+def _folder_job(plan: Callable[[Dataset, str], DataFrame]) -> Job:
+    return lambda data, given: plan(data, given.output_dir)
+
+
+def _text_job(plan: Callable[[SparkSession, str, str, bool], DataFrame], source: str) -> Job:
+    return lambda data, given: plan(data.spark, data.text_path(source), given.output_dir, given.replace)
+
+
+JOBS: dict[str, Job] = {
+    "batch": lambda data, given: ingest.run_batch(data, given.output_dir, given.database),
+    "base-tables": lambda data, given: ingest.load_base_tables(data, given.output_dir, given.database, keep=True),
+    "layouts": lambda data, given: layout_build.build_layouts(data, given.output_dir, given.database),
+    "quarantine": _folder_job(ingest.quarantine_lines),
+    "movie-means": _text_job(text_jobs.movie_mean_job, "ratings"),
+    "user-activity": _text_job(text_jobs.user_activity_job, "ratings"),
+    "genre-count": _text_job(text_jobs.genre_count_job, "movies"),
+    "analyses": lambda data, given: row_counts(reporting.run_analyses(data, given.output_dir)),
+    "report": _folder_job(reporting.run_report_from_raw),
+    "recommendations": lambda data, given: reporting.run_recommendations(data, data.target_users, given.output_dir),
+    "update-ratings": _folder_job(maintenance.update_current_ratings),
+    "update-catalogue": _folder_job(maintenance.update_catalogue),
+    "update-movie-stats": _folder_job(maintenance.update_movie_stats),
+    "rating-model": _folder_job(training.train_rating_model),
+    "like-model": _folder_job(training.train_like_model),
+    "genre-model": _folder_job(training.train_genre_model),
+    "segments": _folder_job(training.train_segments),
+    "hybrid-ranker": _folder_job(training.train_hybrid_ranker),
 }
 
 
@@ -36,37 +52,45 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="reelvotes", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries")
-
     query = commands.add_parser("query", help="run one query")
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-
-    job = commands.add_parser("job", help="run a whole job, replacing its earlier outputs")
+    sql = commands.add_parser("sql", help="run Spark SQL over the views ratings, movies and users")
+    sql.add_argument("statement")
+    job = commands.add_parser("job", help="run a whole job and keep its outputs in a folder")
     job.add_argument("name", choices=JOBS)
-    job.add_argument("data_dir")
+
+    for command in (query, sql, job):
+        command.add_argument("data_dir")
+    for command in (query, sql):
+        command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+    for command in (sql, job):
+        command.add_argument("--reader", choices=READERS, default="split", help="how .dat files become typed tables")
     job.add_argument("output_dir")
-    job.add_argument("--database", default="reelvotes", help="where the job declares its tables")
+    job.add_argument("--database", default="reelvotes", help="where a job declares its tables")
+    job.add_argument("--replace", action="store_true", help="let a single text job write over its earlier output")
+    job.set_defaults(output=None)
     return parser.parse_args(argv)
 
 
-def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run the query or job that the arguments name."""
-    if arguments.command == "job":
-        data = Dataset(spark, arguments.data_dir)
-        JOBS[arguments.name](data, arguments.output_dir, arguments.database).show(truncate=60)
-        return
-    result = all_queries()[arguments.name](spark, arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+def run(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Run what the arguments name, and show or write the result."""
+    if given.command == "query":
+        result = all_queries()[given.name](spark, given.data_dir)
+    elif given.command == "sql":
+        Dataset(spark, given.data_dir, given.reader).declare_views()
+        result = spark.sql(given.statement)
+    else:
+        result = JOBS[given.name](Dataset(spark, given.data_dir, given.reader), given)
+    if given.output:
+        result.write.parquet(given.output)
     else:
         result.show(truncate=60)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """The ``reelvotes`` command."""
-    arguments = parse_arguments(argv)
-    if arguments.command == "list":
+    given = parse_arguments(argv)
+    if given.command == "list":
         for name, query in all_queries().items():
             print(f"{name:32}{inspect.getdoc(query)}")
         return
@@ -74,6 +98,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("reelvotes").setLevel(logging.INFO)
     spark = build_session()
     try:
-        run(spark, arguments)
+        run(spark, given)
     finally:
         clear_workspace(spark)

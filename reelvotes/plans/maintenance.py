@@ -14,6 +14,7 @@ from reelvotes.operators.joins import union_all
 from reelvotes.operators.ranking import first_per_group
 from reelvotes.operators.reports import latest_catalogue
 from reelvotes.operators.votes import LINK, latest_votes, links, movie_totals
+from reelvotes.sources.dataset import Dataset
 from reelvotes.sources.keyed_table import KeyedTable
 from reelvotes.workspace import materialize
 
@@ -81,8 +82,8 @@ def merge_catalogue(table: KeyedTable, movie_lines: DataFrame) -> DataFrame:
 class RunningMovieStats:
     """Per-movie totals of one vote per user, moved by each delivery's differences rather than recomputed.
 
-    A delivery is committed first to ``votes`` and then to ``totals``, under the same number. It is
-    finished once ``totals`` has it, and until then it is redone from the versions before it.
+    A delivery is committed first to ``votes`` and then to ``totals``, under the same number. After a
+    stop between the two, the next run finishes it from the stored changes to the votes.
     """
 
     votes: KeyedTable
@@ -104,30 +105,39 @@ class RunningMovieStats:
 
         The stored votes are searched once for all of them, so catching up on a backlog costs one scan.
         """
-        finished = self.totals.last_version()
+        finished = self.votes.last_version()
+        if self.totals.last_version() < finished:
+            self._update_totals(finished)
         pending = sorted(number for number in deliveries if number > finished)
         if not pending:
             return
-        if self.votes.last_version() not in (finished, pending[0]):
-            raise ValueError(f"Delivery {self.votes.last_version()} was left unfinished and must come first.")
         touched = materialize(links(union_all(deliveries[number] for number in pending)))
-        earlier = materialize(self.votes.read(before=pending[0], matching=touched))
+        earlier = materialize(self.votes.read(matching=touched))
         for number in pending:
             self.votes.commit(number, vote_changes(latest_votes(earlier), latest_votes(deliveries[number])))
-            changes = self.votes.changes(number)
-            stored = self.totals.read(matching=changes.select("movie_id").distinct())
-            self.totals.commit(number, changed_totals(stored, changes))
-            earlier = earlier.unionByName(changes)
+            self._update_totals(number)
+            earlier = earlier.unionByName(self.votes.changes(number))
+
+    def _update_totals(self, number: int) -> None:
+        changes = self.votes.changes(number)
+        stored = self.totals.read(matching=changes.select("movie_id").distinct())
+        self.totals.commit(number, changed_totals(stored, changes))
 
     def apply_weeks(self, new_ratings: DataFrame) -> None:
-        """Take in one delivery per Monday-to-Sunday week of ``arrived_at``. Each counts once, so pass whole weeks."""
-        mondays = new_ratings.selectExpr("collect_set(date(arrived_at) - weekday(date(arrived_at)))").first()[0]
+        """Take in one delivery per Monday-to-Sunday week of ``arrived_at``.
+
+        A week is numbered by its last arrival, so one that has grown since it was applied is applied
+        again. Its earlier rows then change nothing, because they are not newer than the stored votes.
+        """
+        monday = F.expr("date(arrived_at) - weekday(date(arrived_at)) AS monday")
+        number = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0000-01-01', max(arrived_at)) AS number")
+        weeks = new_ratings.groupBy(monday).agg(number).collect()
 
-        def week(monday: date) -> DataFrame:
-            start = f"TIMESTAMP_NTZ '{monday}'"
+        def delivery(first_day: date) -> DataFrame:
+            start = f"TIMESTAMP_NTZ '{first_day}'"
             return new_ratings.where(f"arrived_at >= {start} AND arrived_at < {start} + INTERVAL 7 DAYS")
 
-        self.apply({monday.toordinal(): week(monday) for monday in mondays})
+        self.apply({week.number: delivery(week.monday) for week in weeks})
 
     def figures(self) -> DataFrame:
         """Each movie's current count and mean, beside those that it started with."""
@@ -136,3 +146,20 @@ class RunningMovieStats:
         )
         current = self.totals.read().selectExpr("movie_id", "votes AS num_ratings", "stars / votes AS avg_rating")
         return current.join(first, "movie_id", "left").fillna({"previous_ratings": 0})
+
+
+def update_current_ratings(data: Dataset, path: str) -> DataFrame:
+    """Merge the data's ``new_ratings`` into the current ratings kept under ``path``."""
+    return merge_ratings(start_current_ratings(data.ratings, path), data.new_ratings)
+
+
+def update_catalogue(data: Dataset, path: str) -> DataFrame:
+    """Merge the data's raw catalogue file into the catalogue kept under ``path``."""
+    return merge_catalogue(start_catalogue(data.movies, path), data.lines("movies"))
+
+
+def update_movie_stats(data: Dataset, path: str) -> DataFrame:
+    """Bring the movie figures kept under ``path`` up to date with the data's ``new_ratings``."""
+    stats = RunningMovieStats.start(data.ratings, path)
+    stats.apply_weeks(data.new_ratings)
+    return stats.figures()

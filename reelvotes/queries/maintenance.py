@@ -28,9 +28,7 @@ GROUP BY ALL"""
 
 def current_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current rating of each movie, after merging new, revised, late and redelivered votes."""
-    data = Dataset(spark, data_dir)
-    table = maintenance.start_current_ratings(data.ratings, new_folder(spark, "current_ratings"))
-    return maintenance.merge_ratings(table, data.new_ratings)
+    return maintenance.update_current_ratings(Dataset(spark, data_dir), new_folder(spark, "current_ratings"))
 
 
 CURRENT_RATINGS_UPSERT_SQL = f"""
@@ -43,10 +41,7 @@ LEFT JOIN {sql.latest_votes("ratings")} earlier USING (user_id, movie_id)"""
 
 def movie_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-movie means of one vote per user, kept current week by week."""
-    data = Dataset(spark, data_dir)
-    stats = maintenance.RunningMovieStats.start(data.ratings, new_folder(spark, "movie_stats"))
-    stats.apply_weeks(data.new_ratings)
-    return stats.figures()
+    return maintenance.update_movie_stats(Dataset(spark, data_dir), new_folder(spark, "movie_stats"))
 
 
 MOVIE_STATS_INCREMENTAL_SQL = f"""
@@ -59,9 +54,7 @@ GROUP BY movie_id"""
 
 def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue with one entry per movie, after merging the newer raw file into it."""
-    data = Dataset(spark, data_dir)
-    table = maintenance.start_catalogue(data.movies, new_folder(spark, "catalogue"))
-    return maintenance.merge_catalogue(table, data.lines("movies"))
+    return maintenance.update_catalogue(Dataset(spark, data_dir), new_folder(spark, "catalogue"))
 
 
 CATALOGUE_UPSERT_SQL = f"""

@@ -10,9 +10,11 @@ from reelvotes.session import run_concurrently
 from reelvotes.sources import files
 from reelvotes.sources.delimited import scan_delimited
 from reelvotes.sources.lines import ENCODINGS, decoded, read_lines, write_lines
+from reelvotes.sources.patterns import LINE_PATTERNS, scan_table
 from reelvotes.workspace import new_folder
 
 LINE_TABLES = {"ratings": "rating_lines", "movies": "movie_lines", "users": "user_lines"}
+READERS = ("split", *LINE_PATTERNS)
 
 
 @dataclass(frozen=True)
@@ -20,11 +22,13 @@ class Dataset:
     """The tables in ``folder``, each stored as ``<name>.parquet``.
 
     The raw text comes either as line tables (``line_no``, ``line``) or as the files ``ratings.dat``,
-    ``movies.dat`` and ``users.dat``. Where such a file has no typed table beside it, it is parsed.
+    ``movies.dat`` and ``users.dat``. Where such a file has no typed table beside it, it is parsed with
+    ``reader``, one of :data:`READERS`.
     """
 
     spark: SparkSession
     folder: str
+    reader: str = "split"
 
     @cached_property
     def ratings(self) -> DataFrame:
@@ -61,6 +65,11 @@ class Dataset:
         """The allowed genres."""
         return self._table("genre_names", schemas.GENRE_NAMES)
 
+    def declare_views(self) -> None:
+        """Make ``ratings``, ``movies`` and ``users`` available to SQL in this session."""
+        for source in schemas.BASE_TABLES:
+            self._base_table(source).createOrReplaceTempView(source)
+
     def lines(self, source: str) -> DataFrame:
         """The raw ``ratings``, ``movies`` or ``users`` as ``line_no`` and the decoded ``line``."""
         if raw_file := self._raw_file(source):
@@ -103,5 +112,7 @@ class Dataset:
         raw_file = self._raw_file(source)
         if not raw_file or files.exists(self.spark, f"{self.folder}/{source}.parquet"):
             return self._table(source, schema)
+        if self.reader != "split":
+            return scan_table(self.spark, raw_file, source, self.reader)
         casts = [f"try_cast({name} AS {to}) AS {name}" for name, to in schemas.column_types(schema).items()]
         return scan_delimited(self.spark, raw_file, source).selectExpr(*casts)

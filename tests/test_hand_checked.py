@@ -100,3 +100,19 @@ def test_command_line_runs_a_job(spark, site, tmp_path):
     cli.run(spark, cli.parse_arguments(["job", "quarantine", site.folder, str(tmp_path)]))
     lost = [("movies", "lenient", FILES["movies.dat"][1]), ("users", "strict", FILES["users.dat"][1])]
     assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")).drop("reason"), lost)
+
+
+def test_command_line_replaces_a_text_output_only_when_asked(spark, site, tmp_path):
+    command = ["job", "genre-count", site.folder, str(tmp_path)]
+    cli.run(spark, cli.parse_arguments(command))
+    with pytest.raises(FileExistsError):
+        cli.run(spark, cli.parse_arguments(command))
+    cli.run(spark, cli.parse_arguments([*command, "--replace"]))
+
+
+@pytest.mark.parametrize(("reader", "joined_votes"), [("split", 12), ("lenient", 10), ("strict", 9)])
+def test_command_line_runs_sql_over_what_each_reader_keeps(spark, site, tmp_path, reader, joined_votes):
+    statement = "SELECT count(*) AS votes FROM ratings JOIN movies USING (movie_id) JOIN users USING (user_id)"
+    output = str(tmp_path / "result")
+    cli.run(spark, cli.parse_arguments(["sql", statement, site.folder, "--reader", reader, "--output", output]))
+    assert rows_of(spark.read.parquet(output)) == [(joined_votes,)]

@@ -80,14 +80,19 @@ def test_movie_stats_resume_after_a_stop_between_their_two_commits(data, tmp_pat
     with pytest.raises(InterruptedError):
         stats.apply_weeks(data.new_ratings)
     restarted = maintenance.RunningMovieStats.start(data.ratings, str(tmp_path))
-    with pytest.raises(ValueError, match="left unfinished"):
-        restarted.apply({attempts[-1] + 1: data.new_ratings})
     restarted.apply_weeks(data.new_ratings)
     restarted.apply_weeks(data.new_ratings)
-    assert [monday - attempts[0] for monday in attempts] == [0, 7, 7, 14]
+    assert len(attempts) == 4 and attempts[0] < attempts[1] == attempts[2] < attempts[3]
     assert_matches_sql(restarted.figures(), data.folder, queries.MOVIE_STATS_INCREMENTAL_SQL)
 
 
+def test_movie_stats_take_in_the_rest_of_a_week_that_was_cut_short(data, tmp_path):
+    stats = maintenance.RunningMovieStats.start(data.ratings, str(tmp_path))
+    stats.apply_weeks(data.new_ratings.where("arrived_at < TIMESTAMP_NTZ '2003-12-25'"))
+    figures = maintenance.update_movie_stats(data, str(tmp_path))
+    assert_matches_sql(figures, data.folder, queries.MOVIE_STATS_INCREMENTAL_SQL)
+
+
 def test_year_refresh_finishes_a_partial_run_and_leaves_stored_files_alone(data, tmp_path):
     def stored_files():
         return {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/year_rated=*/part-*")}
