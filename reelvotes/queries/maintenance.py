@@ -1,18 +1,21 @@
 """Merging later deliveries into stored tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelvotes.plans import maintenance
 from reelvotes.queries import sql_terms as sql
 from reelvotes.sources.dataset import Dataset
-from reelvotes.sources.layouts import RATINGS_BY_YEAR, load_table
+from reelvotes.sources.layouts import PARQUET, RATINGS_BY_YEAR, load_table
 from reelvotes.workspace import new_database, new_folder
 
 
 def year_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the newly arrived ratings to the year-partitioned table, changing only the years that gain rows."""
     data = Dataset(spark, data_dir)
-    table = load_table(data.ratings, RATINGS_BY_YEAR, new_database(spark, "years"), new_folder(spark, "years"))
+    layout = replace(RATINGS_BY_YEAR, storage=PARQUET)
+    table = load_table(data.ratings, layout, new_database(spark, "years"), new_folder(spark, "years"))
     return maintenance.refresh_year_partitions(table.name, data.new_ratings)
 
 
