@@ -7,10 +7,13 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from reelvotes.learning import hybrid
+from reelvotes.learning.holdout import split_off_latest
 from reelvotes.learning.rating_model import RatingModel
 from reelvotes.plans import training
+from reelvotes.schemas import RATINGS
 from reelvotes.sources.dataset import Dataset
-from tests import brute_force
+from tests import brute_force, odd_site
 from tests.compare import assert_same_rows, fetch, rows_of
 
 
@@ -146,3 +149,31 @@ def test_hybrid_ranker(data, has_tastes, tmp_path):
     assert not seen & {(user, movie) for user in lists for movie in lists[user]}
     hits = {row.method: row.num_hits for row in evaluation(data, tmp_path)}
     assert not has_tastes or hits["hybrid"] > max(hits["popular"], hits["genre"], hits["demographic"])
+
+
+def test_held_out_rows_are_the_latest_and_are_not_trained_on(spark):
+    rows = [(1, movie, 3, time) for movie, time in [(1, None), (2, -5), (3, 9), (4, 9), (5, 1)]]
+    rows += [(2, movie, 3, None) for movie in range(5)] + [(3, movie, 3, movie) for movie in range(4)]
+    kept, held_out = split_off_latest(spark.createDataFrame(rows, RATINGS))
+    assert_same_rows(held_out, [(1, 4, 3), (2, 4, 3)])
+    assert_same_rows(kept.union(held_out), [row[:3] for row in rows])
+
+
+def test_genre_predictions_do_not_depend_on_the_held_out_genres(spark, odd_dir, tmp_path):
+    movies = [(*row[:2], "Unused") if (row[0] or 1) % 5 == 0 else row for row in odd_site.TABLES["movies"]]
+    relabelled = odd_site.write_tables(tmp_path / "site", ratings=odd_site.TABLES["ratings"], movies=movies)
+    before, after = (
+        training.train_genre_model(Dataset(spark, folder), str(tmp_path / name)).drop("role")
+        for name, folder in [("before", odd_dir), ("after", relabelled)]
+    )
+    assert_same_rows(after, rows_of(before))
+
+
+def test_without_later_likes_the_blend_prefers_what_several_sources_propose(spark):
+    schema = "user_id bigint, movie_id bigint, " + ", ".join(f"{source} int" for source in hybrid.SOURCES)
+    proposed = spark.createDataFrame([(1, 1, 1, None, None, None), (1, 2, None, 2, 2, None)], schema).selectExpr(
+        "*", "0D AS similarity", "1 AS movie_votes", "1 AS movie_likes"
+    )
+    weights = hybrid.fit_blend(proposed, proposed.select("user_id", "movie_id").limit(0))
+    lists = hybrid.blended_lists(proposed, weights).select("rank", "movie_id", "sources")
+    assert_same_rows(lists, [(1, 2, "genre|demographic"), (2, 1, "collaborative")])
