@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -53,9 +51,12 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(actual, relation.fetchall())
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The physical plan as it stands, which adaptive execution revises while the DataFrame runs."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def executed_plan(frame: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that it ended up with."""
     frame.collect()
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    return physical_plan(frame)

@@ -10,13 +10,14 @@ import pytest
 from reelvotes.operators import pairs
 from reelvotes.operators.joins import lookup
 from reelvotes.operators.ranking import number_rows, top_k, top_k_per_group
-from reelvotes.operators.votes import count_by, store_by_user
+from reelvotes.operators.votes import count_by, likes, store_by_user
 from reelvotes.queries.recommendations import RECOMMEND_BY_COOCCURRENCE_SQL, recommend_by_cooccurrence
 from reelvotes.recommend import neighbours
 from reelvotes.recommend.by_genre import recommend_by_genre
 from reelvotes.recommend.unseen import first_unseen
 from reelvotes.schemas import MOVIES, RATINGS
 from reelvotes.session import session_settings
+from reelvotes.sources.dataset import Dataset
 from tests.compare import assert_matches_sql, assert_same_rows, executed_plan, rows_of
 
 # Lets a few megabytes behave like data that is too large to broadcast or to leave in one task.
@@ -70,6 +71,11 @@ def test_limits_apply_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in executed_plan(top_k_per_group(skewed, ["movie_id"], ["-user_id"], 3))
 
 
+def test_columns_and_filters_reach_the_scan(spark, odd_dir):
+    plan = executed_plan(likes(Dataset(spark, odd_dir).ratings))
+    assert "GreaterThanOrEqual(rating,4)" in plan and "struct<user_id:bigint,movie_id:bigint,rating:int>" in plan
+
+
 def test_number_rows_counts_on_across_partitions(spark):
     rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id % 11) AS team", "nullif(id % 7, 0) AS score")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -1,23 +1,28 @@
-"""Every query that SQL can state returns exactly what its SQL does."""
+"""Every query that SQL can state returns exactly what its SQL does, with no cross join or per-row Python."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from reelvotes.queries import all_queries, defining_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if defining_sql(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
+UNSCALABLE_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """The selected comparisons, run a few at a time because each is too small to keep the cores busy."""
 
     def compare(name, data_dir):
-        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, defining_sql(QUERIES[name]))
+        result = QUERIES[name](spark, data_dir)
+        assert not UNSCALABLE_OPERATORS.search(physical_plan(result))
+        assert_matches_sql(result, data_dir, defining_sql(QUERIES[name]))
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])
