@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from reelvotes.sources.dataset import Dataset
 from reelvotes.sources.keyed_table import KeyedTable
 from reelvotes.workspace import materialize
 
+# Each delivery that shares a search of the stored votes lengthens the plans of those after it.
+DELIVERIES_PER_SEARCH = 16
+
 
 def refresh_year_partitions(table: str, new_ratings: DataFrame) -> DataFrame:
     """Add the distinct new votes that a table partitioned by ``year_rated`` lacks, and summarise it.
@@ -103,20 +107,19 @@ class RunningMovieStats:
     def apply(self, deliveries: Mapping[int, DataFrame]) -> None:
         """Take in numbered deliveries in order, skipping those up to the last finished one.
 
-        The stored votes are searched once for all of them, so catching up on a backlog costs one scan.
+        The stored votes are searched once for many deliveries, so catching up on a backlog is cheap.
         """
         finished = self.votes.last_version()
         if self.totals.last_version() < finished:
             self._update_totals(finished)
         pending = sorted(number for number in deliveries if number > finished)
-        if not pending:
-            return
-        touched = materialize(links(union_all(deliveries[number] for number in pending)))
-        earlier = materialize(self.votes.read(matching=touched))
-        for number in pending:
-            self.votes.commit(number, vote_changes(latest_votes(earlier), latest_votes(deliveries[number])))
-            self._update_totals(number)
-            earlier = earlier.unionByName(self.votes.changes(number))
+        for numbers in batched(pending, DELIVERIES_PER_SEARCH):
+            touched = materialize(links(union_all(deliveries[number] for number in numbers)))
+            earlier = materialize(self.votes.read(matching=touched))
+            for number in numbers:
+                self.votes.commit(number, vote_changes(latest_votes(earlier), latest_votes(deliveries[number])))
+                self._update_totals(number)
+                earlier = earlier.unionByName(self.votes.changes(number))
 
     def apply_weeks(self, new_ratings: DataFrame) -> None:
         """Take in one delivery per Monday-to-Sunday week of ``arrived_at``.

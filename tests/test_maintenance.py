@@ -86,7 +86,8 @@ def test_movie_stats_resume_after_a_stop_between_their_two_commits(data, tmp_pat
     assert_matches_sql(restarted.figures(), data.folder, queries.MOVIE_STATS_INCREMENTAL_SQL)
 
 
-def test_movie_stats_take_in_the_rest_of_a_week_that_was_cut_short(data, tmp_path):
+def test_movie_stats_take_in_the_rest_of_a_week_that_was_cut_short(data, tmp_path, monkeypatch):
+    monkeypatch.setattr(maintenance, "DELIVERIES_PER_SEARCH", 1)
     stats = maintenance.RunningMovieStats.start(data.ratings, str(tmp_path))
     stats.apply_weeks(data.new_ratings.where("arrived_at < TIMESTAMP_NTZ '2003-12-25'"))
     figures = maintenance.update_movie_stats(data, str(tmp_path))
