@@ -9,7 +9,6 @@ agrees with an item in any table is checked by exact edit distance. So every rep
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -91,7 +90,7 @@ class Embedding:
         """
         tables = np.arange(len(self.sampled_steps), dtype=np.uint64)
         keys = np.repeat(scramble(tables)[:, None], len(starts), axis=1)
-        at, last = np.tile(starts, (len(tables), 1)), starts + self.length - 1
+        at, last = np.tile(starts, (len(tables), 1)), np.minimum(starts + self.length, len(words)) - 1
         for step, coins in enumerate(self.coins):
             current = words.take(at)
             sampling = (self.sampled_steps == step).any(axis=1)
@@ -101,7 +100,6 @@ class Embedding:
         return keys
 
 
-@cache
 def tables_for_recall(length: int, n_edits: int, recall: float) -> int:
     """How many tables find a window with ``n_edits`` random edits with probability ``recall``, by simulation."""
     n_trials, n_walks = 64, 256

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from reelvotes.llm.corpus import ROW_KEY, attach, keyed_texts, settle, whole_text
 from reelvotes.llm.expressions import ASCII_WHITESPACE, let
 from reelvotes.operators.joins import lookup, union_all
+from reelvotes.session import session_settings
 from reelvotes.sources import files
 from reelvotes.workspace import new_database, new_folder
 
 # Together 128 bits, so that no two of a trillion different lines are likely to agree.
 LINE_HASH = ["hash_high", "hash_low"]
 RUN_SCHEMA = "hash_high bigint, hash_low bigint, n_docs bigint, keeper bigint"
+# Spark plans a union of runs as bucketed, yet by default may then scan them unbucketed and so split a line's count.
+SCAN_BY_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
 
 
 def _line_key(line: Column) -> Column:
@@ -77,7 +80,8 @@ class LineRuns:
 
     def common_lines(self, min_docs: int) -> DataFrame:
         """The hash, ``n_docs`` and ``keeper`` of each line that ``min_docs`` documents or more have."""
-        return self._merged(self.runs()).where(F.col("n_docs") >= min_docs)
+        with session_settings(self._spark, SCAN_BY_BUCKET):
+            return settle(self._merged(self.runs()).where(F.col("n_docs") >= min_docs))
 
     def _level(self, run: range) -> int:
         return next(level for level in range(len(run)) if len(run) < self._fanout ** (level + 1))
@@ -86,7 +90,8 @@ class LineRuns:
         while len(newest := self.runs()[-self._fanout :]) == self._fanout:
             if self._level(newest[0]) > self._level(newest[-1]):
                 break
-            self._write(range(newest[0].start, newest[-1].stop), self._bucketed(self._merged(newest)))
+            with session_settings(self._spark, SCAN_BY_BUCKET):
+                self._write(range(newest[0].start, newest[-1].stop), self._bucketed(self._merged(newest)))
 
     def _merged(self, runs: Sequence[range]) -> DataFrame:
         entries = union_all(map(self._read, runs)) if runs else self._spark.createDataFrame([], RUN_SCHEMA)
