@@ -16,8 +16,8 @@ from reelvotes.workspace import new_database, new_folder
 # Together 128 bits, so that no two of a trillion different lines are likely to agree.
 LINE_HASH = ["hash_high", "hash_low"]
 RUN_SCHEMA = "hash_high bigint, hash_low bigint, n_docs bigint, keeper bigint"
-# Spark plans a union of runs as bucketed, yet by default may then scan them unbucketed and so split a line's count.
-SCAN_BY_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+# Spark 4.1 plans a union of bucketed Parquet scans as bucketed but does not run it so, which would split a line's count.
+PLAIN_UNION = {"spark.sql.unionOutputPartitioning": "false"}
 
 
 def _line_key(line: Column) -> Column:
@@ -80,7 +80,7 @@ class LineRuns:
 
     def common_lines(self, min_docs: int) -> DataFrame:
         """The hash, ``n_docs`` and ``keeper`` of each line that ``min_docs`` documents or more have."""
-        with session_settings(self._spark, SCAN_BY_BUCKET):
+        with session_settings(self._spark, PLAIN_UNION):
             return settle(self._merged(self.runs()).where(F.col("n_docs") >= min_docs))
 
     def _level(self, run: range) -> int:
@@ -90,7 +90,7 @@ class LineRuns:
         while len(newest := self.runs()[-self._fanout :]) == self._fanout:
             if self._level(newest[0]) > self._level(newest[-1]):
                 break
-            with session_settings(self._spark, SCAN_BY_BUCKET):
+            with session_settings(self._spark, PLAIN_UNION):
                 self._write(range(newest[0].start, newest[-1].stop), self._bucketed(self._merged(newest)))
 
     def _merged(self, runs: Sequence[range]) -> DataFrame:
