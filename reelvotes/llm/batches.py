@@ -43,6 +43,21 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
+def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial hash of the ``width`` bytes from each place that has as many, built from doubling stretches."""
+    count = max(len(data) - width + 1, 0)
+    hashes, covered = np.zeros(count, np.uint64), 0
+    stretches = scramble(np.arange(1, 257, dtype=np.uint64)).take(data)
+    for span in (1 << bit for bit in range(width.bit_length())):
+        weight = np.uint64(pow(int(ODD_MULTIPLIER), span, 1 << 64))
+        if width & span:
+            hashes = hashes * weight + stretches[covered : covered + count]
+            covered += span
+        if covered < width:
+            stretches = stretches[:-span] * weight + stretches[span:]
+    return hashes
+
+
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """An Arrow column of lists, cut from ``values`` at ``offsets``."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
@@ -100,20 +115,6 @@ class Texts:
         mixed = scramble(parts + left.astype(np.uint64) * ODD_MULTIPLIER)
         return Words(np.add.reduceat(mixed, offsets_of(n_parts)[:-1]), lengths, np.searchsorted(starts, self.offsets))
 
-    def rolling_hashes(self, width: int) -> np.ndarray:
-        """A polynomial hash of the ``width`` bytes from each place that has as many, across the ends of rows too."""
-        count = max(len(self.data) - width + 1, 0)
-        hashes, covered = np.zeros(count, np.uint64), 0
-        stretches = scramble(np.arange(1, 257, dtype=np.uint64)).take(self.data)
-        for span in (1 << bit for bit in range(width.bit_length())):
-            weight = np.uint64(pow(int(ODD_MULTIPLIER), span, 1 << 64))
-            if width & span:
-                hashes = hashes * weight + stretches[covered : covered + count]
-                covered += span
-            if covered < width:
-                stretches = stretches[:-span] * weight + stretches[span:]
-        return hashes
-
 
 def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
     """Cut a column of texts or bytes, none of them null, into runs of whole rows of about ``max_bytes``."""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from reelvotes.llm.batches import list_array, offsets_of, slices
+from reelvotes.llm.batches import list_array, offsets_of, rolling_hashes, slices
 from reelvotes.llm.corpus import valid_text
 from reelvotes.llm.vocabulary import CACHE_ENTRIES, Vocabulary, share_vocabulary
 
@@ -67,7 +67,7 @@ def word_encoder(vocabulary: Vocabulary) -> Encode:
 def cut_chunks(column: pa.Array, mean_bytes: int) -> Iterator[list[list[bytes]]]:
     """The chunks of each text, a few texts at a time. No cut falls inside a code point."""
     for texts in slices(column):
-        cuts = np.flatnonzero(texts.rolling_hashes(HASH_WINDOW_BYTES)[:-1] <= ((1 << 64) - 1) // mean_bytes)
+        cuts = np.flatnonzero(rolling_hashes(texts.data, HASH_WINDOW_BYTES)[:-1] <= ((1 << 64) - 1) // mean_bytes)
         cuts = cuts + HASH_WINDOW_BYTES
         bounds = np.union1d(cuts[texts.data[cuts] & 0xC0 != 0x80], texts.offsets)
         data = texts.data.tobytes()

@@ -1,5 +1,7 @@
 """The tables of a text corpus, and the steps that its operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def attach(documents: DataFrame, findings: DataFrame, how: str = "left") -> Data
     return joined.select("document.*", *added)
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Materialize ``rows`` and free the shuffle files behind them, which may be as large as the corpus."""
     with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(rows)
+        return write(rows)

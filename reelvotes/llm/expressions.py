@@ -32,3 +32,28 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
 
     # Going through ``get`` marks the elements as nullable, which the results of ``widen`` are.
     return let(F.transform(values, lambda value: F.get(F.array(value, F.lit(None)), 0)), scan)
+
+
+def merge_spans(spans: Column) -> Column:
+    """Unite those of the ``spans`` (``start``, ``end``; sorted by start) that overlap or touch."""
+
+    def merged(starts: Column, reach: Column) -> Column:
+        first = F.filter(starts, lambda start, at: F.coalesce(start > F.get(reach, at - 1), F.lit(True)))
+        last = F.filter(reach, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
+        return F.zip_with(first, last, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    def unite(given: Column) -> Column:
+        return let(running(given["end"], F.greatest), lambda reach: let(given["start"], lambda starts: merged(starts, reach)))
+
+    return let(spans, unite)
+
+
+def between_spans(data: Column, spans: Column, unit_bytes: int = 1) -> Column:
+    """The parts of binary ``data`` before, between and after sorted, disjoint ``spans``, which count ``unit_bytes``."""
+
+    def parts(whole: Column, given: Column) -> Column:
+        starts = F.array_prepend(given["end"].cast("array<int>"), 0)
+        ends = F.array_append(given["start"].cast("array<int>"), (F.length(whole) / unit_bytes).cast("int"))
+        return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start * unit_bytes + 1, (end - start) * unit_bytes))
+
+    return let(data, lambda whole: let(spans, lambda given: parts(whole, given)))

@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from reelvotes.llm.bpe import decode_documents, encode_documents
 from reelvotes.llm.corpus import read_table
 from reelvotes.llm.decontamination import find_leaks, flag_contaminated
+from reelvotes.llm.jaccard_join import JaccardJoin
 from reelvotes.llm.line_dedup import dedup_lines
+from reelvotes.llm.pii import find_personal_data, fit_detector
+from reelvotes.llm.pii_examples import invented_examples
 from reelvotes.llm.quality_classifier import Discriminant, fit_quality_model, score_quality
 from reelvotes.llm.quality_rules import apply_quality_rules
+from reelvotes.llm.suffix_dedup import remove_repeats
 from reelvotes.llm.token_counts import count_tokens
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -24,6 +28,40 @@ CONTEXT_TOKENS = 2048
 HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with the counts and a digest of the confirmed ones."""
+
+    def listed(spans: str) -> str:
+        return f"concat_ws(',', transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)))"
+
+    found = find_personal_data(read_table(spark, data_dir, "documents"), fit_detector(invented_examples(spark)))
+    return found.withColumn("confirmed", F.expr("filter(spans, span -> span.confirmed)")).selectExpr(
+        "doc_id",
+        *(
+            f"bigint(size(filter(confirmed, span -> span.kind = '{kind}'))) AS n_{kind}"
+            for kind in ("email", "ip", "card", "phone")
+        ),
+        f"sha2({listed('confirmed')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document loses when every string of 400 bytes that occurs twice is removed."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "bigint(nvl(octet_length(text), 0)) AS n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.8 on five-word shingles."""
+    return JaccardJoin(read_table(spark, data_dir, "documents")).groups().drop("text_hash")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses because five or more documents have them."""
     return dedup_lines(read_table(spark, data_dir, "documents")).selectExpr(
