@@ -7,8 +7,6 @@ from reelvotes.operators.votes import count_by
 
 GENRE_TOKENS = r"explode(split(genres, r'\|')) AS genre"
 
-MAX_GENRES = 1000
-
 
 def movie_genres(movies: DataFrame) -> DataFrame:
     """One row per catalogue row and genre token as written: padded, empty and repeated ones stay."""
@@ -32,7 +30,4 @@ def known_genre_sets(movies: DataFrame, genre_names: DataFrame) -> DataFrame:
 
 def genre_list(genre_names: DataFrame) -> list[str]:
     """The allowed genres in order, for models that keep one number per genre."""
-    rows = genre_names.select("genre").limit(MAX_GENRES + 1).collect()
-    if len(rows) > MAX_GENRES:
-        raise ValueError(f"A list of more than {MAX_GENRES} genres is too long for one number per genre.")
-    return sorted(row.genre for row in rows)
+    return sorted(row.genre for row in genre_names.select("genre").collect())

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from reelvotes.functions.codes import has_valid_stars
 from reelvotes.functions.means import sum_of_squares, vote_totals
@@ -52,9 +53,12 @@ def valid_votes(ratings: DataFrame) -> DataFrame:
 def latest_votes(ratings: DataFrame) -> DataFrame:
     """Each user's current valid vote on each movie.
 
-    The greatest time wins, a missing time is oldest, and ties go to the higher rating. Keeping the
-    last time of each star value, rather than the maximum of a struct, allows hash aggregation.
+    The greatest time wins, a missing time is oldest, and ties go to the higher rating.
     """
+    if not isinstance(ratings.schema["rating"].dataType, IntegralType):
+        latest = valid_votes(ratings).groupBy(LINK).agg(F.expr("max(struct(timestamp_val, rating)) AS vote"))
+        return latest.select(*LINK, "vote.rating", "vote.timestamp_val")
+    # Whole stars are few, and keeping the last time of each allows hash aggregation, as a struct does not.
     times = {stars: f"last_{stars}" for stars in reversed(STAR_VALUES)}
     last_times = [F.expr(f"max(if(rating = {stars}, timestamp_val, NULL)) AS {name}") for stars, name in times.items()]
     latest = f"greatest({', '.join(times.values())})"

@@ -23,7 +23,7 @@ class Dataset:
 
     The raw text comes either as line tables (``line_no``, ``line``) or as the files ``ratings.dat``,
     ``movies.dat`` and ``users.dat``. Where such a file has no typed table beside it, it is parsed with
-    ``reader``, one of :data:`READERS`.
+    ``reader``, one of :data:`READERS`. The split reader keeps half stars, so its ``rating`` is a double.
     """
 
     spark: SparkSession
@@ -114,5 +114,4 @@ class Dataset:
             return self._table(source, schema)
         if self.reader != "split":
             return scan_table(self.spark, raw_file, source, self.reader)
-        casts = [f"try_cast({name} AS {to}) AS {name}" for name, to in schemas.column_types(schema).items()]
-        return scan_delimited(self.spark, raw_file, source).selectExpr(*casts)
+        return scan_delimited(self.spark, raw_file, source).select(*schemas.column_types(schema))

@@ -148,7 +148,7 @@ def test_hybrid_ranker(data, has_tastes, tmp_path):
     assert {user: len(listed) for user, listed in lists.items()} == {u: min(10, len(movies) - rated[u]) for u in users}
     assert not seen & {(user, movie) for user in lists for movie in lists[user]}
     hits = {row.method: row.num_hits for row in evaluation(data, tmp_path)}
-    assert not has_tastes or hits["hybrid"] > max(hits["popular"], hits["genre"], hits["demographic"])
+    assert not has_tastes or hits["hybrid"] > max(hits[source] for source in hybrid.SOURCES)
 
 
 def test_held_out_rows_are_the_latest_and_are_not_trained_on(spark):
@@ -169,11 +169,18 @@ def test_genre_predictions_do_not_depend_on_the_held_out_genres(spark, odd_dir,
     assert_same_rows(after, rows_of(before))
 
 
-def test_without_later_likes_the_blend_prefers_what_several_sources_propose(spark):
+def test_the_blend_prefers_what_several_sources_propose_until_a_single_like_teaches_it_better(spark):
     schema = "user_id bigint, movie_id bigint, " + ", ".join(f"{source} int" for source in hybrid.SOURCES)
     proposed = spark.createDataFrame([(1, 1, 1, None, None, None), (1, 2, None, 2, 2, None)], schema).selectExpr(
         "*", "0D AS similarity", "1 AS movie_votes", "1 AS movie_likes"
     )
-    weights = hybrid.fit_blend(proposed, proposed.select("user_id", "movie_id").limit(0))
-    lists = hybrid.blended_lists(proposed, weights).select("rank", "movie_id", "sources")
+    assert hybrid.fit_blend(proposed, proposed.select("user_id", "movie_id").limit(0)) is None
+    lists = hybrid.blended_lists(proposed, hybrid.EQUAL_WEIGHTS).select("rank", "movie_id", "sources")
     assert_same_rows(lists, [(1, 2, "genre|demographic"), (2, 1, "collaborative")])
+    learned = hybrid.fit_blend(proposed, proposed.select("user_id", "movie_id").where("movie_id = 1"))
+    assert_same_rows(hybrid.blended_lists(proposed, learned).select("rank", "movie_id"), [(1, 1), (2, 2)])
+
+
+def test_weights_that_were_not_fitted_say_so(spark, empty_dir, tmp_path):
+    training.train_hybrid_ranker(Dataset(spark, empty_dir), str(tmp_path))
+    assert set(rows_of(spark.read.parquet(str(tmp_path / "weights")).select("fitted"))) == {(False,)}
