@@ -5,29 +5,28 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelvotes.operators.joins import lookup, union_all
+from reelvotes.operators.edges import Edges
 from reelvotes.recommend.targets import distinct_targets
-from reelvotes.workspace import materialize
+from reelvotes.workspace import new_folder, store
 
 
 def similarity_hops(liked: DataFrame, target_users: DataFrame) -> DataFrame:
     """The fewest ``hops`` from each reachable user to a target, and the lowest ``target_id`` that near.
 
-    One breadth-first search starts from all targets at once and runs until it finds nobody new.
-    Each pass keeps only the likes of users who were not reached before, so after the first few,
-    which take in most users, the long tail is cheap.
+    ``liked`` holds stored, distinct likes. One breadth-first search starts from all targets at once and
+    runs until it finds nobody new. A pass writes only its frontier. Links go both ways, so whoever it
+    reaches again is in one of the last two frontiers.
     """
-    targets = distinct_targets(target_users).selectExpr("user_id", "user_id AS target_id")
-    lowest_target = F.expr("min(target_id) AS target_id")
-    layers = [targets.withColumn("hops", F.lit(0))]
-    remaining = materialize(lookup(liked, targets, "user_id", how="left"))
+    spark, edges = liked.sparkSession, Edges(liked)
+    folder, lowest_target = new_folder(spark, "frontiers"), F.expr("min(target_id) AS target_id")
+    targets = distinct_targets(target_users).selectExpr("bigint(user_id) AS user_id", "bigint(user_id) AS target_id")
+    previous = frontier = store(targets, f"{folder}/hops=0")
     for hops in count(1):
-        movies = remaining.where("target_id IS NOT NULL").groupBy("movie_id").agg(lowest_target)
-        waiting = remaining.where("target_id IS NULL").drop("target_id")
-        reached = lookup(waiting, movies, "movie_id").groupBy("user_id").agg(lowest_target)
-        remaining = materialize(lookup(waiting, reached, "user_id", how="left"))
-        frontier = remaining.where("target_id IS NOT NULL")
         if frontier.isEmpty():
             break
-        layers.append(frontier.selectExpr("user_id", "target_id", f"{hops} AS hops"))
-    return union_all(layers).select("user_id", "hops", "target_id").distinct()
+        movies = edges.join(frontier, "user_id").groupBy("movie_id").agg(lowest_target)
+        reached = edges.join(movies, "movie_id").groupBy("user_id").agg(lowest_target)
+        new = reached.join(previous.union(frontier), "user_id", "left_anti")
+        previous, frontier = frontier, store(new, f"{folder}/hops={hops}")
+    frontiers = spark.read.schema("user_id bigint, target_id bigint, hops int").parquet(folder)
+    return frontiers.select("user_id", "hops", "target_id")

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelvotes.operators.edges import Edges
 from reelvotes.operators.joins import lookup
 from reelvotes.schemas import HIGHEST_STARS, LOWEST_STARS
 from reelvotes.workspace import IterationStore, materialize, store_all
@@ -44,11 +45,11 @@ class RatingModel:
         residuals = votes.selectExpr("user_id", "movie_id", f"rating - {overall.first()[0] or 0.0!r}D AS residual")
         noise = ", ".join(f"hash({factor}, user_id) / {2**32}D" for factor in range(settings.num_factors))
         with_users = residuals.selectExpr("*", f"array(0D, {noise}) AS vector")
-        movie_passes, user_passes = IterationStore(), IterationStore()
+        edges, movie_passes, user_passes = Edges(residuals), IterationStore(), IterationStore()
         for _ in range(settings.passes):
             movies = movie_passes.advance(_best_vectors(with_users, "movie_id", settings))
-            users = user_passes.advance(_best_vectors(lookup(residuals, movies, "movie_id"), "user_id", settings))
-            with_users = lookup(residuals, users, "user_id")
+            users = user_passes.advance(_best_vectors(edges.join(movies, "movie_id"), "user_id", settings))
+            with_users = edges.join(users, "user_id")
         return cls(overall, users, _best_vectors(with_users, "movie_id", settings))
 
     def save(self, path: str) -> None:

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from reelvotes.operators.votes import LINK
 
+# How the result of :func:`vote_changes` is stored. Doubles hold whole and half stars alike.
+VOTE_CHANGES = "user_id bigint, movie_id bigint, rating double, timestamp_val bigint, replaced_rating double"
+
 
 def vote_changes(current: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered votes that are new or newer than the current ones, with the ``replaced_rating``.
@@ -17,13 +20,13 @@ def vote_changes(current: DataFrame, delivered: DataFrame) -> DataFrame:
     return delivered.join(stored, LINK, "left").where(newer).drop("replaced_time")
 
 
-def changed_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ``votes`` and ``stars`` per movie after :func:`vote_changes`. A revised vote moves only the stars."""
+def changed_totals(totals: DataFrame, changes: DataFrame, *keys: str) -> DataFrame:
+    """The ``votes`` and ``stars`` per key after :func:`vote_changes`. A revised vote moves only the stars."""
     differences = changes.selectExpr(
-        "movie_id", "bigint(replaced_rating IS NULL) AS votes", "rating - zeroifnull(replaced_rating) AS stars"
+        *keys, "bigint(replaced_rating IS NULL) AS votes", "rating - zeroifnull(replaced_rating) AS stars"
     )
     sums = [F.expr("sum(votes) AS votes"), F.expr("sum(stars) AS stars")]
-    return totals.unionByName(differences).groupBy("movie_id").agg(*sums)
+    return totals.unionByName(differences).groupBy(*keys).agg(*sums)
 
 
 def catalogue_changes(current: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -3,25 +3,21 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelvotes import schemas
 from reelvotes.functions.calendar import year_rated
-from reelvotes.operators.changes import catalogue_changes, changed_totals, missing_rows, vote_changes
-from reelvotes.operators.joins import union_all
+from reelvotes.operators.changes import VOTE_CHANGES, catalogue_changes, changed_totals, missing_rows, vote_changes
 from reelvotes.operators.ranking import first_per_group
 from reelvotes.operators.reports import latest_catalogue
-from reelvotes.operators.votes import LINK, latest_votes, links, movie_totals
+from reelvotes.operators.votes import LINK, latest_votes, movie_totals
+from reelvotes.sources import files
 from reelvotes.sources.dataset import Dataset
 from reelvotes.sources.keyed_table import KeyedTable
 from reelvotes.workspace import materialize
 
-# Each delivery that shares a search of the stored votes lengthens the plans of those after it.
-DELIVERIES_PER_SEARCH = 16
-
 
 def refresh_year_partitions(table: str, new_ratings: DataFrame) -> DataFrame:
     """Add the distinct new votes that a table partitioned by ``year_rated`` lacks, and summarise it.
@@ -30,6 +26,8 @@ def refresh_year_partitions(table: str, new_ratings: DataFrame) -> DataFrame:
     loses no stored row, and the next run adds just what is still missing.
     """
     spark = new_ratings.sparkSession
+    # An insert that was stopped may have stored a new year's files without telling the catalog.
+    spark.catalog.recoverPartitions(table)
     before = materialize(spark.table(table).groupBy("year_rated").agg(F.expr("count(*) AS rows_before")))
     delivered = new_ratings.withColumn("year_rated", year_rated()).select(*spark.table(table).columns)
     years = delivered.selectExpr("collect_set(coalesce(year_rated, 0))").first()[0]
@@ -54,7 +52,8 @@ def _apply(table: KeyedTable, changes: DataFrame, otherwise: str) -> DataFrame:
 
 def start_current_ratings(ratings: DataFrame, path: str) -> KeyedTable:
     """Open the table of each user's current rating of each movie, first storing it from ``ratings`` if it is new."""
-    table = KeyedTable(ratings.sparkSession, path, f"{schemas.RATINGS}, status string", tuple(LINK))
+    schema = schemas.RATINGS.replace("rating int", f"rating {dict(ratings.dtypes)['rating']}")
+    table = KeyedTable(ratings.sparkSession, path, f"{schema}, status string", tuple(LINK))
     if table.last_version() < 0:
         table.commit(0, latest_votes(ratings).withColumn("status", F.lit("inserted")))
     return table
@@ -63,7 +62,7 @@ def start_current_ratings(ratings: DataFrame, path: str) -> KeyedTable:
 def merge_ratings(table: KeyedTable, new_ratings: DataFrame) -> DataFrame:
     """Merge votes into the current ratings, and return these with what the merge did to each."""
     delivered = materialize(latest_votes(new_ratings))
-    changes = vote_changes(table.read(matching=delivered.select(*LINK)), delivered)
+    changes = vote_changes(table.read(matching=delivered), delivered)
     status = "if(replaced_rating IS NULL, 'inserted', 'updated') AS status"
     return _apply(table, changes.selectExpr("*", status), otherwise="unchanged")
 
@@ -97,45 +96,39 @@ class RunningMovieStats:
     def start(cls, ratings: DataFrame, path: str) -> "RunningMovieStats":
         """Open the tables under ``path``, first storing them from ``ratings`` if they are not there yet."""
         spark = ratings.sparkSession
-        votes = KeyedTable(spark, f"{path}/votes", f"{schemas.RATINGS}, replaced_rating int", tuple(LINK))
-        totals = KeyedTable(spark, f"{path}/totals", "movie_id bigint, votes bigint, stars bigint", ("movie_id",))
+        votes = KeyedTable(spark, f"{path}/votes", VOTE_CHANGES, tuple(LINK))
+        totals = KeyedTable(spark, f"{path}/totals", "movie_id bigint, votes bigint, stars double", ("movie_id",))
         if totals.last_version() < 0:
-            votes.commit(0, latest_votes(ratings).selectExpr("*", "int(NULL) AS replaced_rating"))
+            votes.commit(0, latest_votes(ratings).selectExpr("*", "NULL AS replaced_rating"))
             totals.commit(0, movie_totals(votes.read()))
         return cls(votes, totals)
 
-    def apply(self, deliveries: Mapping[int, DataFrame]) -> None:
-        """Take in numbered deliveries in order, skipping those up to the last finished one.
+    def apply(self, deliveries: Mapping[str, DataFrame]) -> None:
+        """Take in deliveries in any order. A name must stand for one content, since a finished one is skipped.
 
-        The stored votes are searched once for many deliveries, so catching up on a backlog is cheap.
+        Rows that come again under another name change nothing, because they are not newer than the stored votes.
         """
-        finished = self.votes.last_version()
-        if self.totals.last_version() < finished:
-            self._update_totals(finished)
-        pending = sorted(number for number in deliveries if number > finished)
-        for numbers in batched(pending, DELIVERIES_PER_SEARCH):
-            touched = materialize(links(union_all(deliveries[number] for number in numbers)))
-            earlier = materialize(self.votes.read(matching=touched))
-            for number in numbers:
-                self.votes.commit(number, vote_changes(latest_votes(earlier), latest_votes(deliveries[number])))
+        if self.totals.last_version() < self.votes.last_version():
+            self._update_totals(self.votes.last_version())
+        for name, rows in deliveries.items():
+            receipt = f"{self.votes.path}/receipts/{name}"
+            if not files.exists(rows.sparkSession, receipt):
+                number, delivered = self.votes.last_version() + 1, latest_votes(rows)
+                self.votes.commit(number, vote_changes(self.votes.read(matching=delivered), delivered))
+                files.make_folder(rows.sparkSession, receipt)
                 self._update_totals(number)
-                earlier = earlier.unionByName(self.votes.changes(number))
 
     def apply_weeks(self, new_ratings: DataFrame) -> None:
-        """Take in one delivery per Monday-to-Sunday week of ``arrived_at``.
-
-        A week is numbered by its last arrival, so one that has grown since it was applied is applied
-        again. Its earlier rows then change nothing, because they are not newer than the stored votes.
-        """
+        """Take in one delivery per Monday-to-Sunday week of ``arrived_at``, each named by a checksum of its rows."""
         monday = F.expr("date(arrived_at) - weekday(date(arrived_at)) AS monday")
-        number = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0000-01-01', max(arrived_at)) AS number")
-        weeks = new_ratings.groupBy(monday).agg(number).collect()
+        checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")).alias("checksum")
+        weeks = sorted(new_ratings.groupBy(monday).agg(checksum).collect())
 
         def delivery(first_day: date) -> DataFrame:
             start = f"TIMESTAMP_NTZ '{first_day}'"
             return new_ratings.where(f"arrived_at >= {start} AND arrived_at < {start} + INTERVAL 7 DAYS")
 
-        self.apply({week.number: delivery(week.monday) for week in weeks})
+        self.apply({f"{week.monday}_{week.checksum}": delivery(week.monday) for week in weeks})
 
     def figures(self) -> DataFrame:
         """Each movie's current count and mean, beside those that it started with."""
@@ -147,8 +140,7 @@ class RunningMovieStats:
 
     def _update_totals(self, number: int) -> None:
         changes = self.votes.changes(number)
-        stored = self.totals.read(matching=changes.select("movie_id").distinct())
-        self.totals.commit(number, changed_totals(stored, changes))
+        self.totals.commit(number, changed_totals(self.totals.read(matching=changes), changes, "movie_id"))
 
 
 def update_current_ratings(data: Dataset, path: str) -> DataFrame:

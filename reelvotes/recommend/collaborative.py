@@ -11,7 +11,7 @@ from reelvotes.operators.analyses import ENTRY, catalogue_entries
 from reelvotes.operators.joins import lookup
 from reelvotes.operators.ranking import top_k_per_group
 from reelvotes.operators.votes import identified, user_favorites
-from reelvotes.recommend.targets import TARGETS_PER_BATCH, batched_targets
+from reelvotes.recommend.targets import TARGETS_PER_BATCH, batched_targets, slots_in_use
 from reelvotes.recommend.unseen import exclude_seen
 from reelvotes.workspace import materialize
 
@@ -27,11 +27,11 @@ def _similarity_masks(liked: DataFrame, targets: DataFrame) -> DataFrame:
     return shared.groupBy("user_id", "batch").agg(F.expr("bit_or(slots) AS slots"))
 
 
-def _support(liked: DataFrame, masks: DataFrame) -> DataFrame:
+def _support(liked: DataFrame, masks: DataFrame, slots: range) -> DataFrame:
     """The ``votes`` and ``stars`` that the users similar to each ``batch`` and ``slot`` gave to each movie."""
     totals = ", ".join(
         f"struct(sum(getbit(slots, {slot})) AS votes, sum(getbit(slots, {slot}) * rating) AS stars)"
-        for slot in range(TARGETS_PER_BATCH)
+        for slot in slots
     )
     return (
         lookup(liked, masks, "user_id")
@@ -65,7 +65,7 @@ def recommend_collaborative(
     """
     targets = batched_targets(target_users)
     liked = identified(user_favorites(ratings))
-    support = _support(liked, materialize(_similarity_masks(liked, targets)))
+    support = _support(liked, materialize(_similarity_masks(liked, targets)), slots_in_use(targets))
     seen = lookup(ratings, targets, "user_id", how="left_semi")
     unseen = exclude_seen(lookup(support, targets, "batch", "slot"), seen)
     candidates = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from reelvotes.operators.joins import lookup
-from reelvotes.operators.pairs import frequent_pairs, with_partners
+from reelvotes.operators.pairs import count_frequent_pairs, set_busiest_aside, with_partners
 from reelvotes.operators.votes import count_by
 from reelvotes.workspace import materialize
 
@@ -20,14 +20,15 @@ def liked_together_rules(
     """
     all_users = liked.select("user_id").distinct().count()
     support = max(min_users, -(-all_users // one_user_in))
-    pairs = materialize(frequent_pairs(liked, support).selectExpr("item", "partner", "num_users AS pair_users"))
-    movies = count_by(liked, "movie_id", name="likers").where(f"likers >= {support}")
+    others, movies = set_busiest_aside(liked, support)
+    pairs = count_frequent_pairs(others, movies, support)
+    pairs = materialize(pairs.selectExpr("item", "partner", "num_users AS pair_users"))
 
-    rules = _frequent_triples(liked, movies, pairs, support).selectExpr(
+    rules = _frequent_triples(others, movies, pairs, support).selectExpr(
         "num_users", "stack(3, x, y, z, x, z, y, y, z, x) AS (item, partner, movie_id)"
     )
     return (
-        lookup(lookup(rules, pairs, "item", "partner"), movies, "movie_id")
+        lookup(lookup(rules, pairs, "item", "partner"), movies.toDF("likers", "movie_id", "busy"), "movie_id")
         .selectExpr(
             "least(item, partner) AS movie_a",
             "greatest(item, partner) AS movie_b",
@@ -40,17 +41,26 @@ def liked_together_rules(
     )
 
 
-def _frequent_triples(liked: DataFrame, movies: DataFrame, pairs: DataFrame, support: int) -> DataFrame:
+def _frequent_triples(others: DataFrame, movies: DataFrame, pairs: DataFrame, support: int) -> DataFrame:
     """The movies ``x``, ``y`` and ``z``, rarest first, that enough users like together.
 
     A triple is counted from its rarest movie, among those of a user's likes that form a frequent
-    pair with it. Rare movies have few such partners, which keeps these baskets short.
+    pair with it. Rare movies have few such partners, which keeps these baskets short. The busiest
+    users have no baskets and are added from the movies' bits.
     """
-    items = lookup(liked, movies, "movie_id").selectExpr("user_id", "struct(likers, movie_id) AS item")
-    user_pairs = with_partners(items, ["user_id"], sized_by=liked).selectExpr(
-        "user_id", "item.movie_id AS x", "partner.likers AS likers", "partner.movie_id AS item"
-    )
+    ends = pairs.selectExpr("explode(array(item, partner)) AS item")
+    in_two_pairs = movies.join(count_by(ends, "item", name="degree").where("degree > 1"), "item", "left_semi")
+    items = lookup(others.withColumnRenamed("movie_id", "item"), in_two_pairs, "item")
+    items = items.selectExpr("user_id", "struct(audience, item) AS item")
+    user_pairs = with_partners(items, ["user_id"], sized_by=others).selectExpr("user_id", "item.item AS x", "partner.*")
     frequent = pairs.selectExpr("item AS x", "partner AS item")
     baskets = materialize(lookup(user_pairs, frequent, "x", "item", how="left_semi"))
-    triples = with_partners(baskets, ["user_id", "x"]).selectExpr("x", "item AS y", "partner AS z")
-    return count_by(triples, "x", "y", "z", name="num_users").where(f"num_users >= {support}")
+    listed = with_partners(baskets, ["user_id", "x"]).selectExpr("x", "item AS y", "partner AS z")
+    triples = count_by(listed, "x", "y", "z", name="num_others").selectExpr("*", "-1L AS busy")
+    for movie in "xyz":
+        triples = (
+            lookup(triples, movies.selectExpr(f"item AS {movie}", "busy AS own"), movie)
+            .selectExpr("x", "y", "z", "num_others", "busy & own AS busy")
+            .where(f"num_others + bit_count(busy) >= {support}")
+        )
+    return triples.selectExpr("x", "y", "z", "num_others + bit_count(busy) AS num_users")

@@ -57,15 +57,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
-def fixed_partitions(spark: SparkSession, per_core: int) -> int:
-    """How many partitions to use where Spark cannot choose at run time: its setting, up to ``per_core`` a core.
-
-    Under dynamic allocation the cores of the moment say nothing about those to come, so the setting stands.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
-        return configured
-    return min(configured, per_core * spark.sparkContext.defaultParallelism)
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The configured number of partitions, for the places where Spark cannot choose one at run time."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

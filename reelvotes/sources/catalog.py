@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelvotes.sources import files
 from reelvotes.sources.lines import decoded
@@ -57,9 +58,9 @@ def list_tables(spark: SparkSession, database: str) -> list[str]:
     return sorted(row.tableName for row in spark.sql(f"SHOW TABLES IN {database}").collect() if not row.isTemporary)
 
 
-def list_partitions(spark: SparkSession, table: str) -> list[str]:
-    """The partitions that the catalog records for a table, as ``column=value``."""
-    return [row.partition for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+def bucket_of_file() -> Column:
+    """The bucket, counted from 0, that a row's file is named after. A filter on it prunes files unopened."""
+    return F.regexp_extract("_metadata.file_name", r"_([0-9]+)\.", 1).try_cast("int")
 
 
 def table_details(spark: SparkSession, table: str) -> dict[str, str]:

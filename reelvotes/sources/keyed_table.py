@@ -1,32 +1,41 @@
-"""Upserts on plain Parquet folders."""
+"""Upserts on bucketed Parquet folders."""
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelvotes.schemas import column_types
-from reelvotes.sources import files
+from reelvotes.session import shuffle_partitions
+from reelvotes.sources import catalog, files
+from reelvotes.workspace import new_table_name, store_bucketed
 
-_FINISHED_FOLDER = re.compile(r"/(changes|snapshot)-([0-9]+)/_SUCCESS$")
+_FINISHED_RUN = re.compile(r"/buckets-([0-9]+)/run=([0-9]+)_([0-9]+)/_SUCCESS$")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per non-null key, stored as numbered folders of changed rows.
+    """A table with one row per non-null key, stored as runs: folders of the rows that some commits changed.
 
-    A commit writes only what changed and counts once Spark has marked its folder as finished, so
-    a stop midway leaves the earlier table intact. Every ``compact_after`` commits the whole table
-    is written as a snapshot, after which older folders are read only for older versions.
-    There must be one writer at a time.
+    A commit writes only what changed and counts once Spark has marked its folder as finished, so a stop midway
+    leaves the earlier table intact. All runs are bucketed alike on ``found_by``, by default all keys, so neither
+    merging versions nor joining on those columns shuffles a stored row. A new table takes its number of buckets
+    from ``spark.sql.shuffle.partitions``. If one of ``found_by`` is a day or a longer period, name it as ``period``:
+    files are then sorted by it, and a lookup skips the row groups of other periods.
+
+    Once there are ``compact_after`` runs, the newer ones are merged, and a large old run only when they have
+    outgrown it. Merged runs stay for reading older versions. There must be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: tuple[str, ...]
-    compact_after: int = 32
+    found_by: tuple[str, ...] = ()
+    period: str | None = None
+    compact_after: int = 16
 
     @property
     def columns(self) -> list[str]:
@@ -35,80 +44,111 @@ class KeyedTable:
 
     def last_version(self) -> int:
         """The number of the last finished commit, or -1 before the first."""
-        return max(self._finished()["changes"], default=-1)
+        return max((run[-1] for run in self._runs()), default=-1)
 
     def commit(self, version: int, changes: DataFrame) -> None:
         """Insert or replace rows. Those with a true ``deleted`` column remove their key instead.
 
         Versions must rise, but the last one can be committed again, as a restarted job does.
         """
-        finished = self._finished()
-        if version < max(finished["changes"], default=0):
+        if version < max(self.last_version(), 0):
             raise ValueError(f"Version {version} is older than the last commit to {self.path}")
-        self._write(changes.withColumn("version", F.lit(version).cast("bigint")), f"changes-{version}")
-        snapshot = max(finished["snapshot"], default=-1)
-        pending = {number for number in finished["changes"] if number > snapshot} | {version}
-        if len(pending) >= self.compact_after or snapshot == version:
-            earlier = self._folders(before=version)
-            self._write(self._merge([*earlier, f"changes-{version}"]), f"snapshot-{version}")
+        self._compact(self._runs(before=version))
+        deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)
+        self._write(changes.withColumns({"version": F.lit(version), "deleted": deleted}), range(version, version + 1))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current just before version ``before``.
 
-        ``matching`` holds values of some key columns and keeps only their rows. It is applied
-        before the versions are merged, so a small lookup does not shuffle the table.
+        ``matching`` holds values of the ``found_by`` columns and keeps only their rows. No file is opened
+        unless one of them falls in its bucket.
         """
-        return self._merge(self._folders(before), matching).drop("version")
+        return self._current(self._runs(before), matching).drop("version")
 
     def read_versioned(self) -> DataFrame:
         """The current rows, each with the ``version`` that last wrote it."""
-        return self._merge(self._folders())
+        return self._current(self._runs())
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one commit inserted or replaced."""
-        return self._merge([f"changes-{version}"]).drop("version")
-
-    def _finished(self) -> dict[str, list[int]]:
-        numbers = {"changes": [], "snapshot": []}
-        for marker in files.glob(self.spark, f"{self.path}/*/_SUCCESS"):
-            if match := _FINISHED_FOLDER.search(marker):
-                numbers[match[1]].append(int(match[2]))
-        return numbers
-
-    def _folders(self, before: int | None = None) -> list[str]:
-        """The last snapshot and the commits after it, oldest first."""
-        visible = {
-            kind: sorted(number for number in numbers if before is None or number < before)
-            for kind, numbers in self._finished().items()
-        }
-        snapshot = max(visible["snapshot"], default=-1)
-        changes = [f"changes-{number}" for number in visible["changes"] if number > snapshot]
-        return [f"snapshot-{snapshot}", *changes] if snapshot >= 0 else changes
-
-    def _merge(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
-        def scan(names: list[str]) -> DataFrame:
-            reader = self.spark.read.schema(f"{self.schema}, version bigint, deleted boolean")
-            rows = reader.parquet(*(f"{self.path}/{name}" for name in names))
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        if not folders:
-            nulls = [f"cast(NULL AS {to}) AS {name}" for name, to in column_types(self.schema).items()]
-            return self.spark.range(0).selectExpr(*nulls, "id AS version").limit(0)
-        if len(folders) == 1:
-            rows = scan(folders)
-        elif matching is not None:
-            rows = self._newest(scan(folders))
-        else:
-            # The first folder is by far the largest, and an anti join can leave it unshuffled.
-            later = scan(folders[1:])
-            rows = scan(folders[:1]).join(later, list(self.keys), "left_anti").unionByName(self._newest(later))
-        return rows.where("NOT deleted").drop("deleted")
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        values = [F.expr(f"max_by({name}, version) AS {name}") for name in versions.columns if name not in self.keys]
-        return versions.groupBy(*self.keys).agg(*values)
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        deleted = "deleted" if "deleted" in rows.columns else "false AS deleted"
-        writer = rows.selectExpr(*self.columns, "version", deleted).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{folder}")
+        return self._current([range(version, version + 1)]).drop("version")
+
+    @property
+    def _bucket_columns(self) -> list[str]:
+        return list(self.found_by or self.keys)
+
+    @property
+    def _stored_types(self) -> dict[str, str]:
+        return column_types(f"{self.schema}, version bigint, deleted boolean")
+
+    @cached_property
+    def _num_buckets(self) -> int:
+        return next((num_buckets for num_buckets, _ in self._finished()), shuffle_partitions(self.spark))
+
+    @cached_property
+    def _table(self) -> str:
+        """A catalog table over the runs, since only through one can Spark know of their buckets."""
+        name, location = new_table_name(self.spark), f"{self.path}/buckets-{self._num_buckets}"
+        self.spark.sql(
+            f"CREATE TABLE {name} ({self.schema}, version bigint, deleted boolean, run string) USING parquet"
+            f" PARTITIONED BY (run) CLUSTERED BY ({', '.join(self._bucket_columns)}) INTO {self._num_buckets} BUCKETS"
+            f" {catalog.location_clause(self.spark, location)}"
+        )
+        return name
+
+    def _folder(self, run: range) -> str:
+        return f"{self.path}/buckets-{self._num_buckets}/run={run[0]}_{run[-1]}"
+
+    def _finished(self) -> list[tuple[int, range]]:
+        matches = map(_FINISHED_RUN.search, files.glob(self.spark, f"{self.path}/buckets-*/*/_SUCCESS"))
+        return [(int(match[1]), range(int(match[2]), int(match[3]) + 1)) for match in matches if match]
+
+    def _runs(self, before: int | None = None) -> list[range]:
+        """The fewest runs that hold all versions before ``before``, oldest first."""
+        visible = [run for _, run in self._finished() if before is None or run[-1] < before]
+        runs: list[range] = []
+        for run in sorted(visible, key=lambda run: (run.start, -run.stop)):
+            if not runs or run.start >= runs[-1].stop:
+                runs.append(run)
+        return runs
+
+    def _compact(self, runs: list[range]) -> None:
+        if len(runs) < max(self.compact_after, 2):
+            return
+        sizes = [files.size_in_bytes(self.spark, self._folder(run)) for run in runs]
+        first = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), len(runs) - 2)
+        self._write(self._newest(runs[first:]), range(runs[first].start, runs[-1].stop))
+
+    def _current(self, runs: list[range], matching: DataFrame | None = None) -> DataFrame:
+        return self._newest(runs, matching).where("NOT deleted").select(*self.columns, "version")
+
+    def _newest(self, runs: list[range], matching: DataFrame | None = None) -> DataFrame:
+        """The last version of each key in ``runs``, deletions included."""
+        if not runs:
+            nulls = [f"cast(NULL AS {to}) AS {name}" for name, to in self._stored_types.items()]
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        names = [f"{run[0]}_{run[-1]}" for run in runs]
+        partitions = " ".join(f"PARTITION (run = '{name}')" for name in names)
+        self.spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {partitions}")
+        rows = self.spark.table(self._table).where(F.col("run").isin(names))
+        if matching is not None:
+            rows = self._matching(rows, matching.select(self._bucket_columns).distinct())
+        if len(runs) == 1:
+            return rows
+        values = [F.expr(f"max_by({name}, version) AS {name}") for name in self._stored_types if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*values)
+
+    def _matching(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        wanted = wanted.selectExpr(
+            *(f"cast({name} AS {self._stored_types[name]}) AS {name}" for name in wanted.columns)
+        )
+        bucket, period = f"pmod(hash({', '.join(wanted.columns)}), {self._num_buckets})", self.period or "0"
+        buckets, periods = wanted.selectExpr(f"collect_set({bucket})", f"collect_set({period})").first()
+        touched = rows.where(catalog.bucket_of_file().isin(buckets) & F.expr(period).isin(periods))
+        # Left with more partitions than there are buckets, ``wanted`` would make Spark shuffle the stored side.
+        return touched.join(wanted.repartition(self._num_buckets, *wanted.columns), wanted.columns, "left_semi")
+
+    def _write(self, rows: DataFrame, run: range) -> None:
+        typed = rows.selectExpr(*(f"cast({name} AS {to}) AS {name}" for name, to in self._stored_types.items()))
+        order = sorted(self.keys, key=lambda key: key != self.period)
+        store_bucketed(typed, self._bucket_columns, self._num_buckets, order, self._folder(run))

@@ -1,5 +1,6 @@
 """Structured Streaming jobs.
 
 Each takes a streaming DataFrame and returns a writer with its sink and checkpoint set, so the caller
-picks the trigger and starts it. None sets a watermark: a vote counts however late it arrives.
+picks the trigger and hands it to ``sinks.start_stream``. None sets a watermark: a vote counts however
+late it arrives.
 """

@@ -1,4 +1,4 @@
-"""Running aggregates of the vote stream. Spark holds the state, and each batch stores the rows that changed."""
+"""Running aggregates of the vote stream. Each batch stores the rows that changed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,8 @@ from reelvotes.functions.calendar import day_rated, has_valid_time
 from reelvotes.functions.means import added_totals, mean, population_stddev, vote_totals
 from reelvotes.operators.joins import union_all
 from reelvotes.operators.ranking import top_k_per_group
-from reelvotes.operators.votes import LINK, count_by, identified, movie_totals, valid_votes
-from reelvotes.schemas import LIKED_FROM
+from reelvotes.operators.votes import LINK, identified, movie_totals, valid_votes
+from reelvotes.schemas import LIKED_FROM, column_types
 from reelvotes.sources.keyed_table import KeyedTable
 from reelvotes.streaming.sinks import upsert_sink
 
@@ -33,7 +33,8 @@ def keep_movie_stats(votes: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
 def daily_genre_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`keep_daily_genre_activity` fills."""
-    return KeyedTable(spark, path, "day date, genre string, votes bigint, rated bigint, stars bigint", ("day", "genre"))
+    schema = "day date, genre string, votes bigint, rated bigint, stars double"
+    return KeyedTable(spark, path, schema, ("day", "genre"), found_by=("day",), period="day")
 
 
 def daily_genre_activity(table: KeyedTable) -> DataFrame:
@@ -44,48 +45,66 @@ def daily_genre_activity(table: KeyedTable) -> DataFrame:
 def keep_daily_genre_activity(votes: DataFrame, genres: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep each genre's vote totals per UTC day. A redelivered vote counts once.
 
-    ``genres`` is a fixed table of distinct ``movie_id`` and ``genre``. A batch is summed per movie before
-    it meets them, because a join inside a stateful stream cannot split a hot movie.
+    ``genres`` is a fixed table of distinct ``movie_id`` and ``genre``. Spark's streaming deduplication would send
+    all copies of a vote to one task. So a batch is made distinct by an ordinary aggregate, which drops copies
+    before the shuffle, and is then compared with the votes stored for its days.
     """
+    schema = "day date, user_id bigint, movie_id bigint, rating double, timestamp_val bigint"
+    seen = KeyedTable(table.spark, f"{table.path}/votes", schema, tuple(column_types(schema)), period="day")
 
-    def new_totals(fresh: DataFrame, version: int) -> DataFrame:
-        per_movie = fresh.groupBy(day_rated().alias("day"), "movie_id").agg(*vote_totals())
-        return (
-            union_all([per_movie.join(genres, "movie_id"), table.read(before=version)])
-            .groupBy("day", "genre")
-            .agg(*added_totals(), F.expr("count(movie_id) > 0 AS changed"))
-            .where("changed")
-        )
+    def new_totals(batch: DataFrame, version: int) -> DataFrame:
+        delivered = batch.withColumns({"day": day_rated(), "rating": F.col("rating").cast("double")}).distinct()
+        seen.commit(version, delivered.join(seen.read(version, matching=delivered), seen.columns, "left_anti"))
+        fresh = seen.changes(version)
+        per_genre = fresh.groupBy("day", "movie_id").agg(*vote_totals()).join(genres, "movie_id")
+        return union_all([per_genre, table.read(version, matching=fresh)]).groupBy("day", "genre").agg(*added_totals())
 
-    return upsert_sink(valid_votes(votes).where(has_valid_time()).dropDuplicates(), table, new_totals)
+    return upsert_sink(valid_votes(votes).where(has_valid_time()), table, new_totals)
 
 
 def trending_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`keep_trending_movies` fills."""
     schema = "window_start date, rank int, movie_id bigint, num_likers bigint"
-    return KeyedTable(spark, path, schema, ("window_start", "rank"))
+    return KeyedTable(spark, path, schema, ("window_start", "rank"), found_by=("window_start",), period="window_start")
+
+
+def liked_windows(votes: DataFrame, days: int) -> DataFrame:
+    """Per user and movie, one bit for each window that holds a like. A ``block`` has the bits of 64 start days."""
+    starts = F.explode(F.sequence(F.unix_date(day_rated()) - (days - 1), F.unix_date(day_rated()))).alias("start")
+    likes = identified(votes).where(has_valid_time() & (F.col("rating") >= LIKED_FROM)).select(*LINK, starts)
+    return likes.groupBy(F.expr("shiftright(start, 6) AS block"), *LINK).agg(
+        F.expr("bit_or(shiftleft(1L, start & 63)) AS windows")
+    )
 
 
 def keep_trending_movies(votes: DataFrame, table: KeyedTable, days: int = 7, k: int = 10) -> DataStreamWriter:
     """Keep the movies with the most distinct likers in each window of ``days`` that starts at a UTC midnight.
 
-    Counts only grow, so a window's new leaders are among its old leaders and the counts that changed.
+    The stored :func:`liked_windows` tell which likers a batch adds. Counts only grow, so a window's new leaders
+    are among its old leaders and the counts that changed.
     """
-    likers = (
-        identified(votes)
-        .where(has_valid_time() & (F.col("rating") >= LIKED_FROM))
-        .select(*LINK, day_rated().alias("day"), F.expr(f"explode(sequence(0, {days - 1})) AS days_back"))
-        .selectExpr(*LINK, "date_sub(day, days_back) AS window_start")
-        .dropDuplicates()
-    )
-
-    def new_leaders(changed: DataFrame, version: int) -> DataFrame:
-        contenders = (
-            union_all([changed.withColumn("changed", F.lit(True)), table.read(before=version)])
-            .groupBy("window_start", "movie_id")
-            .agg(F.expr("max(num_likers) AS num_likers"), F.expr("bool_or(changed) AS changed"))
+    schema = "block int, user_id bigint, movie_id bigint, windows bigint, added bigint"
+    likers = KeyedTable(table.spark, f"{table.path}/likers", schema, ("block", *LINK), period="block")
+    schema, cell = "window_start date, movie_id bigint, num_likers bigint", ("window_start", "movie_id")
+    counts = KeyedTable(table.spark, f"{table.path}/counts", schema, cell, period="window_start")
+
+    def new_leaders(batch: DataFrame, version: int) -> DataFrame:
+        delivered = liked_windows(batch, days)
+        known = likers.read(version, matching=delivered).selectExpr(*likers.keys, "windows AS known")
+        merged = delivered.join(known, list(likers.keys), "left").selectExpr(
+            *likers.keys, "windows & ~zeroifnull(known) AS added", "windows | zeroifnull(known) AS windows"
         )
-        leaders = top_k_per_group(contenders, ["window_start"], ["-num_likers", "movie_id"], k)
-        return leaders.selectExpr("*", "bool_or(changed) OVER (PARTITION BY window_start) AS stale").where("stale")
+        likers.commit(version, merged.where("added != 0"))
+
+        bits = likers.changes(version).selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        bits = bits.where("getbit(added, bit) = 1")
+        gains = bits.selectExpr("date_from_unix_date(64 * block + bit) AS window_start", "movie_id", "1L AS num_likers")
+        grown = gains.unionByName(counts.read(version, matching=gains))
+        counts.commit(version, grown.groupBy(*cell).agg(F.expr("sum(num_likers) AS num_likers")))
+
+        changed = counts.changes(version)
+        contenders = union_all([changed, table.read(version, matching=changed)]).groupBy(*cell)
+        best = contenders.agg(F.expr("max(num_likers) AS num_likers"))
+        return top_k_per_group(best, ["window_start"], ["-num_likers", "movie_id"], k)
 
-    return upsert_sink(count_by(likers, "window_start", "movie_id", name="num_likers"), table, new_leaders)
+    return upsert_sink(votes, table, new_leaders)

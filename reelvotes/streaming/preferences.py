@@ -1,12 +1,13 @@
 """Each user's favourite genre, kept current as votes arrive and are revised."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelvotes import schemas
+from reelvotes.operators.changes import VOTE_CHANGES, changed_totals, vote_changes
+from reelvotes.operators.joins import lookup
+from reelvotes.operators.ranking import first_per_group
 from reelvotes.operators.votes import LINK, latest_votes
-from reelvotes.recommend.by_genre import best_genre_per_user
+from reelvotes.recommend.by_genre import FAVOURITE_FIRST
 from reelvotes.sources.keyed_table import KeyedTable
 from reelvotes.streaming.sinks import upsert_sink
 
@@ -20,16 +21,22 @@ def preference_table(spark: SparkSession, path: str) -> KeyedTable:
 def keep_preferred_genre(votes: DataFrame, genres: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep each user's best genre by their latest vote on each movie.
 
-    ``genres`` is a fixed table of distinct ``movie_id`` and ``genre``. The state is kept per user and
-    movie, so no key holds a whole history. A batch stores the votes that it touched and works out
-    their users' favourites afresh.
+    ``genres`` is a fixed table of distinct ``movie_id`` and ``genre``. A batch looks up only the votes that it
+    may replace, and moves stored totals per user and genre by the differences. No user's history is read again.
     """
-    current_votes = KeyedTable(table.spark, f"{table.path}/votes", schemas.RATINGS, tuple(LINK))
-    listings = genres.withColumn("copies", F.lit(1))
-
-    def favourites(touched: DataFrame, version: int) -> DataFrame:
-        current_votes.commit(version, touched)
-        users = current_votes.changes(version).select("user_id").distinct()
-        return best_genre_per_user(current_votes.read(matching=users), listings)
-
-    return upsert_sink(latest_votes(votes), table, favourites)
+    current_votes = KeyedTable(table.spark, f"{table.path}/votes", VOTE_CHANGES, tuple(LINK))
+    schema, keys = "user_id bigint, genre string, votes bigint, stars double", ("user_id", "genre")
+    totals = KeyedTable(table.spark, f"{table.path}/totals", schema, keys, found_by=("user_id",))
+
+    def favourites(batch: DataFrame, version: int) -> DataFrame:
+        delivered = latest_votes(batch)
+        current_votes.commit(version, vote_changes(current_votes.read(version, matching=delivered), delivered))
+        changes = current_votes.changes(version)
+        by_genre = lookup(changes, genres, "movie_id")
+        totals.commit(version, changed_totals(totals.read(version, matching=changes), by_genre, *keys))
+        means = totals.changes(version).selectExpr(
+            "user_id", "genre AS preferred_genre", "stars / votes AS user_avg_rating", "votes AS genre_count"
+        )
+        return first_per_group(means, ["user_id"], FAVOURITE_FIRST)
+
+    return upsert_sink(votes, table, favourites)

@@ -5,26 +5,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from reelvotes.session import fixed_partitions, run_concurrently, session_settings
+from reelvotes.session import run_concurrently
 from reelvotes.sources import files
 from reelvotes.sources.lines import write_lines
+from reelvotes.streaming.sinks import start_stream
 from reelvotes.workspace import new_folder
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 NUM_DELIVERIES = 3
 
-# State is never dropped and far outgrows the files that it comes from. Beyond this much input for each
-# partition it moves from the executors' heap to RocksDB, which spills to disk.
-MAX_INPUT_BYTES_ON_HEAP = 8 * 1024 * 1024
-ROCKSDB_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def replay_votes(new_ratings: DataFrame, *jobs: StreamJob, num_deliveries: int = NUM_DELIVERIES) -> None:
     """Run the jobs over the votes, delivered in equal spans of ``arrived_at``."""
@@ -49,13 +39,6 @@ def replay_lines(rating_lines: DataFrame, *jobs: StreamJob, num_deliveries: int
     _replay(spark, write, num_deliveries, spark.readStream.format("text").schema("line string"), jobs)
 
 
-def _state_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
-    # Every batch commits every state partition, so partitions beyond the cores only add commits.
-    partitions = fixed_partitions(spark, per_core=1)
-    store = ROCKSDB_STATE if input_bytes > partitions * MAX_INPUT_BYTES_ON_HEAP else {}
-    return {"spark.sql.shuffle.partitions": str(partitions), **store}
-
-
 def _replay(
     spark: SparkSession,
     write: Callable[[int, str], None],
@@ -71,9 +54,8 @@ def _replay(
 
     queries = []
     try:
-        with session_settings(spark, _state_settings(spark, files.size_in_bytes(spark, f"{folder}/waiting"))):
-            for job in jobs:
-                queries.append(job(stream).start())
+        for job in jobs:
+            queries.append(start_stream(spark, job(stream)))
         for number in range(num_deliveries):
             files.move(spark, f"{folder}/waiting/{number}", f"{folder}/inbox/{number}")
             for query in queries:

@@ -8,41 +8,55 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelvotes.functions.calendar import has_valid_time
+from reelvotes.functions.calendar import SECONDS_PER_DAY, has_valid_time
 from reelvotes.functions.means import TOTALS, mean, vote_totals
 from reelvotes.operators.joins import union_all
 from reelvotes.sources.keyed_table import KeyedTable
 from reelvotes.streaming.sinks import upsert_sink
 
 MAX_IDLE_SECONDS = 1800
+SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
 
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that :func:`keep_rating_sessions` fills."""
-    schema = "user_id bigint, session_start bigint, session_end bigint, votes bigint, rated bigint, stars bigint"
-    return KeyedTable(spark, path, schema, ("user_id", "session_start"))
+    """The table that :func:`keep_rating_sessions` fills. A session is filed under each week that it touches."""
+    schema = "user_id bigint, session_start bigint, session_end bigint, votes bigint, rated bigint, stars double"
+    keys = ("week", "user_id", "session_start")
+    return KeyedTable(spark, path, f"week bigint, {schema}", keys, found_by=("week", "user_id"), period="week")
 
 
 def rating_sessions(table: KeyedTable) -> DataFrame:
     """The stored sessions with their numbers of ratings and their means."""
     measures = [F.expr("votes AS num_ratings"), mean().alias("avg_rating")]
-    return table.read().select("user_id", "session_start", "session_end", *measures)
+    once = table.read().where(f"week = session_start DIV {SECONDS_PER_WEEK}")
+    return once.select("user_id", "session_start", "session_end", *measures)
 
 
 def keep_rating_sessions(votes: DataFrame, table: KeyedTable, max_idle: int = MAX_IDLE_SECONDS) -> DataStreamWriter:
-    """Keep each user's votes grouped into sessions that lie more than ``max_idle`` seconds apart."""
+    """Keep each user's votes grouped into sessions that lie more than ``max_idle`` seconds apart.
+
+    A batch reads only the sessions that its users had in the weeks of its votes, never a whole history.
+    """
 
     def merged(batch: DataFrame, version: int) -> DataFrame:
         # Votes in one slot of the idle time share a session, so even a hot user has one row per slot.
         pieces = batch.groupBy("user_id", F.expr(f"timestamp_val DIV {max_idle + 1} AS slot")).agg(
             F.expr("min(timestamp_val) AS session_start"), F.expr("max(timestamp_val) AS session_end"), *vote_totals()
         )
-        stored = table.read(before=version, matching=batch.select("user_id").distinct())
-        return _session_changes(stored, pieces.drop("slot"), max_idle)
+        stored = table.read(version, matching=_per_week(pieces, max_idle)).drop("week").distinct()
+        return _per_week(_session_changes(stored, pieces.drop("slot"), max_idle))
 
     return upsert_sink(votes.where(F.col("user_id").isNotNull() & has_valid_time()), table, merged)
 
 
+def _per_week(spans: DataFrame, margin: int = 0) -> DataFrame:
+    """Each span once for every ``week`` that it comes within ``margin`` seconds of."""
+    first, last = (
+        f"({edge}) DIV {SECONDS_PER_WEEK}" for edge in (f"session_start - {margin}", f"session_end + {margin}")
+    )
+    return spans.selectExpr("*", f"explode(sequence({first}, {last})) AS week")
+
+
 def _session_changes(stored: DataFrame, pieces: DataFrame, max_idle: int) -> DataFrame:
     """The sessions that gain a piece, and deletions of the stored ones that these swallow."""
     spans = union_all([stored.withColumn("is_new", F.lit(False)), pieces.withColumn("is_new", F.lit(True))])
@@ -56,7 +70,7 @@ def _session_changes(stored: DataFrame, pieces: DataFrame, max_idle: int) -> Dat
     return spans.selectExpr(
         "user_id",
         "session_start",
-        f"max(session_end) {session} AS session_end",
+        f"if(opens, max(session_end) {session}, session_end) AS session_end",
         *(f"sum({total}) {session} AS {total}" for total in TOTALS),
         "NOT is_new AND session_start > opened_at AS deleted",
         f"opens AND bool_or(is_new) {session} AS changed",

@@ -2,11 +2,26 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelvotes.session import session_settings
 from reelvotes.sources.keyed_table import KeyedTable
 
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def start_stream(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a streaming job. Its state is never dropped, so it goes to RocksDB on disk and not to the heap."""
+    with session_settings(spark, ROCKSDB_STATE):
+        return writer.start()
+
 
 def upsert_sink(
     stream: DataFrame, table: KeyedTable, to_changes: Callable[[DataFrame, int], DataFrame] | None = None

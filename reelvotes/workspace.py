@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ class _Run:
 
     folder: str
     databases: list[str] = field(default_factory=list)
+    table_database: str | None = None
 
 
 _runs: dict[str, _Run] = {}
@@ -55,6 +56,13 @@ def new_database(spark: SparkSession, purpose: str) -> str:
     return database
 
 
+def new_table_name(spark: SparkSession) -> str:
+    """An unused name for a catalog table that belongs to this run."""
+    run = _current_run(spark)
+    run.table_database = run.table_database or new_database(spark, "tables")
+    return f"{run.table_database}.{_unique_name('table')}"
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of what ``path`` held, and return them as stored."""
     rows.write.mode("overwrite").parquet(path)
@@ -67,6 +75,18 @@ def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFra
     return dict(zip(tables, run_concurrently(spark, lambda name: store(tables[name], f"{folder}/{name}"), tables)))
 
 
+def store_bucketed(
+    rows: DataFrame, columns: Sequence[str], num_buckets: int, order: Sequence[str] = (), path: str | None = None
+) -> DataFrame:
+    """:func:`store` ``rows`` in one sorted file per bucket, so that joins on ``columns`` need not shuffle them."""
+    spark, name = rows.sparkSession, new_table_name(rows.sparkSession)
+    writer = rows.repartition(num_buckets, *columns).write.bucketBy(num_buckets, *columns).sortBy(*(order or columns))
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").saveAsTable(
+        name, "parquet", "overwrite", path=files.qualified(spark, path or new_folder(spark, "buckets"))
+    )
+    return spark.table(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 

@@ -1,12 +1,23 @@
 """Comparing Spark results with DuckDB's or with rows worked out in Python."""
 
 import math
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+SPARK_TYPES = {
+    "BIGINT": "bigint",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "DOUBLE": "double",
+    "INTEGER": "int",
+    "VARCHAR": "string",
+}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
@@ -45,9 +56,9 @@ def assert_same_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
 
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
-    """Assert that a DataFrame has the columns and rows of a DuckDB statement."""
+    """Assert that a DataFrame has the columns, types and rows of a DuckDB statement."""
     relation = connect(data_dir).sql(statement)
-    assert actual.columns == relation.columns
+    assert actual.dtypes == [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(relation.columns, relation.types)]
     assert_same_rows(actual, relation.fetchall())
 
 
@@ -60,3 +71,24 @@ def executed_plan(frame: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that it ended up with."""
     frame.collect()
     return physical_plan(frame)
+
+
+def assert_scalable(frame: DataFrame) -> None:
+    """Assert that a DataFrame is planned without a cross join or per-row Python."""
+    found = re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(frame))
+    assert not found, f"the plan has a {found[0]}"
+
+
+def unshuffled_bucket_scans(plan: str) -> int:
+    """How many scans of bucketed tables a plan has, after asserting that each meets a join before any shuffle."""
+    steps = [(match.start(1), match[1]) for line in plan.splitlines() if (match := re.search(r"([A-Z].*)", line))]
+    scans = [at for at, (_, step) in enumerate(steps) if "Bucketed: true" in step]
+    for at in scans:
+        depth = steps[at][0]
+        for parent_depth, parent in reversed(steps[:at]):
+            if parent_depth < depth:
+                assert not parent.startswith("Exchange"), plan
+                if "Join" in parent:
+                    break
+                depth = parent_depth
+    return len(scans)

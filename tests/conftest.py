@@ -1,10 +1,12 @@
 import os
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from reelvotes import build_session
 from reelvotes.workspace import clear_workspace
 from tests import odd_site
+from tests.compare import assert_scalable
 
 
 @pytest.fixture(scope="session")
@@ -23,14 +25,43 @@ def spark(tmp_path_factory):
     clear_workspace(session)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def guard_every_stored_step():
+    """Whatever any test makes the library write must be free of cross joins and per-row Python."""
+    write = DataFrame.write.fget
+
+    def checked_write(frame):
+        assert_scalable(frame)
+        return write(frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(checked_write))
+        yield
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that are written during a test."""
+    frames, write = [], DataFrame.write.fget
+    monkeypatch.setattr(DataFrame, "write", property(lambda frame: frames.append(frame) or write(frame)))
+    return frames
+
+
+@pytest.fixture(scope="session")
+def samples_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01.", returncode=2)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def small_dir(samples_dir):
+    return os.path.join(samples_dir, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def medium_dir(samples_dir):
+    return os.path.join(samples_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -8,17 +8,27 @@ from itertools import combinations
 import pytest
 
 from reelvotes.operators import pairs
+from reelvotes.operators.edges import Edges
 from reelvotes.operators.joins import lookup
 from reelvotes.operators.ranking import number_rows, top_k, top_k_per_group
 from reelvotes.operators.votes import count_by, likes, store_by_user
+from reelvotes.queries import all_queries
 from reelvotes.queries.recommendations import RECOMMEND_BY_COOCCURRENCE_SQL, recommend_by_cooccurrence
-from reelvotes.recommend import neighbours
+from reelvotes.recommend import neighbours, rules
 from reelvotes.recommend.by_genre import recommend_by_genre
 from reelvotes.recommend.unseen import first_unseen
 from reelvotes.schemas import MOVIES, RATINGS
 from reelvotes.session import session_settings
 from reelvotes.sources.dataset import Dataset
-from tests.compare import assert_matches_sql, assert_same_rows, executed_plan, rows_of
+from tests.compare import (
+    NO_BROADCASTS,
+    assert_matches_sql,
+    assert_same_rows,
+    executed_plan,
+    physical_plan,
+    rows_of,
+    unshuffled_bucket_scans,
+)
 
 # Lets a few megabytes behave like data that is too large to broadcast or to leave in one task.
 LARGE_DATA = {
@@ -141,3 +151,56 @@ def test_many_catalogue_entries_of_one_movie_are_skipped_or_listed_together(spar
     lists = recommend_by_genre(ratings, spark.createDataFrame(entries, MOVIES), min_votes=1, k=3)
     expected = [(1, 1, "Other"), (1, 2, "Seed"), (2, 1, "Other"), (2, 2, "Entry 000"), (2, 3, "Entry 001")]
     assert_same_rows(lists.select("user_id", "rank", "title"), expected)
+
+
+def test_edges_spread_a_hot_movie_and_join_like_a_plain_join(spark, skewed):
+    degrees = count_by(skewed, "movie_id", name="degree")
+    with session_settings(spark, LARGE_DATA):
+        joined = Edges(skewed).join(degrees, "movie_id")
+        assert unshuffled_bucket_scans(physical_plan(joined)) == 1
+        per_task = Counter(rows_of(joined.selectExpr("spark_partition_id()"))).values()
+    assert max(per_task) < 3 * statistics.mean(per_task)
+    assert sum(per_task) == skewed.count() and joined.exceptAll(skewed.join(degrees, "movie_id")).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "name", ["similarity_hops", "random_walk_recommendations", "rater_adjusted_movie_scores", "predict_ratings"]
+)
+def test_no_pass_of_an_iteration_shuffles_the_edges(spark, odd_dir, written, name):
+    with session_settings(spark, NO_BROADCASTS):
+        all_queries()[name](spark, odd_dir)
+    plans = list(map(physical_plan, written))
+    assert sum(map(unshuffled_bucket_scans, plans)) >= 4 and not any("Bucketed: false" in plan for plan in plans)
+
+
+def rules_by_brute_force(liked_by, support):
+    counts = Counter(
+        chosen for movies in liked_by.values() for size in (1, 2, 3) for chosen in combinations(movies, size)
+    )
+    for triple, users in counts.items():
+        for movie in triple if len(triple) == 3 and users >= support else ():
+            pair = tuple(other for other in triple if other != movie)
+            if (confidence := users / counts[pair]) >= 0.3:
+                yield *pair, movie, users, confidence, confidence / (counts[(movie,)] / len(liked_by))
+
+
+def likes_of(spark, liked_by):
+    rows = [(user, movie) for user, movies in liked_by.items() for movie in movies]
+    return spark.createDataFrame(rows, "user_id bigint, movie_id bigint")
+
+
+def test_rules_need_one_user_in_a_thousand(spark):
+    liked_by = {user: [1, 2, 3] if user < 7 else [4, 5, 6] if user < 13 else [user] for user in range(6001)}
+    expected = list(rules_by_brute_force(liked_by, support=7))
+    assert len(expected) == 3
+    assert_same_rows(rules.liked_together_rules(likes_of(spark, liked_by)), expected)
+
+
+def test_accounts_that_like_everything_count_in_rules_without_making_baskets(spark, written):
+    rng = random.Random(5)
+    liked_by = {user: sorted(rng.sample(range(40), 40 if user < 4 else rng.randint(1, 9))) for user in range(200)}
+    assert_same_rows(
+        rules.liked_together_rules(likes_of(spark, liked_by), min_users=7), rules_by_brute_force(liked_by, 7)
+    )
+    (baskets,) = (frame for frame in written if {"x", "item"} <= set(frame.columns))
+    assert baskets.where("user_id < 4").isEmpty()

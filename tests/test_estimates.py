@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 
 from reelvotes.operators.lookalikes import lookalike_users
+from reelvotes.operators.sketches import TRACKED_MOVIES, heavy_movies
 from reelvotes.queries import estimates
 from reelvotes.queries import sql_terms as sql
 from reelvotes.sources.dataset import Dataset
@@ -53,6 +54,15 @@ def test_heavy_movies(spark, data_dir):
     assert not found
 
 
+def test_heavy_movies_stay_within_their_error_when_the_sketch_overflows(spark):
+    total = 100 * TRACKED_MOVIES
+    movie = "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 50 = 1 THEN -2 WHEN id % 260 = 2 THEN -3 ELSE id END AS movie_id"
+    found = {
+        row[1]: row[2] for row in rows_of(heavy_movies(spark.range(total).selectExpr(movie, "0L AS timestamp_val")))
+    }
+    assert found == pytest.approx({-1: total / 200, -2: total / 50}, abs=0.001 * total)
+
+
 @pytest.mark.parametrize(("min_jaccard", "min_movies"), [(1 / 3, 1), (0.6, 2)])
 def test_lookalikes_at_other_thresholds(spark, odd_dir, min_jaccard, min_movies):
     movies_of, _ = brute_force.adjacency(brute_force.links(odd_dir))

@@ -1,14 +1,25 @@
 """Stored tables survive stops, repeats and restarts."""
 
+from datetime import datetime
+
 import pytest
 
 from reelvotes.plans import maintenance
 from reelvotes.queries import maintenance as queries
+from reelvotes.schemas import NEW_RATINGS, RATINGS
+from reelvotes.session import session_settings
 from reelvotes.sources.dataset import Dataset
 from reelvotes.sources.keyed_table import KeyedTable
 from reelvotes.sources.layouts import RATINGS_BY_YEAR, load_table
 from reelvotes.workspace import new_database
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import (
+    NO_BROADCASTS,
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    rows_of,
+    unshuffled_bucket_scans,
+)
 
 SCHEMA = "key int, value string"
 
@@ -34,7 +45,7 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, table, tmp_
         assert_same_rows(table.read(before=version), state.items())
     assert_same_rows(table.read(matching=spark.createDataFrame([(1,), (4,)], "key int")), [(1, "back")])
     assert_same_rows(table.read_versioned(), [(1, "back", 3), (2, None, 1)])
-    assert sorted(path.name for path in tmp_path.glob("snapshot-*")) == ["snapshot-2", "snapshot-5"]
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 3 < len(commits)
     with pytest.raises(ValueError, match="older"):
         table.commit(3, table.read())
 
@@ -86,14 +97,49 @@ def test_movie_stats_resume_after_a_stop_between_their_two_commits(data, tmp_pat
     assert_matches_sql(restarted.figures(), data.folder, queries.MOVIE_STATS_INCREMENTAL_SQL)
 
 
-def test_movie_stats_take_in_the_rest_of_a_week_that_was_cut_short(data, tmp_path, monkeypatch):
-    monkeypatch.setattr(maintenance, "DELIVERIES_PER_SEARCH", 1)
+@pytest.mark.parametrize("first", ["< TIMESTAMP_NTZ '2003-12-25'", ">= TIMESTAMP_NTZ '2003-12-25'"])
+def test_movie_stats_take_in_what_an_earlier_run_was_not_given(data, tmp_path, first):
     stats = maintenance.RunningMovieStats.start(data.ratings, str(tmp_path))
-    stats.apply_weeks(data.new_ratings.where("arrived_at < TIMESTAMP_NTZ '2003-12-25'"))
+    stats.apply_weeks(data.new_ratings.where(f"arrived_at {first}"))
     figures = maintenance.update_movie_stats(data, str(tmp_path))
     assert_matches_sql(figures, data.folder, queries.MOVIE_STATS_INCREMENTAL_SQL)
 
 
+def test_movie_stats_lose_no_vote_when_a_delivery_is_cut_between_equal_times(spark, tmp_path):
+    arrived = datetime(2004, 1, 1)
+    votes = spark.createDataFrame([(1, arrived, 2, 7, 3, 10), (2, arrived, 3, 7, 1, 10)], NEW_RATINGS)
+    stats = maintenance.RunningMovieStats.start(spark.createDataFrame([(1, 7, 5, 0)], RATINGS), str(tmp_path))
+    for delivery in (votes.where("arrival_id = 1"), votes.where("arrival_id = 2"), votes):
+        stats.apply_weeks(delivery)
+    assert rows_of(stats.figures()) == [(7, 3, 3.0, 1, 5.0)]
+
+
+def test_an_upsert_shuffles_no_stored_row(data, tmp_path, written):
+    table = maintenance.start_current_ratings(data.ratings, str(tmp_path))
+    with session_settings(data.spark, NO_BROADCASTS | {"spark.sql.shuffle.partitions": "7"}):
+        reopened = maintenance.start_current_ratings(data.ratings, table.path)
+        merged = maintenance.merge_ratings(reopened, data.new_ratings)
+        assert unshuffled_bucket_scans(physical_plan(written[-1])) == 1
+        assert "Exchange" not in physical_plan(merged)
+    assert_matches_sql(merged, data.folder, queries.CURRENT_RATINGS_UPSERT_SQL)
+
+
+def test_compaction_leaves_a_large_old_run_alone(spark, table):
+    table.commit(0, spark.range(50_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    for version in range(1, 5):
+        table.commit(version, spark.range(1).selectExpr(f"{version} AS key", "'' AS value", "true AS deleted"))
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"run=0_0", "run=1_3", "run=4_4"}
+    assert table.read().count() == 50_000 - 4
+
+
+def test_year_refresh_finds_the_files_of_a_year_that_a_stop_left_unregistered(spark, tmp_path):
+    stored, delivered = (spark.createDataFrame([(1, 1, 5, time)], RATINGS) for time in (0, 10**9))
+    table = load_table(stored, RATINGS_BY_YEAR, new_database(spark, "refresh"), str(tmp_path)).name
+    maintenance.refresh_year_partitions(table, delivered)
+    spark.sql(f"ALTER TABLE {table} DROP PARTITION (year_rated = 2001)")
+    assert_same_rows(maintenance.refresh_year_partitions(table, delivered), [(1970, 1, 0, 5), (2001, 1, 0, 5)])
+
+
 def test_year_refresh_finishes_a_partial_run_and_leaves_stored_files_alone(data, tmp_path):
     def stored_files():
         return {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/year_rated=*/part-*")}

@@ -1,18 +1,26 @@
 """Every query that SQL can state returns exactly what its SQL does, with no cross join or per-row Python."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from reelvotes.queries import all_queries, defining_sql
-from tests.compare import assert_matches_sql, physical_plan
+from reelvotes.workspace import materialize
+from tests.compare import assert_matches_sql, assert_scalable
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if defining_sql(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
-UNSCALABLE_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+# The order in which a query promises its rows. Nulls come last.
+SORT_KEYS = {
+    "activity_by_age": lambda row: (row.age is None, row.age),
+    "female_age_profile": lambda row: (row.age is None, row.age),
+    "best_genres": lambda row: -row.avg_rating,
+    "genres_by_age": lambda row: (row.age_group, -row.num_ratings),
+    "genres_by_gender": lambda row: -row.male_ratings - row.female_ratings,
+    "ratings_by_gender_age": lambda row: (row.gender is None, row.gender, row.age is None, row.age),
+}
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +29,7 @@ def comparisons(request, spark):
 
     def compare(name, data_dir):
         result = QUERIES[name](spark, data_dir)
-        assert not UNSCALABLE_OPERATORS.search(physical_plan(result))
+        assert_scalable(result)
         assert_matches_sql(result, data_dir, defining_sql(QUERIES[name]))
 
     selected = [
@@ -42,4 +50,17 @@ def test_query_matches_its_sql(comparisons, name, tables):
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+    result = QUERIES[name](spark, empty_dir)
+    assert_scalable(result)
+    assert result.collect() == []
+
+
+@pytest.mark.parametrize("name", SORT_KEYS)
+def test_rows_come_in_the_promised_order(spark, medium_dir, name):
+    keys = list(map(SORT_KEYS[name], QUERIES[name](spark, medium_dir).collect()))
+    assert len(set(keys)) > 5 and keys == sorted(keys)
+
+
+def test_a_cross_join_in_a_stored_step_is_caught(spark):
+    with pytest.raises(AssertionError, match="the plan has a"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from reelvotes import workspace
-from reelvotes.session import fixed_partitions, session_settings
+from reelvotes.session import session_settings, shuffle_partitions
 
 
 @pytest.fixture
@@ -20,10 +20,8 @@ def session_on(master, **settings):
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-@pytest.mark.parametrize(("dynamic", "partitions"), [("false", 16), ("true", 5000)])
-def test_only_a_fixed_number_of_cores_limits_the_partitions(dynamic, partitions):
-    settings = {"spark.sql.shuffle.partitions": "5000", "spark.dynamicAllocation.enabled": dynamic}
-    assert fixed_partitions(session_on("yarn", **settings), per_core=2) == partitions
+def test_the_configured_partitions_stand_however_few_the_cores():
+    assert shuffle_partitions(session_on("yarn", **{"spark.sql.shuffle.partitions": "5000"})) == 5000
 
 
 def test_a_cluster_must_name_its_shared_folder():
