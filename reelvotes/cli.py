@@ -8,9 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelvotes.operators.counts import row_counts
-from reelvotes.plans import ingest, layout_build, maintenance, reporting, text_jobs, training
+from reelvotes.plans import erasure, ingest, layout_build, maintenance, reporting, snapshot, text_jobs, training, warehouse
 from reelvotes.queries import all_queries
+from reelvotes.recommend.targets import named_users
 from reelvotes.session import build_session
+from reelvotes.sources import files
 from reelvotes.sources.dataset import READERS, Dataset
 from reelvotes.workspace import clear_workspace
 
@@ -25,17 +27,41 @@ def _text_job(plan: Callable[[SparkSession, str, str, bool], DataFrame], source:
     return lambda data, given: plan(data.spark, data.text_path(source), given.output_dir, given.replace)
 
 
+def _ratings_text_job(plan: Callable[[SparkSession, str, str], DataFrame]) -> Job:
+    return lambda data, given: plan(data.spark, data.text_path("ratings"), given.output_dir)
+
+
+def _targets(data: Dataset, given: argparse.Namespace) -> DataFrame:
+    """The users named on the command line, or else those in the folder's table, or else user 1."""
+    if given.user:
+        return named_users(data.spark, given.user)
+    has_table = files.exists(data.spark, f"{data.folder}/target_users.parquet")
+    return data.target_users if has_table else named_users(data.spark)
+
+
+def _erase(data: Dataset, given: argparse.Namespace) -> DataFrame:
+    tables = layout_build.open_layouts(data, given.output_dir, given.database)
+    return erasure.erase_users(tables, named_users(data.spark, given.user), given.output_dir)
+
+
 JOBS: dict[str, Job] = {
+    "warehouse": lambda data, given: warehouse.run_warehouse(
+        data, given.output_dir, _targets(data, given), given.database
+    ),
     "batch": lambda data, given: ingest.run_batch(data, given.output_dir, given.database),
     "base-tables": lambda data, given: ingest.load_base_tables(data, given.output_dir, given.database, keep=True),
     "layouts": lambda data, given: layout_build.build_layouts(data, given.output_dir, given.database),
+    "erase-users": _erase,
+    "clean-snapshot": _folder_job(snapshot.build_clean_snapshot),
     "quarantine": _folder_job(ingest.quarantine_lines),
     "movie-means": _text_job(text_jobs.movie_mean_job, "ratings"),
     "user-activity": _text_job(text_jobs.user_activity_job, "ratings"),
     "genre-count": _text_job(text_jobs.genre_count_job, "movies"),
+    "top-movies": _ratings_text_job(text_jobs.top_movies_job),
+    "cooccurrence": _ratings_text_job(text_jobs.movie_cooccurrence_job),
     "analyses": lambda data, given: row_counts(reporting.run_analyses(data, given.output_dir)),
     "report": _folder_job(reporting.run_report_from_raw),
-    "recommendations": lambda data, given: reporting.run_recommendations(data, data.target_users, given.output_dir),
+    "recommendations": lambda data, given: reporting.run_recommendations(data, _targets(data, given), given.output_dir),
     "update-ratings": _folder_job(maintenance.update_current_ratings),
     "update-catalogue": _folder_job(maintenance.update_catalogue),
     "update-movie-stats": _folder_job(maintenance.update_movie_stats),
@@ -68,8 +94,12 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     job.add_argument("output_dir")
     job.add_argument("--database", default="reelvotes", help="where a job declares its tables")
     job.add_argument("--replace", action="store_true", help="let a single text job write over its earlier output")
+    job.add_argument("--user", type=int, action="append", help="a user to recommend for or to erase; may be repeated")
     job.set_defaults(output=None)
-    return parser.parse_args(argv)
+    given = parser.parse_args(argv)
+    if given.command == "job" and given.name == "erase-users" and not given.user:
+        parser.error("erase-users needs at least one --user")
+    return given
 
 
 def run(spark: SparkSession, given: argparse.Namespace) -> None:

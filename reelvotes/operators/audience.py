@@ -9,7 +9,7 @@ from reelvotes.functions.means import added_totals, mean, vote_totals
 from reelvotes.operators.genres import known_genre_sets, known_genres
 from reelvotes.operators.joins import lookup
 from reelvotes.operators.ranking import first_per_group, top_k_per_group
-from reelvotes.operators.votes import latest_votes, movie_totals, valid_votes
+from reelvotes.operators.votes import count_by, latest_votes, movie_totals, valid_votes
 from reelvotes.workspace import materialize
 
 
@@ -134,3 +134,21 @@ def weighted_top_movies_per_genre(
     return top_k_per_group(listed, ["genre"], ["-weighted_rating", "movie_id"], k).select(
         "genre", "rank", *scored.columns
     )
+
+
+def rater_cohort_retention(ratings: DataFrame) -> DataFrame:
+    """For the users who first voted in each UTC month, how many voted, and how often, in that and each later month.
+
+    Votes are counted per user and month first, so neither window holds more rows than there are months.
+    """
+    dated = ratings.where(F.col("user_id").isNotNull() & has_valid_time())
+    months_since = "12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month)"
+    cohort_users = "max(active_users) OVER (PARTITION BY cohort_month)"
+    return (
+        count_by(dated.withColumn("month", F.trunc(day_rated(), "month")), "user_id", "month", name="votes")
+        .selectExpr("*", "min(month) OVER (PARTITION BY user_id) AS cohort_month")
+        .groupBy("cohort_month", F.expr(f"{months_since} AS months_since"))
+        .agg(F.expr("count(*) AS active_users"), F.expr("sum(votes) AS num_ratings"))
+        .selectExpr("cohort_month", "months_since", f"{cohort_users} AS cohort_users", "active_users", "num_ratings")
+        .withColumn("retention", F.expr("active_users / cohort_users"))
+    )

@@ -90,3 +90,20 @@ scored AS (
     FROM votes GROUP BY movie_id)
 SELECT genre, {sql.rank("weighted_rating DESC, movie_id", "genre")}, scored.*
 FROM scored JOIN {sql.KNOWN_GENRES} USING (movie_id) QUALIFY rank <= 10"""
+
+
+def rater_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raters by the month of their first vote, and how many of them come back in each later month."""
+    return audience.rater_cohort_retention(Dataset(spark, data_dir).ratings)
+
+
+RATER_COHORT_RETENTION_SQL = f"""
+WITH dated AS (
+    SELECT user_id, date_trunc('month', {sql.DAY_RATED})::DATE AS month_start FROM ratings
+    WHERE user_id IS NOT NULL AND {sql.VALID_TIME}),
+cohorts AS (
+    SELECT user_id, min(month_start) AS cohort_month, count(*) OVER (PARTITION BY min(month_start)) AS cohort_users
+    FROM dated GROUP BY user_id)
+SELECT cohort_month, date_diff('month', cohort_month, month_start)::INT AS months_since, cohort_users,
+    count(DISTINCT user_id) AS active_users, count(*) AS num_ratings, active_users / cohort_users AS retention
+FROM dated JOIN cohorts USING (user_id) GROUP BY cohort_month, month_start, cohort_users"""

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from reelvotes.operators import quality, rejects
 from reelvotes.operators.joins import union_all
-from reelvotes.plans import ingest
+from reelvotes.plans import ingest, snapshot, warehouse
 from reelvotes.queries import sql_terms as sql
+from reelvotes.queries.recommendations import RECOMMENDATION_RUN_SQL
 from reelvotes.queries.text_jobs import MOVIE_COOCCURRENCE_JOB_SQL, MOVIE_MEAN_JOB_SQL, TOP_MOVIES_JOB_SQL
 from reelvotes.schemas import BASE_TABLES, column_types
 from reelvotes.session import run_concurrently
@@ -206,3 +207,40 @@ WITH entries AS (
 SELECT title_key, movie_id, min(movie_id) OVER same AS first_movie_id, num_ratings,
     (sum(num_ratings) OVER same)::BIGINT AS combined_ratings
 FROM entries WHERE title_key <> '' WINDOW same AS (PARTITION BY title_key) QUALIFY count(*) OVER same > 1"""
+
+
+def clean_snapshot_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the three tables into a snapshot that joins cleanly, and say what became of each vote."""
+    return snapshot.build_clean_snapshot(Dataset(spark, data_dir), new_folder(spark, "snapshot"))
+
+
+CLEAN_SNAPSHOT_BUILD_SQL = r"""
+WITH titles AS (
+    SELECT movie_id, min(nullif(trim(regexp_replace(lower(title), '[ \t\x{A0}]+', ' ', 'g'), ' '), '')) AS title_key
+    FROM movies WHERE movie_id IS NOT NULL GROUP BY movie_id),
+clean AS (
+    SELECT movie_id, if(title_key IS NULL, movie_id, min(movie_id) OVER (PARTITION BY title_key)) AS clean_movie_id
+    FROM titles),
+checked AS (
+    SELECT ratings.*, clean_movie_id, CASE
+        WHEN user_id IS NULL OR movie_id IS NULL THEN 'missing_id'
+        WHEN rating IS NULL OR rating NOT BETWEEN 1 AND 5 THEN 'bad_rating'
+        WHEN clean_movie_id IS NULL THEN 'unknown_movie'
+        WHEN user_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL) THEN 'unknown_user' END AS fault
+    FROM ratings LEFT JOIN clean USING (movie_id))
+SELECT * EXCLUDE fault, coalesce(fault, if(row_number() OVER same_vote = 1, 'kept', 'superseded')) AS status
+FROM checked
+WINDOW same_vote AS (PARTITION BY user_id, clean_movie_id, fault ORDER BY timestamp_val DESC, rating DESC, movie_id)"""
+
+
+def warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the three raw files: declare the tables, build their layouts, store the analyses and recommend movies."""
+    data = Dataset(spark, data_dir)
+    return warehouse.run_warehouse(
+        data, new_folder(spark, "warehouse"), data.target_users, new_database(spark, "warehouse")
+    )
+
+
+WAREHOUSE_RUN_SQL = f"""
+WITH ratings AS ({SCAN_RATINGS_SQL}), movies AS ({SCAN_MOVIES_SQL})
+FROM ({RECOMMENDATION_RUN_SQL})"""

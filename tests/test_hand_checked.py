@@ -4,7 +4,7 @@ import pytest
 
 from reelvotes import cli
 from reelvotes.operators import analyses
-from reelvotes.operators.votes import movie_totals
+from reelvotes.operators.votes import latest_votes, movie_totals
 from reelvotes.queries import all_queries
 from reelvotes.recommend.by_genre import recommend_by_genre
 from reelvotes.recommend.collaborative import recommend_collaborative, similar_users
@@ -53,11 +53,15 @@ EXPECTED = {
 }
 
 
+def write_files(folder, files):
+    for name, lines in files.items():
+        (folder / name).write_text("\n".join(lines), encoding="latin-1")
+
+
 @pytest.fixture(scope="module")
 def site(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("raw")
-    for name, lines in FILES.items():
-        (folder / name).write_text("\n".join(lines), encoding="latin-1")
+    write_files(folder, FILES)
     return Dataset(spark, str(folder))
 
 
@@ -116,3 +120,34 @@ def test_command_line_runs_sql_over_what_each_reader_keeps(spark, site, tmp_path
     output = str(tmp_path / "result")
     cli.run(spark, cli.parse_arguments(["sql", statement, site.folder, "--reader", reader, "--output", output]))
     assert rows_of(spark.read.parquet(output)) == [(joined_votes,)]
+
+
+@pytest.mark.parametrize(
+    ("job", "folder", "lines"),
+    [("top-movies", "top_movies", []), ("cooccurrence", "cooccurrence", ["1\t2\t2", "1\t3\t3", "1\t4\t2"])],
+)
+def test_command_line_runs_a_single_text_job(spark, site, tmp_path, job, folder, lines):
+    cli.run(spark, cli.parse_arguments(["job", job, site.folder, str(tmp_path)]))
+    stored = sorted(line for part in tmp_path.glob(f"{folder}/part-*") for line in part.read_text().splitlines())
+    assert (tmp_path / folder / "_SUCCESS").exists() and stored[:3] == lines
+
+
+@pytest.mark.parametrize(("options", "expected"), [([], [(1, 3)]), (["--user", "4", "--user", "404"], [(4, 5)])])
+def test_command_line_recommends_to_named_users_from_the_raw_files(spark, tmp_path, options, expected):
+    likes = [
+        (first + fan, movie) for first, movies in [(10, (1, 3)), (20, (6, 5))] for fan in range(5) for movie in movies
+    ]
+    votes = [f"{user}::{movie}::5::0" for user, movie in [*likes, (4, 6)]]
+    write_files(tmp_path, FILES | {"ratings.dat": FILES["ratings.dat"] + votes})
+    cli.run(spark, cli.parse_arguments(["job", "recommendations", str(tmp_path), str(tmp_path / "out"), *options]))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/collaborative").select("target_id", "movie_id")) == expected
+
+
+def test_half_stars_give_the_same_mean_through_typed_line_and_stored_tables(spark, tmp_path):
+    write_files(tmp_path, FILES | {"ratings.dat": ["1::3::3.5::2", "1::3::4.5::1", "1::3::0.5::3"]})
+
+    def means(name):
+        return rows_of(all_queries()[name](spark, str(tmp_path)).selectExpr("round(avg_rating, 2)"))
+
+    assert means("genre_rating_summary") == means("movie_mean_job") == means("ratings_by_gender_age") == [(2.83,)]
+    assert rows_of(latest_votes(Dataset(spark, str(tmp_path)).ratings)) == [(1, 3, 3.5, 2)]

@@ -3,12 +3,12 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from reelvotes.plans import ingest, reporting, text_jobs
+from reelvotes.plans import ingest, reporting, snapshot, text_jobs, warehouse
 from reelvotes.queries import all_queries, defining_sql
 from reelvotes.sources import catalog
 from reelvotes.sources.dataset import Dataset
 from reelvotes.workspace import new_database
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -100,3 +100,32 @@ def test_the_favourites_view_is_replaced(spark, data):
     spark.range(1).createOrReplaceTempView("user_favorites")
     reporting.declare_favorites(data.ratings)
     assert_is_result_of(spark.sql("SELECT * FROM user_favorites"), data, "user_favorites")
+
+
+def test_recommendations_replace_those_of_an_earlier_run(spark, data, small_dir, tmp_path):
+    earlier = Dataset(spark, small_dir)
+    assert not reporting.run_recommendations(earlier, earlier.target_users, str(tmp_path)).isEmpty()
+    assert_is_result_of(
+        reporting.run_recommendations(data, data.target_users, str(tmp_path)), data, "recommendation_run"
+    )
+
+
+def test_the_warehouse_run_stores_every_stage_and_can_be_repeated(spark, data, tmp_path):
+    database = new_database(spark, "warehouse")
+    for _ in range(2):
+        lists = warehouse.run_warehouse(data, str(tmp_path), data.target_users, database)
+    assert_is_result_of(lists, data, "warehouse_run")
+    assert_is_result_of(spark.table(f"{database}.ratings_bucketed"), data, "scan_ratings")
+    assert_is_result_of(spark.read.parquet(str(tmp_path / "table_counts")), data, "base_tables_load")
+    assert len(list(tmp_path.glob("analyses/*/_SUCCESS"))) == 10
+
+
+def test_the_clean_snapshot_replaces_an_earlier_one_and_joins_without_loss(spark, data, small_dir, tmp_path):
+    snapshot.build_clean_snapshot(Dataset(spark, small_dir), str(tmp_path))
+    judged, clean = snapshot.build_clean_snapshot(data, str(tmp_path)), Dataset(spark, str(tmp_path))
+    joined = clean.ratings.join(clean.movies, "movie_id").join(clean.users, "user_id")
+    kept = judged.where("status = 'kept'").select("user_id", "clean_movie_id", "rating", "timestamp_val")
+    assert_same_rows(joined.select(data.ratings.columns), rows_of(kept))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), rows_of(judged.where("status != 'kept'")))
+    clean_ids = spark.read.parquet(str(tmp_path / "movie_id_map")).select("clean_movie_id").distinct()
+    assert_same_rows(clean.movies.select("movie_id"), rows_of(clean_ids))
