@@ -1,5 +1,6 @@
 """A quality classifier: regularised quadratic discriminant analysis (Friedman, JASA 1989) of text statistics."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
@@ -24,7 +25,7 @@ BYTE_CLASSES = {
 FEATURES = ("log_words", "log_word_length", "short_words", "long_words", "repeated_words", "repeated_phrases", *BYTE_CLASSES)
 
 # The pairs of (weight of the pooled covariance, weight of the diagonal) that cross-validation chooses from.
-SHRINKAGE_GRID = tuple(product((0.0, 0.03, 0.1, 0.3, 0.6), (0.01, 0.03, 0.1, 0.3)))
+SHRINKAGE_GRID = tuple(product((0.0, 0.2, 0.4, 0.6, 0.8), (0.01, 0.03, 0.1, 0.3)))
 NUM_FOLDS = 3
 
 
@@ -109,7 +110,11 @@ def _fold_moments(examples: DataFrame) -> np.ndarray:
 
 
 def _best_shrinkage(examples: DataFrame, moments: np.ndarray) -> tuple[float, float]:
-    """The pair in :data:`SHRINKAGE_GRID` with the least squared error on folds that it was not fitted on."""
+    """The pair in :data:`SHRINKAGE_GRID` that does best on folds that it was not fitted on.
+
+    Of those within one standard error of the least squared error, the most pooled wins. The bad class is the
+    wider one, so without pooling any text of an unfamiliar kind would fall to it.
+    """
     others = [np.delete(moments, fold, axis=0).sum(axis=0) for fold in range(NUM_FOLDS)]
     trials = [[Discriminant.from_moments(rest, *pair) for rest in others] for pair in SHRINKAGE_GRID]
 
@@ -120,9 +125,11 @@ def _best_shrinkage(examples: DataFrame, moments: np.ndarray) -> tuple[float, fl
             squared = [np.square(models[fold].probability(features) - labels).sum() for models in trials]
             yield pa.record_batch({"trial": np.arange(len(trials)), "error": squared})
 
-    totals = examples.mapInArrow(errors, "trial long, error double").groupBy("trial").agg(F.sum("error").alias("error"))
-    best = totals.orderBy(F.round("error", 3), F.desc("trial")).first()
-    return SHRINKAGE_GRID[best["trial"] if best else -1]
+    summed = examples.mapInArrow(errors, "trial long, error double").groupBy("trial").sum("error").collect()
+    totals = dict.fromkeys(SHRINKAGE_GRID, 0.0) | {SHRINKAGE_GRID[trial]: round(error, 3) for trial, error in summed}
+    least = min(totals.values())
+    good = (pair for pair, error in totals.items() if error <= least + math.sqrt(least + 1))
+    return min(good, key=lambda pair: (-pair[0], totals[pair]))
 
 
 def _features(text: Column) -> Column:
