@@ -8,7 +8,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelvotes.operators.counts import row_counts
-from reelvotes.plans import erasure, ingest, layout_build, maintenance, reporting, snapshot, text_jobs, training, warehouse
+from reelvotes.plans import (
+    erasure,
+    ingest,
+    layout_build,
+    maintenance,
+    reporting,
+    snapshot,
+    text_jobs,
+    training,
+    warehouse,
+)
 from reelvotes.queries import all_queries
 from reelvotes.recommend.targets import named_users
 from reelvotes.session import build_session
