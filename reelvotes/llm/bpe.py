@@ -4,10 +4,11 @@ A rolling hash cuts texts where their content says, so a passage yields the same
 The cuts ignore words, so the tokens at each join are repaired by encoding the text around it again.
 """
 
+from array import array
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import lru_cache
-from itertools import accumulate, islice, pairwise
-from struct import pack
+from hashlib import sha256
+from itertools import accumulate, chain, count, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from reelvotes.llm.batches import list_array, offsets_of, rolling_hashes, slices
-from reelvotes.llm.corpus import valid_text
-from reelvotes.llm.vocabulary import CACHE_ENTRIES, Vocabulary, share_vocabulary
+from reelvotes.llm.corpus import settle, whole_text
+from reelvotes.llm.vocabulary import Memo, Vocabulary, share_vocabulary
+from reelvotes.schemas import column_types
 
 HASH_WINDOW_BYTES = 16
 # How many chunks a task remembers beyond those that the whole job shares, and the longest that it does.
@@ -33,7 +35,7 @@ ROWS_DECODED_AT_ONCE = 128
 WORD_END = regex.compile(r"(?<=\S)\s")
 WORD_END_FROM_RIGHT = regex.compile(WORD_END.pattern, regex.REVERSE)
 
-# From a text to its ids, packed as little-endian 32-bit integers.
+# From a text to its ids, packed as 32-bit integers.
 Encode = Callable[[str], bytes]
 
 
@@ -54,14 +56,12 @@ def word_encoder(vocabulary: Vocabulary) -> Encode:
     """An exact encoder that remembers recent words."""
     tokenize = vocabulary.library.model.tokenize
 
-    @lru_cache(CACHE_ENTRIES)
-    def of_word(word: str) -> bytes:
-        ids = []
-        for piece in vocabulary.pieces(word):
-            ids += [piece] if isinstance(piece, int) else [token.id for token in tokenize(piece)]
-        return pack(f"<{len(ids)}I", *ids)
+    def of_piece(piece: str | int) -> bytes:
+        return array("I", [piece] if isinstance(piece, int) else [token.id for token in tokenize(piece)]).tobytes()
 
-    return lambda text: b"".join(map(of_word, vocabulary.words(text)))
+    by_piece = Memo(of_piece).__getitem__
+    by_word = Memo(lambda word: b"".join(map(by_piece, vocabulary.pieces(word)))).__getitem__
+    return lambda text: b"".join(map(by_word, vocabulary.words(text)))
 
 
 def cut_chunks(column: pa.Array, mean_bytes: int) -> Iterator[list[list[bytes]]]:
@@ -107,115 +107,133 @@ def join_chunks(chunks: list[str], encoded: Iterable[EncodedChunk | None], encod
     return b"".join(ids for _, _, ids in accepted) + closing
 
 
-def shared_chunks(
-    documents: DataFrame, definition: Broadcast[str], mean_bytes: int, max_bytes: int
-) -> dict[str, EncodedChunk]:
-    """Count all chunks of the corpus, and encode the most repeated ones, up to ``max_bytes`` of text."""
-    texts = documents.select(valid_text().alias("text"))
+def _as_text(chunk: bytes) -> str:
+    return chunk.decode(errors="replace")
 
-    def digest(chunk: bytes) -> int:
-        return xxh3_64_intdigest(chunk) >> 1
 
-    def every_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
-        for batch in batches:
-            for chunked in cut_chunks(batch["text"], mean_bytes):
-                yield [chunk for chunks in chunked for chunk in chunks]
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunks in filter(None, every_chunk(batches)):
-            yield pa.record_batch({"digest": list(map(digest, chunks)), "size": list(map(len, chunks))})
-
-    repeated = texts.mapInArrow(describe, "digest long, size long").groupBy("digest", "size").count().where("count > 1")
-    most = repeated.orderBy(F.desc("count"), "digest").limit(max_bytes // mean_bytes).collect()
-    totals = accumulate(row["size"] for row in most)
-    wanted = frozenset(row["digest"] for row, total in zip(most, totals) if total <= max_bytes)
-    if not wanted:
-        return {}
+def shared_chunks(documents: DataFrame, definition: Broadcast[str], mean_bytes: int, max_bytes: int) -> dict[str, tuple]:
+    """Count all chunks of the corpus, and encode the most repeated ones, up to ``max_bytes`` of text.
+
+    Only digests are counted. A chunk's text travels once from each task that meets it twice, as some task does
+    if the chunk is common.
+    """
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = {chunk for chunks in every_chunk(batches) for chunk in chunks if digest(chunk) in wanted}
-        yield pa.record_batch({"chunk": pa.array(found, pa.string())})
+    def sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Memo(lambda digest: count(1))
+        for chunked in (chunked for batch in batches for chunked in cut_chunks(batch["text"], mean_bytes)):
+            chunks = list(chain.from_iterable(chunked))
+            digests = [xxh3_64_intdigest(chunk) >> 1 for chunk in chunks]
+            again = [chunk if next(seen[digest]) == 2 else None for digest, chunk in zip(digests, chunks)]
+            yield pa.record_batch({"digest": pa.array(digests, pa.int64()), "chunk": pa.array(again, pa.binary())})
 
     def encode_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(Vocabulary(definition.value))
         for batch in batches:
-            encoded = ((chunk, encode_chunk(chunk, encode)) for chunk in batch["chunk"].to_pylist())
+            encoded = ((chunk, encode_chunk(chunk, encode)) for chunk in map(_as_text, batch["chunk"].to_pylist()))
             if rows := [{"chunk": chunk, **parts._asdict()} for chunk, parts in encoded if parts]:
                 yield pa.RecordBatch.from_pylist(rows)
 
+    chunks = documents.select(whole_text().alias("text")).mapInArrow(sightings, "digest long, chunk binary")
+    # A few thousand ranks at most, so that their sizes can be collected to choose where to stop.
+    rank = F.expr("int(4 * log2(count(*))) * 64 + digest % 64 AS rank")
+    repeated = settle(chunks.groupBy("digest").agg(rank, F.max("chunk").alias("chunk")).dropna())
+    sizes = sorted(repeated.groupBy("rank").agg(F.sum(F.length("chunk"))).collect(), reverse=True)
+    n_ranks = bisect_right(list(accumulate(size for _, size in sizes)), max_bytes)
+    if not n_ranks:
+        return {}
     # Each task must load the vocabulary, which is worth its while for a few megabytes of text.
-    distinct = texts.mapInArrow(fetch, "chunk string").distinct().coalesce(1 + max_bytes // (2 << 20))
+    chosen = repeated.where(F.col("rank") >= sizes[n_ranks - 1]["rank"]).repartition(1 + max_bytes // (2 << 20))
     schema = "chunk string, head long, first binary, middle binary, last binary, tail long"
-    return {chunk: EncodedChunk(*parts) for chunk, *parts in distinct.mapInArrow(encode_each, schema).collect()}
+    return {chunk: tuple(parts) for chunk, *parts in chosen.mapInArrow(encode_each, schema).collect()}
 
 
 def chunk_encoder(vocabulary: Vocabulary, shared: Mapping[str, tuple]) -> Callable[[list[bytes]], bytes]:
     """A function from a text's chunks to its ids, which encodes only chunks that are neither shared nor recent."""
     encode = word_encoder(vocabulary)
-    encode_recent = lru_cache(RECENT_CHUNKS)(encode_chunk)
+    recent = Memo(lambda chunk: encode_chunk(chunk, encode), RECENT_CHUNKS)
 
     def find(chunk: str) -> EncodedChunk | None:
         if chunk in shared:
             return EncodedChunk(*shared[chunk])
-        return (encode_recent if len(chunk) <= MAX_RECENT_CHARS else encode_chunk)(chunk, encode)
+        return recent[chunk] if len(chunk) <= MAX_RECENT_CHARS else encode_chunk(chunk, encode)
 
     def encode_text(raw_chunks: list[bytes]) -> bytes:
-        chunks = [chunk.decode() for chunk in raw_chunks]
+        chunks = list(map(_as_text, raw_chunks))
         return join_chunks(chunks, map(find, chunks), encode)
 
     return encode_text
 
 
+def list_decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """A function from lists of ids to texts. A vocabulary without a decoder gives its tokens joined by spaces."""
+    library = vocabulary.library
+    # The last entry is null and stands for every unknown id.
+    tokens = pa.array(map(library.id_to_token, range(max(library.get_vocab().values()) + 2)))
+
+    def decode(lists: pa.Array) -> pa.Array:
+        found = tokens.take(np.minimum(lists.flatten().fill_null(-1).to_numpy().astype(np.uint32), len(tokens) - 1))
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        if found.null_count:
+            found, offsets = found.drop_null(), offsets_of(found.is_valid().to_numpy(zero_copy_only=False))[offsets]
+        if library.decoder is None:
+            return pc.binary_join(list_array(offsets, found), " ")
+        symbols = pc.binary_join(list_array(offsets, found), "")
+        return pa.array([library.decoder.decode([joined]) for joined in symbols.to_pylist()])
+
+    return decode
+
+
 def encode_documents(
     documents: DataFrame,
     vocabulary_file: str,
     folder: str | None = None,
+    round_trip: bool = False,
     mean_chunk_bytes: int = 512,
     max_shared_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Add ``token_ids``: what the ``tokenizers`` library gives the whole text when it adds no tokens of its own.
 
+    With ``round_trip``, the same pass also adds ``ids_sha256``, over the ids as little-endian 32-bit integers, and
+    ``decoded`` as in :func:`decode_documents`. A null or empty text has no ids, and bytes that are not UTF-8 count
+    as U+FFFD.
+
     The most repeated chunks of the corpus, ``max_shared_bytes`` of them at most, are encoded once and broadcast.
     Any other chunk is encoded by the task that meets it, and reused there, so no document is shuffled.
-    Neither size changes the ids. A null or empty text has none.
+    Neither size changes the ids.
     """
     spark = documents.sparkSession
     definition = share_vocabulary(spark, vocabulary_file, folder)
-    found = shared_chunks(documents, definition, mean_chunk_bytes, max_shared_bytes)
-    shared = spark.sparkContext.broadcast({chunk: tuple(parts) for chunk, parts in found.items()})
+    shared = spark.sparkContext.broadcast(shared_chunks(documents, definition, mean_chunk_bytes, max_shared_bytes))
+    schema = "token_ids array<int>" + ", ids_sha256 string, decoded string" * round_trip
+    names = list(column_types(schema))
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_text = chunk_encoder(Vocabulary(definition.value), shared.value)
-        for texts in batches:
-            for chunked in cut_chunks(texts, mean_chunk_bytes):
-                packed = list(map(encode_text, chunked))
-                yield list_array(offsets_of([len(ids) // 4 for ids in packed]), np.frombuffer(b"".join(packed), "<i4"))
+    @F.arrow_udf(schema)
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = Vocabulary(definition.value)
+        encode_text, decode = chunk_encoder(vocabulary, shared.value), list_decoder(vocabulary)
+        for chunked in (chunked for texts in batches for chunked in cut_chunks(texts, mean_chunk_bytes)):
+            ids = [np.frombuffer(encode_text(chunks), np.int32) for chunks in chunked]
+            columns = [list_array(offsets_of(list(map(len, ids))), np.concatenate(ids))]
+            if round_trip:
+                columns += [pa.array([sha256(own.astype("<u4")).hexdigest() for own in ids]), decode(columns[0])]
+            yield pa.StructArray.from_arrays(columns, names)
 
-    return documents.withColumn("token_ids", token_ids(valid_text()))
+    results = documents.withColumn("token_ids", encoded(whole_text()))
+    return results.withColumns({name: F.col("token_ids")[name] for name in names})
 
 
 def decode_documents(encoded: DataFrame, vocabulary_file: str, folder: str | None = None) -> DataFrame:
     """Add ``decoded``: what the ``tokenizers`` library makes of ``token_ids`` when it keeps special tokens.
 
-    A vocabulary without a decoder gives its tokens joined by spaces. Null lists decode to the empty text,
-    and null or unknown ids are skipped.
+    Null lists decode to the empty text, and null or unknown ids are skipped.
     """
     definition = share_vocabulary(encoded.sparkSession, vocabulary_file, folder)
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        library = Vocabulary(definition.value).library
-        tokens, ids = map(pa.array, zip(*library.get_vocab().items()))
-        for batch in batches:
-            for first in range(0, len(batch), ROWS_DECODED_AT_ONCE):
-                lists = batch.slice(first, ROWS_DECODED_AT_ONCE)
-                found = tokens.take(pc.index_in(lists.flatten(), ids.cast(pa.int32())))
-                known_before = offsets_of(found.is_valid().to_numpy(zero_copy_only=False))
-                offsets = known_before[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
-                joined = pc.binary_join(list_array(offsets, found.drop_null()), "" if library.decoder else " ")
-                if library.decoder:
-                    joined = pa.array([library.decoder.decode([symbols]) for symbols in joined.to_pylist()])
-                yield joined
+        decode = list_decoder(Vocabulary(definition.value))
+        for lists in batches:
+            for first in range(0, len(lists), ROWS_DECODED_AT_ONCE):
+                yield decode(lists.slice(first, ROWS_DECODED_AT_ONCE))
 
     return encoded.withColumn("decoded", decoded("token_ids"))

@@ -4,13 +4,10 @@ The results are audit tables: counts and digests stand in for rewritten texts. W
 result, that SQL follows the query as ``<NAME>_SQL``, and the tests compare the two.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelvotes.llm.bpe import decode_documents, encode_documents
+from reelvotes.llm.bpe import encode_documents
 from reelvotes.llm.corpus import read_table
 from reelvotes.llm.decontamination import find_leaks, flag_contaminated
 from reelvotes.llm.jaccard_join import JaccardJoin
@@ -101,18 +98,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), VOCABULARY_FILE)
-    return decode_documents(encoded, VOCABULARY_FILE).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), VOCABULARY_FILE, round_trip=True)
+    return encoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Counting BPE tokens without producing them."""
 
 from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelvotes.llm.corpus import valid_text
-from reelvotes.llm.vocabulary import CACHE_ENTRIES, Vocabulary, share_vocabulary
+from reelvotes.llm.vocabulary import Memo, Vocabulary, share_vocabulary
 
 
 def count_merges(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> int:
@@ -44,17 +43,14 @@ def count_merges(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int,
 def token_counter(vocabulary: Vocabulary) -> Callable[[str], int]:
     """A function that counts a text's tokens, as its symbols less its merges, and remembers recent words."""
 
-    @lru_cache(CACHE_ENTRIES)
     def in_piece(piece: str | int) -> int:
         if isinstance(piece, int):
             return 1
         return len(piece) - count_merges(vocabulary.symbols(piece), vocabulary.merges)
 
-    @lru_cache(CACHE_ENTRIES)
-    def in_word(word: str) -> int:
-        return sum(map(in_piece, vocabulary.pieces(word)))
-
-    return lambda text: sum(map(in_word, vocabulary.words(text)))
+    by_piece = Memo(in_piece).__getitem__
+    by_word = Memo(lambda word: sum(map(by_piece, vocabulary.pieces(word)))).__getitem__
+    return lambda text: sum(map(by_word, vocabulary.words(text)))
 
 
 def count_tokens(documents: DataFrame, vocabulary_file: str, folder: str | None = None) -> DataFrame:

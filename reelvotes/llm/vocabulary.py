@@ -2,7 +2,8 @@
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Hashable, Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -12,14 +13,25 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 MAX_FILE_BYTES = 64 << 20
-# How many words, and how many pieces, a task remembers the tokens of.
-CACHE_ENTRIES = 1 << 18
 
 # The two split patterns that are supported: one drops white space, the other puts a space in front of its word.
 SPACE_DROPPING_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SPACE_KEEPING_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+class Memo(dict):
+    """The results of ``compute`` by argument. It starts afresh when full, so that a hit costs no bookkeeping."""
+
+    def __init__(self, compute: Callable, max_entries: int = 650_000) -> None:
+        self._compute, self._max_entries = compute, max_entries
+
+    def __missing__(self, key: Hashable) -> object:
+        if len(self) >= self._max_entries:
+            self.clear()
+        result = self[key] = self._compute(key)
+        return result
+
+
 def share_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> Broadcast[str]:
     """Send the file ``name`` in ``folder``, by default ``$TOKENIZER_DIR``, to the executors."""
     path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
@@ -58,6 +70,15 @@ def _split_pattern(settings: dict) -> str:
     return patterns[0]
 
 
+def _for_latin_1(pattern: str) -> re.Pattern:
+    """A split pattern with its Unicode classes spelt out for Latin-1, where every version of Unicode agrees."""
+
+    def members(character_class: re.Match) -> str:
+        return f"[{re.escape(''.join(regex.findall(character_class[0], bytes(range(256)).decode('latin-1'))))}]"
+
+    return re.compile(re.sub(r"\[.*?\]|\\p\{.\}|\\[sS]", members, pattern))
+
+
 class Vocabulary:
     """Cuts text into words, and words into the pieces inside which symbols merge.
 
@@ -67,15 +88,16 @@ class Vocabulary:
 
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)
-        self._pattern = regex.compile(_split_pattern(settings))
+        self._pattern = _split_pattern(settings)
+        self._latin_pieces = _for_latin_1(self._pattern).findall
         self._model = settings["model"]
         self.library = Tokenizer.from_str(definition)
         self._normalize = self.library.normalizer.normalize_str if self.library.normalizer else str
         self._fold_case = str.lower if self._normalize("A") == "a" else str
         self._special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        specials = "|".join(map(regex.escape, sorted(self._special_ids, key=len, reverse=True))) or "(?!)"
-        self._around_specials = regex.compile(f"({specials})").split
-        self._needs_library = regex.compile(rf"[^\x00-\xff]|{specials}").search
+        specials = "|".join(map(re.escape, sorted(self._special_ids, key=len, reverse=True))) or "(?!)"
+        self._around_specials = re.compile(f"({specials})").split
+        self._needs_library = re.compile(rf"[^\x00-\xff]|{specials}").search
         self._spaced_words = regex.compile(r"\s*+\S+|\s+").findall
         # Printable bytes stand for themselves, and the others for the code points from 256 on.
         unprintable = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
@@ -83,7 +105,7 @@ class Vocabulary:
 
     def words(self, text: str) -> list[str]:
         """Parts of ``text`` whose tokens, one after the other, are those of the whole."""
-        if self._pattern.pattern == SPACE_DROPPING_PATTERN:
+        if self._pattern == SPACE_DROPPING_PATTERN:
             return text.replace("\n", " ").split(" ")
         return self._spaced_words(text)
 
@@ -91,8 +113,9 @@ class Vocabulary:
         """The pieces of a word. A special token among them is given as its id."""
         if self._needs_library(word):
             return list(self._library_pieces(word))
-        # Every version of Unicode agrees on Latin-1, so here the library's own, slower tables are not needed.
-        found = self._pattern.findall(self._fold_case(word))
+        found = self._latin_pieces(self._fold_case(word))
+        if word.isascii() and word.isprintable() and " " not in word:
+            return found
         return [piece.encode().decode("latin-1").translate(self._byte_symbols) for piece in found]
 
     def symbols(self, piece: str) -> list[int]:

@@ -93,8 +93,9 @@ def test_decoding_skips_null_and_unknown_ids(spark, file_name, vocabulary):
 
 
 def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark, file_name, vocabulary):
-    counted = count_tokens(spark.sql("SELECT string(X'61FF62') AS text"), file_name).select("n_tokens")
-    assert rows_of(counted) == [(len(library_ids(vocabulary.library, "a�b")),)]
+    counted = count_tokens(spark.sql("SELECT string(X'61FF62') AS text"), file_name)
+    ids = library_ids(vocabulary.library, "a\N{REPLACEMENT CHARACTER}b")
+    assert rows_of(bpe.encode_documents(counted, file_name).select("n_tokens", "token_ids")) == [(len(ids), ids)]
 
 
 def test_a_vocabulary_that_does_not_split_by_words_is_refused(vocabulary):
