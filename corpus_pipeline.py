@@ -8,7 +8,7 @@ A null text counts as empty, nulls in other columns pass through, and an empty t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelvotes.llm.bpe import decode_documents, encode_documents
+from reelvotes.llm.bpe import encode_documents
 from reelvotes.llm.corpus import read_table, settle
 from reelvotes.llm.decontamination import drop_contaminated, find_leaks
 from reelvotes.llm.jaccard_join import drop_near_duplicates
@@ -49,8 +49,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each ``doc_id`` with its ``token_ids``, their number, and the text that they decode to."""
-    decoded = decode_documents(encode_documents(docs.select("doc_id", "text"), VOCABULARY_FILE), VOCABULARY_FILE)
-    return decoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "decoded")
+    encoded = encode_documents(docs.select("doc_id", "text"), VOCABULARY_FILE, round_trip=True)
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "decoded")
 
 
 STAGES = [
