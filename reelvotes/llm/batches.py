@@ -72,7 +72,7 @@ class Words:
     offsets: np.ndarray
 
     def shingles(self, width: int) -> list[np.ndarray]:
-        """Each text's distinct runs of ``width`` words as sorted hashes. Fewer words make one run, and none make none."""
+        """Each text's distinct runs of ``width`` words as sorted hashes. Fewer words, if any, make one run."""
         n_words = np.diff(self.offsets)
         counts = np.where(n_words > 0, np.maximum(n_words - width + 1, 1), 0)
         text, place = expand(counts)

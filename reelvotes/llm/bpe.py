@@ -111,7 +111,9 @@ def _as_text(chunk: bytes) -> str:
     return chunk.decode(errors="replace")
 
 
-def shared_chunks(documents: DataFrame, definition: Broadcast[str], mean_bytes: int, max_bytes: int) -> dict[str, tuple]:
+def shared_chunks(
+    documents: DataFrame, definition: Broadcast[str], mean_bytes: int, max_bytes: int
+) -> dict[str, tuple]:
     """Count all chunks of the corpus, and encode the most repeated ones, up to ``max_bytes`` of text.
 
     Only digests are counted. A chunk's text travels once from each task that meets it twice, as some task does

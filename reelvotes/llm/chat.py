@@ -52,7 +52,8 @@ def _fold(events: Column) -> Column:
 
     def message(live: Column) -> Column:
         role = F.coalesce(F.try_element_at(F.array_compact(events["role"]), F.lit(-1)), F.lit(""))
-        return F.when(live[0]["kind"] != "delete", F.struct(role.alias("role"), F.concat_ws("", live["text"]).alias("text")))
+        text = F.concat_ws("", live["text"])
+        return F.when(live[0]["kind"] != "delete", F.struct(role.alias("role"), text.alias("text")))
 
     return let(F.slice(events, F.array_max(resets) + 1, F.size(events)), message)
 
@@ -124,7 +125,9 @@ def parse_turns(formatted: Column) -> Column:
 
 def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
     """The unescaped text of all spans, with nothing between them."""
-    covered = F.transform(loss_spans, lambda span: F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
+    covered = F.transform(
+        loss_spans, lambda span: F.substring(formatted, span["start"] + 1, span["end"] - span["start"])
+    )
     return F.concat_ws("", F.transform(covered, lambda text: unescape(text)))
 
 
@@ -133,7 +136,9 @@ def digest_conversations(parts: DataFrame) -> DataFrame:
 
     This is for auditing an export. A digest needs its whole conversation in one row, which formatting does not.
     """
-    lines = F.transform(parse_turns(F.col("formatted")), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    lines = F.transform(
+        parse_turns(F.col("formatted")), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))
+    )
     loss = text_under_loss(F.col("formatted"), F.col("loss_spans"))
     whole = parts.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(F.struct("part", lines.alias("lines"), loss.alias("loss")))).alias("parts"),

@@ -43,7 +43,8 @@ def merge_spans(spans: Column) -> Column:
         return F.zip_with(first, last, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
     def unite(given: Column) -> Column:
-        return let(running(given["end"], F.greatest), lambda reach: let(given["start"], lambda starts: merged(starts, reach)))
+        reach = running(given["end"], F.greatest)
+        return let(given["start"], lambda starts: let(reach, lambda reached: merged(starts, reached)))
 
     return let(spans, unite)
 
@@ -52,8 +53,11 @@ def between_spans(data: Column, spans: Column, unit_bytes: int = 1) -> Column:
     """The parts of binary ``data`` before, between and after sorted, disjoint ``spans``, which count ``unit_bytes``."""
 
     def parts(whole: Column, given: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            return F.substring(whole, start * unit_bytes + 1, (end - start) * unit_bytes)
+
         starts = F.array_prepend(given["end"].cast("array<int>"), 0)
         ends = F.array_append(given["start"].cast("array<int>"), (F.length(whole) / unit_bytes).cast("int"))
-        return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start * unit_bytes + 1, (end - start) * unit_bytes))
+        return F.zip_with(starts, ends, part)
 
     return let(data, lambda whole: let(spans, lambda given: parts(whole, given)))

@@ -120,7 +120,8 @@ class SuffixQueue:
         return np.repeat(tails - firsts, counts) + np.arange(len(buckets))
 
     def _read_common(self, slots: np.ndarray) -> None:
-        self._common[slots] = _common_prefix(self._level.text, self._suffixes[slots - 1], self._suffixes[slots], self._cap)
+        before, suffixes = self._suffixes[slots - 1], self._suffixes[slots]
+        self._common[slots] = _common_prefix(self._level.text, before, suffixes, self._cap)
 
     def _induce_beyond(self, head: int, end: int, end_bucket: int) -> None:
         """Push what a block induces in later slots.
@@ -147,7 +148,8 @@ class SuffixQueue:
             shared[firsts] = np.minimum(shared[firsts], earlier) * (slots[firsts] > self._bounds[touched])
             self._common[slots] = shared
             self._last_source[touched] = popped[sources[np.roll(firsts, -1) - 1]]
-        last = np.searchsorted(np.minimum.accumulate(common[::-1])[::-1], np.arange(self._cap + 1, dtype=common.dtype), "right")
+        least_to_end = np.minimum.accumulate(common[::-1])[::-1]
+        last = np.searchsorted(least_to_end, np.arange(self._cap + 1, dtype=common.dtype), "right")
         self._last_within = np.where(last > 0, popped[last - 1], self._last_within)
 
     def _induce_within(self, head: int, end: int, end_bucket: int) -> None:
@@ -229,7 +231,7 @@ class Level:
         return suffixes, common[:-1]
 
     def _name_stretches(self) -> tuple[np.ndarray, int]:
-        """The rank of each stretch from a seed to the next, and how many differ. Unsorted seeds suffice to sort these."""
+        """The rank of each stretch from a seed to the next, and how many differ. Unsorted seeds induce these."""
         unsorted = (self._seeds[part] for part in self.scratch.blocks(len(self._seeds)))
         suffixes, _ = self._induce(((seeds, np.zeros_like(seeds)) for seeds in unsorted), cap=0)
         names, name, previous = self.scratch.zeros(len(self._seeds), self._index_type), 0, suffixes[0]

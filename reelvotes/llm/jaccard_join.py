@@ -34,7 +34,7 @@ def _similar(overlap: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percen
 
 
 def _form_families(ranked: DataFrame, percent: int) -> DataFrame:
-    """Each set's ``family``, named by a pivot that it is linked to or by itself, and what it has ``added`` and ``removed``.
+    """Each set's ``family`` (a pivot that it is linked to, or itself), and what it has ``added`` and ``removed``.
 
     Signatures only suggest pivots, preferring sets with few shingles of their own. A poor suggestion costs time,
     never a link.
@@ -44,7 +44,8 @@ def _form_families(ranked: DataFrame, percent: int) -> DataFrame:
     suggested = lookup(signed, central, "signature").select("set_id", "family").distinct()
     pivots = ranked.selectExpr("set_id AS family", "size AS pivot_size", "shared AS pivot")
     tried = lookup(lookup(suggested, ranked.drop("signatures"), "set_id"), pivots, "family")
-    linked = tried.where(_similar(F.size(F.array_intersect("shared", "pivot")), F.col("size"), F.col("pivot_size"), percent))
+    overlap = F.size(F.array_intersect("shared", "pivot"))
+    linked = tried.where(_similar(overlap, F.col("size"), F.col("pivot_size"), percent))
     options = linked.selectExpr(
         "set_id",
         "size",
@@ -106,7 +107,9 @@ def _candidate_families(ranked: DataFrame, members: DataFrame, percent: int, lis
     row, column = "pmod(xxhash64(family), n_rows)", "pmod(xxhash64(family), n_columns)"
     indexing = f"transform(sequence(0, n_columns - 1), c -> struct({row} AS row, c AS col, false AS probes))"
     probing = f"transform(sequence(0, n_rows - 1), r -> struct(r AS row, {column} AS col, true AS probes))"
-    cells = listed.selectExpr("shingle", f"inline(if(indexed, {indexing}, array()) || {probing})", "size", "remaining", "family")
+    cells = listed.selectExpr(
+        "shingle", f"inline(if(indexed, {indexing}, array()) || {probing})", "size", "remaining", "family"
+    )
     cell = ["shingle", "row", "col"]
     ordered = cells.repartition(*cell).sortWithinPartitions(*cell, "probes", "size", F.desc("remaining"))
     return settle(ordered.mapInArrow(partial(_scan_lists, percent=percent), "a long, b long").distinct())
@@ -151,7 +154,9 @@ def _verify(batches: Iterator[pa.RecordBatch], percent: int, every_link: bool) -
             found = np.argwhere(np.triu(similar, 1) if left.ids[0] == right.ids[0] else similar)
             if len(found):
                 rows, columns = (found if every_link else found[:1]).T
-                yield pa.record_batch({"a": left.ids[rows], "b": right.ids[columns], "overlap": overlaps[rows, columns]})
+                yield pa.record_batch(
+                    {"a": left.ids[rows], "b": right.ids[columns], "overlap": overlaps[rows, columns]}
+                )
 
 
 class JaccardJoin:
@@ -164,7 +169,12 @@ class JaccardJoin:
     """
 
     def __init__(
-        self, documents: DataFrame, width: int = 5, percent: int = 80, list_entries: int = 2048, tile_weight: int = 16384
+        self,
+        documents: DataFrame,
+        width: int = 5,
+        percent: int = 80,
+        list_entries: int = 2048,
+        tile_weight: int = 16384,
     ) -> None:
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be positive, and percent above 0 and at most 100")
@@ -202,7 +212,7 @@ class JaccardJoin:
         )
 
     def membership(self) -> DataFrame:
-        """Each ``doc_id``, the ``representative`` of all with its set, and ``n_links``: how many rows it is linked to."""
+        """Each ``doc_id``, the ``representative`` of its set, and ``n_links``: how many rows it is linked to."""
         ends = self._every_link.selectExpr("stack(2, a, copies_b, b, copies_a) AS (set_id, n_partners)")
         partners = ends.groupBy("set_id").agg(F.expr("sum(n_partners) AS n_partners"))
         return self._per_document(partners).selectExpr(
@@ -212,8 +222,9 @@ class JaccardJoin:
         )
 
     def _per_document(self, per_set: DataFrame) -> DataFrame:
-        sets = self._sets.selectExpr("set_id", "digest", "copies", "doc_id AS representative").join(per_set, "set_id", "left")
-        return lookup(self._profiles.withColumnRenamed("size", "n_shingles"), sets, "digest", how="left")
+        sets = self._sets.selectExpr("set_id", "digest", "copies", "doc_id AS representative")
+        documents = self._profiles.withColumnRenamed("size", "n_shingles")
+        return lookup(documents, sets.join(per_set, "set_id", "left"), "digest", how="left")
 
     @cached_property
     def _every_link(self) -> DataFrame:
@@ -245,6 +256,6 @@ class JaccardJoin:
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep of each group of linked documents the one with the least id, unchanged. Rows that repeat that id all stay."""
+    """Keep of each group of linked documents the one with the least id. Rows that repeat that id all stay."""
     surplus = JaccardJoin(documents, width, percent).groups().where("NOT doc_id <=> component_id")
     return attach(documents, settle(surplus.select(*ROW_KEY).distinct()), "left_anti")

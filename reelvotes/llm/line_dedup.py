@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from reelvotes.llm.corpus import ROW_KEY, attach, keyed_texts, settle, whole_text
 from reelvotes.llm.expressions import ASCII_WHITESPACE, let
 from reelvotes.operators.joins import lookup, union_all
-from reelvotes.session import session_settings
+from reelvotes.session import session_settings, shuffle_partitions
 from reelvotes.sources import files
-from reelvotes.workspace import new_database, new_folder
+from reelvotes.workspace import new_database, new_folder, store_bucketed
 
 # Together 128 bits, so that no two of a trillion different lines are likely to agree.
 LINE_HASH = ["hash_high", "hash_low"]
 RUN_SCHEMA = "hash_high bigint, hash_low bigint, n_docs bigint, keeper bigint"
-# Spark 4.1 plans a union of bucketed Parquet scans as bucketed but does not run it so, which would split a line's count.
+# Spark 4.1 plans a union of bucketed Parquet scans as bucketed but does not run it so, which splits counts.
 PLAIN_UNION = {"spark.sql.unionOutputPartitioning": "false"}
 
 
@@ -71,7 +71,7 @@ class LineRuns:
         if not runs or number >= runs[-1].stop:
             holders = lines.select(*LINE_HASH, "doc_id").distinct().groupBy(*LINE_HASH)
             counted = holders.agg(F.expr("count(*) AS n_docs"), F.expr("max(doc_id) AS keeper"))
-            batch = unseen = self._bucketed(counted)
+            batch = unseen = counted.repartition(self._num_buckets, *LINE_HASH)
             for run in runs:
                 unseen = unseen.join(self._read(run).hint("merge"), LINE_HASH, "left_anti")
             own = batch.drop("keeper").join(unseen.drop("n_docs").hint("merge"), LINE_HASH, "left")
@@ -91,19 +91,14 @@ class LineRuns:
             if self._level(newest[0]) > self._level(newest[-1]):
                 break
             with session_settings(self._spark, PLAIN_UNION):
-                self._write(range(newest[0].start, newest[-1].stop), self._bucketed(self._merged(newest)))
+                self._write(range(newest[0].start, newest[-1].stop), self._merged(newest))
 
     def _merged(self, runs: Sequence[range]) -> DataFrame:
         entries = union_all(map(self._read, runs)) if runs else self._spark.createDataFrame([], RUN_SCHEMA)
         return entries.groupBy(*LINE_HASH).agg(F.expr("sum(n_docs) AS n_docs"), F.expr("max(keeper) AS keeper"))
 
-    def _bucketed(self, entries: DataFrame) -> DataFrame:
-        return entries.repartition(self._num_buckets, *LINE_HASH)
-
     def _write(self, run: range, entries: DataFrame) -> None:
-        name = f"run_{run.start}_{run.stop}"
-        writer = entries.write.bucketBy(self._num_buckets, *LINE_HASH).sortBy(*LINE_HASH)
-        writer.saveAsTable(f"{self._database}.{name}", "parquet", "overwrite", path=f"{self._folder}/{name}")
+        store_bucketed(entries, LINE_HASH, self._num_buckets, path=f"{self._folder}/run_{run.start}_{run.stop}")
 
     def _read(self, run: range) -> DataFrame:
         name, columns = f"run_{run.start}_{run.stop}", ", ".join(LINE_HASH)
@@ -146,13 +141,14 @@ def dedup_lines(documents: DataFrame, min_length: int = 40, min_docs: int = 5, n
     the smallest. A document that loses every line stays, with an empty text.
     """
     spark = documents.sparkSession
-    bounds = documents.approxQuantile("doc_id", [part / num_batches for part in range(1, num_batches + 1)], 0.01)[:-1]
-    batch = sum((F.when(F.col("doc_id") > int(bound), 0).otherwise(1) for bound in bounds), F.lit(0))
+    shares = [part / num_batches for part in range(1, num_batches + 1)]
+    bounds = (documents.select(F.percentile_approx("doc_id", shares)).first()[0] or [])[:-1]
+    batch = sum((F.when(F.col("doc_id") > bound, 0).otherwise(1) for bound in bounds), F.lit(0))
     hashed, folder = hash_lines(documents, min_length).withColumn("batch", batch), new_folder(spark, "lines")
     hashed.write.partitionBy("batch").parquet(folder)
     lines = spark.read.schema(hashed.schema).parquet(folder)
 
-    runs = LineRuns(spark, new_folder(spark, "runs"), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    runs = LineRuns(spark, new_folder(spark, "runs"), shuffle_partitions(spark))
     for number in range(len(bounds) + 1):
         runs.add_batch(number, lines.where(F.col("batch") == number))
     return drop_common_lines(documents, lines, runs.common_lines(min_docs))

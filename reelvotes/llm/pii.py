@@ -35,11 +35,11 @@ def _as_sql(model: GBTClassificationModel) -> str:
 
 def _calibrate(scored: DataFrame, miss_cost: float) -> dict[str, float]:
     """For each kind, the cut between two margins that costs least. A kind that no cut helps gets none."""
-    gains = scored.groupBy("kind", "margin").agg(F.sum(F.when(F.col("label") == 1, miss_cost).otherwise(-1)).alias("gain"))
+    gains = scored.groupBy("kind", "margin").agg(F.expr(f"sum(if(label = 1, {miss_cost}D, -1)) AS gain"))
     falling = Window.partitionBy("kind").orderBy(F.desc("margin"))
     halfway = (F.col("margin") + F.coalesce(F.lead("margin").over(falling), "margin")) / 2
-    cuts = gains.select("kind", F.struct(F.sum("gain").over(falling).alias("gain"), halfway.alias("threshold")).alias("cut"))
-    return dict(cuts.where("cut.gain > 0").groupBy("kind").agg(F.max("cut")["threshold"]).collect())
+    cuts = gains.select("kind", F.sum("gain").over(falling).alias("gain"), halfway.alias("threshold")).where("gain > 0")
+    return dict(cuts.groupBy("kind").agg(F.expr("max(struct(gain, threshold)).threshold")).collect())
 
 
 def fit_detector(annotated: DataFrame, num_trees: int = 16, miss_cost: float = 2.0) -> Detector:
@@ -51,13 +51,14 @@ def fit_detector(annotated: DataFrame, num_trees: int = 16, miss_cost: float = 2
     """
     is_right = "exists(spans, s -> s.kind = candidate.kind AND candidate.start <= s.start AND s.end <= candidate.end)"
     candidates = annotated.select("text", "spans", F.explode_outer(candidate_spans(valid_text())).alias("candidate"))
-    examples = settle(
-        candidates.selectExpr("candidate", f"int({is_right} <=> true) AS label", "pmod(xxhash64(text), 4) = 0 AS held_out")
-    ).where("NOT candidate.confirmed")
+    held_out = "pmod(xxhash64(text), 4) = 0 AS held_out"
+    labelled = settle(candidates.selectExpr("candidate", f"int({is_right} <=> true) AS label", held_out))
+    examples = labelled.where("NOT candidate.confirmed")
     training = examples.where("NOT held_out").select("label", array_to_vector("candidate.features").alias("features"))
     if training.isEmpty():
         return Detector("0D", {})
-    margin = _as_sql(GBTClassifier(maxIter=num_trees, maxDepth=5, stepSize=0.4, minInstancesPerNode=3, seed=0).fit(training))
+    booster = GBTClassifier(maxIter=num_trees, maxDepth=5, stepSize=0.4, minInstancesPerNode=3, seed=0)
+    margin = _as_sql(booster.fit(training))
     scored = examples.where("held_out").selectExpr(
         "candidate.kind", "label", f"transform(array(candidate), candidate -> {margin})[0] AS margin"
     )
@@ -74,7 +75,9 @@ def _select(scored: Column, thresholds: Mapping[str, float]) -> Column:
 
     def outermost(spans: Column) -> Column:
         def not_inside(reach: Column) -> Column:
-            return F.filter(spans, lambda span, at: span["confirmed"] | (at == 0) | (span["end"] > F.get(reach, at - 1)))
+            return F.filter(
+                spans, lambda span, at: span["confirmed"] | (at == 0) | (span["end"] > F.get(reach, at - 1))
+            )
 
         return let(running(spans["end"], F.greatest), not_inside)
 
@@ -84,7 +87,7 @@ def _select(scored: Column, thresholds: Mapping[str, float]) -> Column:
 
 
 def find_personal_data(documents: DataFrame, detector: Detector) -> DataFrame:
-    """Add ``spans``: ``kind``, ``start``, ``end`` (code points, end exclusive), ``confirmed`` and the trees' ``margin``.
+    """Add ``spans``: ``kind``, ``start``, ``end`` (code points, end exclusive), ``confirmed`` and ``margin``.
 
     Well-formed e-mail addresses, IPv4 addresses, card numbers that pass Luhn's check and international phone
     numbers are confirmed and always reported. The detector adds the doubtful rest. Spans may overlap, and are
@@ -102,4 +105,6 @@ def redact(found: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
     # Four bytes a code point make every place reachable at once. Decoding eats one leading byte-order mark.
     parts = between_spans(F.encode(valid_text(), "UTF-32"), merge_spans(F.col("spans")), unit_bytes=4)
     texts = F.transform(parts, lambda part: F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), part), "UTF-32"))
-    return found.withColumn("text", F.when(F.size("spans") > 0, F.array_join(texts, placeholder)).otherwise(valid_text()))
+    return found.withColumn(
+        "text", F.when(F.size("spans") > 0, F.array_join(texts, placeholder)).otherwise(valid_text())
+    )

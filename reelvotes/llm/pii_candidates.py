@@ -13,6 +13,7 @@ from reelvotes.llm.expressions import let, running
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "secret")
 CONTEXT_CHARS = 32
+COUNTED_CHARACTERS = ("[0-9]", "[A-Z]", "[g-z]", " ", "-", r"\.", ":", "[(]", "/")
 
 # Words that announce each kind of value, and words that announce a harmless number.
 CUE_WORDS = {
@@ -99,7 +100,8 @@ def _proposals(text: Column, number: int, generator: Generator) -> Column:
                 F.lower(F.left(gaps[at + 1], F.lit(CONTEXT_CHARS))).alias("after"),
             )
 
-        return F.transform(running(F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))), proposal)
+        ends = running(F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value)))
+        return F.transform(ends, proposal)
 
     def if_any(values: Column) -> Column:
         return F.when(F.size(values) > 0, let(F.split(text, generator.pattern), lambda gaps: located(values, gaps)))
@@ -115,7 +117,7 @@ def _features(proposal: Column) -> Column:
     of_format = [
         proposal["generator"],
         F.length(value),
-        *(F.regexp_count(value, F.lit(group)) for group in ("[0-9]", "[A-Z]", "[g-z]", " ", "-", r"\.", ":", "[(]", "/")),
+        *(F.regexp_count(value, F.lit(group)) for group in COUNTED_CHARACTERS),
         F.length(F.regexp_extract(value, "^[0-9]*", 0)),
         F.length(F.regexp_extract(F.reverse(value), "^[0-9]*", 0)),
         _is_card(value),
@@ -130,7 +132,7 @@ def _features(proposal: Column) -> Column:
 
 
 def candidate_spans(text: Column) -> Column:
-    """All proposals for ``text``, overlapping ones too: ``kind``, ``start``, ``end``, ``confirmed`` and ``features``."""
+    """All proposals, overlapping ones too: ``kind``, ``start``, ``end``, ``confirmed`` and ``features``."""
 
     def together(lists: list[Column]) -> Column:
         return F.flatten(F.array_compact(F.array(*lists)))
@@ -142,4 +144,5 @@ def candidate_spans(text: Column) -> Column:
     by_clue: dict[str, list[Column]] = {}
     for number, generator in enumerate(GENERATORS):
         by_clue.setdefault(generator.clue, []).append(_proposals(text, number, generator))
-    return F.transform(together([F.when(text.rlike(clue), together(lists)) for clue, lists in by_clue.items()]), described)
+    proposals = together([F.when(text.rlike(clue), together(lists)) for clue, lists in by_clue.items()])
+    return F.transform(proposals, described)

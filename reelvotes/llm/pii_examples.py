@@ -20,11 +20,23 @@ DIGESTS = ("%" * 18, "%" * 24, "%" * 32, "%" * 40, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%
 
 # The kind of a value (none if it is harmless), what may stand before it, and its forms.
 TEMPLATES = (
-    ("email", ("mail ", "Contact: ", *PLAIN_LEADS), ("???? [at] ????? [dot] org", "??.????(at)????.net", "????## at ????? dot com")),
+    (
+        "email",
+        ("mail ", "Contact: ", *PLAIN_LEADS),
+        ("???? [at] ????? [dot] org", "??.????(at)????.net", "????## at ????? dot com"),
+    ),
     ("ip", ("host ", "client ", *PLAIN_LEADS), ("2001:db8::%%%%", "fe80::%%%:%%%%:%%%%", "2%%%" + ":%%%%" * 7)),
-    ("card", ("card ", "Visa: ", "credit card no. ", "Karte "), ("#" * 16, "#### #### #### ####", "####.####.####.####")),
+    (
+        "card",
+        ("card ", "Visa: ", "credit card no. ", "Karte "),
+        ("#" * 16, "#### #### #### ####", "####.####.####.####"),
+    ),
     ("phone", ("call ", "Tel: ", *PLAIN_LEADS), PHONES),
-    ("phone", ("call me on ", "Phone: ", "fax ", "Telefon ", "mobile "), ("#" * 10, "#" * 11, "### ### ###", "###-####")),
+    (
+        "phone",
+        ("call me on ", "Phone: ", "fax ", "Telefon ", "mobile "),
+        ("#" * 10, "#" * 11, "### ### ###", "###-####"),
+    ),
     ("ssn", ("SSN ", *PLAIN_LEADS), ("###-##-####",)),
     ("ssn", ("SSN: ", "social security number "), ("#" * 9, "### ## ####")),
     ("secret", ("key ", *PLAIN_LEADS), ("AKIA^^^^^^^#^^^^^^^^", "ghp_" + "?^#?^?" * 6, "sk-" + "^?#?" * 8)),
@@ -32,10 +44,31 @@ TEMPLATES = (
     ("secret", ("password=", "pwd: ", "Password: '"), ("??????##", "^?????#!", "?????????")),
     (None, HARMLESS_LEADS, (*PHONES, *NUMBERS, "###-##-####", "978-#-###-#####-#")),
     (None, PLAIN_LEADS, NUMBERS),
-    (None, ("call in ", "card of ", *PLAIN_LEADS), ("##", "###", "19##", "20##-0#-1#", "1#.0#.20##", "1#/0#/20##", "19##-20##")),
-    (None, ("at ", *PLAIN_LEADS), ("1#:3#:2#", "20##-0#-2# 1#:0#:4#", "2#/0#/20## 0#:1#", "## ## ##", "###.##", "##.######", "# ### ###", "######")),
+    (
+        None,
+        ("call in ", "card of ", *PLAIN_LEADS),
+        ("##", "###", "19##", "20##-0#-1#", "1#.0#.20##", "1#/0#/20##", "19##-20##"),
+    ),
+    (
+        None,
+        ("at ", *PLAIN_LEADS),
+        (
+            "1#:3#:2#",
+            "20##-0#-2# 1#:0#:4#",
+            "2#/0#/20## 0#:1#",
+            "## ## ##",
+            "###.##",
+            "##.######",
+            "# ### ###",
+            "######",
+        ),
+    ),
     (None, ("version ", "v", *PLAIN_LEADS), ("1#.#.1####.###", "#.#.3##.#", "#.##.#")),
-    (None, ("commit ", "md5=", "sha: ", "id=", *PLAIN_LEADS), (*DIGESTS, "?????-????-20##-?????", "??????_?????_v#_???")),
+    (
+        None,
+        ("commit ", "md5=", "sha: ", "id=", *PLAIN_LEADS),
+        (*DIGESTS, "?????-????-20##-?????", "??????_?????_v#_???"),
+    ),
     (None, ("Note: ", "name=", 'class="', "https:"), ("????????", "??????##", "//????.org/?????")),
 )
 
@@ -57,7 +90,11 @@ def _filled(forms: str) -> Column:
 def invented_examples(spark: SparkSession, count: int = 8000) -> DataFrame:
     """``count`` sentences as ``text`` and ``spans`` (``kind``, ``start``, ``end``), the same on every call."""
     templates = [
-        F.struct(F.lit(kind).cast("string").alias("kind"), F.lit(list(leads)).alias("leads"), F.lit(list(forms)).alias("forms"))
+        F.struct(
+            F.lit(kind).cast("string").alias("kind"),
+            F.lit(list(leads)).alias("leads"),
+            F.lit(list(forms)).alias("forms"),
+        )
         for kind, leads, forms in TEMPLATES
     ]
     chosen = spark.range(count, numPartitions=2).select(

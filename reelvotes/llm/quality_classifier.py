@@ -22,7 +22,15 @@ BYTE_CLASSES = {
     "symbols": b"#$%&*+/<=>@[\\]^_`{|}~",
     "line_ends": b"\n",
 }
-FEATURES = ("log_words", "log_word_length", "short_words", "long_words", "repeated_words", "repeated_phrases", *BYTE_CLASSES)
+FEATURES = (
+    "log_words",
+    "log_word_length",
+    "short_words",
+    "long_words",
+    "repeated_words",
+    "repeated_phrases",
+    *BYTE_CLASSES,
+)
 
 # The pairs of (weight of the pooled covariance, weight of the diagonal) that cross-validation chooses from.
 SHRINKAGE_GRID = tuple(product((0.0, 0.2, 0.4, 0.6, 0.8), (0.01, 0.03, 0.1, 0.3)))

@@ -101,7 +101,9 @@ def judge_hosts(measured: DataFrame, max_failure_rate: float = 0.5) -> DataFrame
     return hosts.withColumns({"host_failure_rate": rate, "host_rejected": rate > max_failure_rate})
 
 
-def apply_quality_rules(documents: DataFrame, host: str | Column = "source", max_failure_rate: float = 0.5) -> DataFrame:
+def apply_quality_rules(
+    documents: DataFrame, host: str | Column = "source", max_failure_rate: float = 0.5
+) -> DataFrame:
     """One verdict per document: :func:`measure_documents`, its host's verdict, and ``kept``.
 
     A document is kept if it fails no rule and its host is not rejected. A host with few documents is

@@ -86,7 +86,10 @@ FROM marked GROUP BY doc_id
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows the context."""
     return count_tokens(read_table(spark, data_dir, "documents"), VOCABULARY_FILE).selectExpr(
-        "doc_id", "bigint(nvl(octet_length(text), 0)) AS n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit"
+        "doc_id",
+        "bigint(nvl(octet_length(text), 0)) AS n_bytes",
+        "n_tokens",
+        f"n_tokens > {CONTEXT_TOKENS} AS over_limit",
     )
 
 
@@ -99,15 +102,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     encoded = encode_documents(read_table(spark, data_dir, "documents"), VOCABULARY_FILE, round_trip=True)
-    return encoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+    return encoded.selectExpr(
+        "doc_id", "bigint(size(token_ids)) AS n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule counts and whether it is kept, with its source as the host."""
-    return apply_quality_rules(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        F.array_join("failed_rules", ",").alias("failed_rules"), "host_failure_rate", "host_rejected",
-    )
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    reasons = [F.array_join("failed_rules", ",").alias("failed_rules"), "host_failure_rate", "host_rejected"]
+    judged = apply_quality_rules(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", *reasons)
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> Discriminant:

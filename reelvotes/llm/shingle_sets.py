@@ -25,7 +25,9 @@ def _shingle(batches: Iterator[pa.RecordBatch], width: int, share: float) -> Ite
         for texts in slices(pc.ascii_lower(batch["text"])):
             sets = texts.words(is_space).shingles(width)
             listed = [shingles[: shingles.searchsorted(limit, "right")] for shingles in sets]
-            columns = {name: batch[name].slice(texts.first_row, len(texts)) for name in batch.schema.names if name != "text"}
+            columns = {
+                name: batch[name].slice(texts.first_row, len(texts)) for name in batch.schema.names if name != "text"
+            }
             yield pa.record_batch(
                 columns
                 | {"size": [len(shingles) for shingles in sets], "digest": list(map(xxh3_128_hexdigest, sets))}
@@ -58,7 +60,7 @@ def profile_documents(documents: DataFrame, width: int, percent: int) -> DataFra
 
 
 def distinct_sets(profiles: DataFrame) -> DataFrame:
-    """One row per set: a ``set_id``, its ``digest``, ``size``, ``copies``, ``alone`` and the key of its first document."""
+    """One row per set: a ``set_id``, its ``digest``, ``size``, ``copies``, ``alone`` and first document."""
     grouped = profiles.groupBy("digest", "size").agg(
         F.expr("count(*) AS copies"),
         F.expr("max(alone) AS alone"),
@@ -69,7 +71,7 @@ def distinct_sets(profiles: DataFrame) -> DataFrame:
 
 
 def ranked_sets(documents: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ``set_id`` and ``size`` of each set that may have a partner, and the shingles ``shared`` with other such sets.
+    """The ``set_id`` and ``size`` of each set that may have a partner, and its shingles ``shared`` with others.
 
     These come rarest first, by one order for all sets. Very similar sets are likely to agree in one of their
     ``signatures``, which are min-hashes.

@@ -133,9 +133,9 @@ def _with_bytes(pieces: DataFrame, segments: DataFrame) -> DataFrame:
     )
     same_piece = F.expr("p.doc_id <=> w.doc_id AND p.text_hash = w.text_hash AND p.origin = w.origin")
     joined = pieces.alias("p").join(wanted.alias("w"), same_piece)
-    return joined.selectExpr("w.doc_id", "w.text_hash", "w.origin", "data", "inline(wanted)").selectExpr(
-        *ROW_KEY, "start AS origin", "copies", "substring(data, start - origin + 1, end - start) AS data", "anchor", "n_variants"
-    )
+    each = joined.selectExpr("w.doc_id", "w.text_hash", "w.origin", "data", "inline(wanted)")
+    own_bytes = "substring(data, start - origin + 1, end - start) AS data"
+    return each.selectExpr(*ROW_KEY, "start AS origin", "copies", own_bytes, "anchor", "n_variants")
 
 
 def repeated_spans(documents: DataFrame, window: int, shard_bytes: int, max_variants: int) -> DataFrame:
@@ -150,7 +150,8 @@ def repeated_spans(documents: DataFrame, window: int, shard_bytes: int, max_vari
         spans.append(lookup(segments, copied, "anchor", "digest", how="left_semi").select(*ROW_KEY, "start", "end"))
 
         anchors = variants.groupBy("anchor").agg(F.expr("count(*) AS n_variants"), F.expr("min(copies) AS fewest"))
-        undecided = settle(_with_bytes(pieces, lookup(variants, anchors.where("n_variants > 1 AND fewest = 1"), "anchor")))
+        to_compare = lookup(variants, anchors.where("n_variants > 1 AND fewest = 1"), "anchor")
+        undecided = settle(_with_bytes(pieces, to_compare))
         crowded = (F.col("n_variants") > max_variants) & F.lit(gram < window)
         n_bytes = dict(undecided.groupBy(crowded).agg(F.sum(F.length("data"))).collect())
         if False in n_bytes:

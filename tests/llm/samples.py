@@ -15,9 +15,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "\n\n",
     "one",
-    "ÉCOLE école Straße ΟΔΟΣ İstanbul é K",
-    "no break wide\x1cseparator\x85next\x00nul",
-    "漢字とかな 😀👩‍👩‍👧 ﻿ ½²",
+    "ÉCOLE école Straße ΟΔΟΣ İstanbul e\u0301 \u212a",
+    "no\xa0break\u2003wide\x1cseparator\x85next\x00nul",
+    "漢字とかな 😀👩\u200d👩\u200d👧 \ufeff ½²",
     "it's DON'T  two  spaces !'s <|endoftext|>a<|startoftext|> <|ENDOFTEXT|>  <|endoftext|>\n",
     "a" * 3000,
 ]

@@ -79,7 +79,9 @@ def test_no_text_or_role_can_forge_a_turn_and_the_mask_covers_only_the_assistant
 
 
 def test_an_endless_conversation_is_formatted_in_parts_that_add_up(spark):
-    turns = spark.range(1000).selectExpr("7L AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "string(id) AS text")
+    turns = spark.range(1000).selectExpr(
+        "7L AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "string(id) AS text"
+    )
     events = chat.events_from_turns(turns)
     parts = chat.format_conversations(events, turns_per_part=100)
     assert parts.count() == 10

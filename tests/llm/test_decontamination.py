@@ -26,7 +26,9 @@ def edit_distance(item, words, anywhere):
 @given(item=st.lists(st.integers(0, 3), min_size=1, max_size=12), words=st.lists(st.integers(0, 3), max_size=30))
 def test_the_closest_passage_is_exact(item, words):
     distance, start, end = closest_passage(item, words)
-    assert distance == edit_distance(item, words, anywhere=True) == edit_distance(item, words[start:end], anywhere=False)
+    assert distance == edit_distance(item, words, anywhere=True) == edit_distance(
+        item, words[start:end], anywhere=False
+    )
 
 
 def test_items_edited_up_to_the_limit_are_found_and_none_beyond_it(spark):
@@ -47,7 +49,14 @@ def test_items_edited_up_to_the_limit_are_found_and_none_beyond_it(spark):
 
 def test_odd_rows_disguises_and_single_lines(spark):
     question, answer, unspaced = prose(1, 15), f"{prose(2, 14)} straße", "漢字だけで書かれた問題文です"
-    items = [(1, f"{question}\n{answer}"), (1, f"{question}\n{answer}"), (None, unspaced), (2, None), (3, "one"), (4, "")]
+    items = [
+        (1, f"{question}\n{answer}"),
+        (1, f"{question}\n{answer}"),
+        (None, unspaced),
+        (2, None),
+        (3, "one"),
+        (4, ""),
+    ]
     leaking = [
         (20, f"{question}\n{answer}".upper().replace(" ", "!! — ")),
         (None, f"{prose(3, 50_000)} “{answer}”"),
@@ -68,6 +77,8 @@ def test_odd_rows_disguises_and_single_lines(spark):
 
 
 def test_query_flags_every_verbatim_leak_of_the_sample_corpus_and_little_else(spark, medium_dir):
-    verbatim = fetch(medium_dir, "SELECT doc_id FROM documents d, benchmark b WHERE contains(lower(d.text), lower(b.text))")
+    verbatim = fetch(
+        medium_dir, "SELECT doc_id FROM documents d, benchmark b WHERE contains(lower(d.text), lower(b.text))"
+    )
     flagged = set(rows_of(queries.benchmark_leaks(spark, medium_dir).where("contaminated").select("doc_id")))
     assert verbatim and set(verbatim) <= flagged and len(flagged) <= 1.2 * len(set(verbatim))

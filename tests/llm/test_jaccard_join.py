@@ -55,7 +55,14 @@ def test_every_link_is_found_through_small_cells_and_tiles(spark, width, percent
 
 def test_odd_rows_and_the_exact_threshold(spark):
     words, long_text = prose(1, 104).split(), prose(2, 30_000)
-    rows = [*enumerate(ODD_TEXTS * 2), (30, "ONE\n"), (31, "école"), (32, "ÉCOLE"), (None, "one"), (None, "nobody else")]
+    rows = [
+        *enumerate(ODD_TEXTS * 2),
+        (30, "ONE\n"),
+        (31, "école"),
+        (32, "ÉCOLE"),
+        (None, "one"),
+        (None, "nobody else"),
+    ]
     # 100, 80 and 63 shingles: the first two just link and the last two just fail to.
     rows += [(40, " ".join(words)), (41, "\t".join(words[:84])), (42, " ".join(words[:67]))]
     rows += [(50, long_text), (50, long_text), (50, prose(3, 50_000)), (-7, edited(long_text, 100, seed=0))]

@@ -29,7 +29,12 @@ def brute_force(rows):
 
 @pytest.mark.parametrize("num_batches", [1, 5])
 def test_odd_rows_match_plain_python_in_any_number_of_batches(spark, num_batches):
-    rows = [*enumerate(ODD_TEXTS, 100), (None, COMMON), (-5, f"\t{COMMON.upper()}\r\nown"), (2**62, f"{COMMON}\n{COMMON}")]
+    rows = [
+        *enumerate(ODD_TEXTS, 100),
+        (None, COMMON),
+        (-5, f"\t{COMMON.upper()}\r\nown"),
+        (2**63 - 1, f"{COMMON}\n{COMMON}"),
+    ]
     rows += [(n, f"{prose(n, 9)}\n{COMMON}\n{COMMON[1:]}\n{'é' * 39}\n{ACCENTED}\n") for n in range(10, 16)]
     rows += [(20, ACCENTED.lower()), (21, f"\xa0{COMMON}"), (22, "\n".join([COMMON, "x"] * 5000))]
     # Five rows but four documents, one of them with two texts.

@@ -30,8 +30,12 @@ PLAIN_RULES = {
 
 
 def confirmed_spans(text):
-    matches = [(kind, match) for kind, (pattern, _) in PLAIN_RULES.items() for match in re.finditer(pattern, text or "")]
-    return sorted(((kind, *match.span()) for kind, match in matches if PLAIN_RULES[kind][1](match[0])), key=lambda span: span[1])
+    matches = [
+        (kind, match) for kind, (pattern, _) in PLAIN_RULES.items() for match in re.finditer(pattern, text or "")
+    ]
+    return sorted(
+        ((kind, *match.span()) for kind, match in matches if PLAIN_RULES[kind][1](match[0])), key=lambda span: span[1]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +45,27 @@ def detector(spark):
 
 def test_confirmed_spans_equal_the_plain_patterns_on_mangled_text(spark, detector):
     draw = random.Random(0)
-    parts = ["a", "é😀", "@", ".", "-", " ", "+", "_", "(", ")", "\n", "0", "7", "255", "256", "00", "b.c", "1.2", "4242424242424242"]
+    parts = [
+        "a",
+        "é😀",
+        "@",
+        ".",
+        "-",
+        " ",
+        "+",
+        "_",
+        "(",
+        ")",
+        "\n",
+        "0",
+        "7",
+        "255",
+        "256",
+        "00",
+        "b.c",
+        "1.2",
+        "4242424242424242",
+    ]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", *("".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(3000))]
     texts += ["".join(draw.choices("0123456789012..  -+(", k=40)) for _ in range(1500)]
     found = find_personal_data(documents_from(spark, [(None, text) for text in texts]), detector)
@@ -59,7 +83,7 @@ def test_format_and_context_decide_the_doubtful_cases(spark, detector):
         "paid by credit card {} today": "4111.1111.1111.1111",
         "connection from {} closed": "2001:db8:85a3::8a2e:370:7334",
         "export password={} first": "hunter42x",
-        "😀﻿{}﻿ é": "+1 (415) 555-0134",
+        "😀\ufeff{}\ufeff é": "+1 (415) 555-0134",
     }
     harmless = [
         "Your order 4155550134 has shipped",
@@ -83,7 +107,13 @@ def test_examples_that_were_not_trained_on_are_judged_right(spark, detector):
 def test_long_runs_and_very_many_spans(spark, detector):
     texts = ["7" * 200_000, "a" * 200_000 + " @", "x@y" + ".z" * 100_000, "+1" + " " * 200_000, "é a@b.c " * 20_000]
     found = redact(find_personal_data(documents_from(spark, enumerate(texts)), detector), "_")
-    assert rows_of(found.selectExpr("size(filter(spans, span -> span.confirmed))")) == [(0,), (0,), (1,), (0,), (20_000,)]
+    assert rows_of(found.selectExpr("size(filter(spans, span -> span.confirmed))")) == [
+        (0,),
+        (0,),
+        (1,),
+        (0,),
+        (20_000,),
+    ]
     assert found.where("doc_id = 4").first()["text"] == "é _ " * 20_000
 
 

@@ -15,7 +15,8 @@ from tests.llm.samples import CLASHING_COLUMNS, ODD_TEXTS, words_of
 QUERIES = [
     function
     for function in vars(queries).values()
-    if inspect.isfunction(function) and function.__module__ == queries.__name__ and function is not queries.quality_model
+    if inspect.isfunction(function) and function.__module__ == queries.__name__
+    if function is not queries.quality_model
 ]
 
 
@@ -38,7 +39,13 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, medium_dir):
     clean = [" ".join(words[start : start + 3000 : 20]) for start in range(12)]
     ((item,),) = fetch(medium_dir, "SELECT text FROM benchmark ORDER BY item_id LIMIT 1")
     texts = {n: f"{clean[n]}\n{clean[11][:80]}" for n in range(5)}
-    texts |= {5: clean[5], 6: f"{clean[5]} more", 7: clean[5], 8: f"{clean[8]} {item}", 9: clean[9].replace(" ", "$$$ ")}
+    texts |= {
+        5: clean[5],
+        6: f"{clean[5]} more",
+        7: clean[5],
+        8: f"{clean[8]} {item}",
+        9: clean[9].replace(" ", "$$$ "),
+    }
     docs = spark.createDataFrame([(n, text, None, None, len(text)) for n, text in texts.items()], SCHEMAS["documents"])
 
     expected = {"quality_classifier": range(9), "jaccard_join": [*range(6), 8], "decontamination": range(6)}
@@ -58,7 +65,9 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, medium_dir):
 def test_a_stage_takes_odd_rows_and_leaves_extra_columns_alone(spark, small_dir, name, stage):
     rows = [*enumerate(ODD_TEXTS), (None, None), (None, "no id"), (20, "twice"), (20, "twice")]
     extra = [f"'extra' AS {column}" for column in (*CLASHING_COLUMNS, "original", "row", "predicted", "n_dropped")]
-    docs = spark.createDataFrame([(*row, None, None, None) for row in rows], SCHEMAS["documents"]).selectExpr("*", *extra)
+    docs = spark.createDataFrame(
+        [(*row, None, None, None) for row in rows], SCHEMAS["documents"]
+    ).selectExpr("*", *extra)
     result = stage(spark, docs, small_dir)
     if name == "bpe_encoding":
         assert result.count() == len(rows)

@@ -18,7 +18,9 @@ from reelvotes.llm.suffix_dedup import remove_repeats
 from tests.compare import assert_same_rows, fetch
 from tests.llm.samples import ODD_TEXTS, documents_from, edited, prose
 
-REPETITIVE = st.lists(st.tuples(st.lists(st.integers(1, 4), min_size=1, max_size=6), st.integers(1, 9)), min_size=1, max_size=12)
+REPETITIVE = st.lists(
+    st.tuples(st.lists(st.integers(1, 4), min_size=1, max_size=6), st.integers(1, 9)), min_size=1, max_size=12
+)
 
 
 def brute_force(rows, window):
@@ -39,7 +41,12 @@ def assert_removes_like_brute_force(spark, rows, window, **options):
 
 
 @settings(max_examples=250, deadline=None, derandomize=True)
-@given(runs=REPETITIVE, copies=st.integers(1, 3), cap=st.sampled_from([1, 5, 255, 400]), block=st.sampled_from([3, 16, 1000]))
+@given(
+    runs=REPETITIVE,
+    copies=st.integers(1, 3),
+    cap=st.sampled_from([1, 5, 255, 400]),
+    block=st.sampled_from([3, 16, 1000]),
+)
 def test_suffixes_and_common_prefixes_equal_a_plain_sort(runs, copies, cap, block):
     text = [symbol for phrase, times in runs for symbol in phrase * times] * copies + [0]
     expected = sorted(range(len(text)), key=lambda start: text[start:])
@@ -64,7 +71,12 @@ def test_odd_rows_and_the_edges_of_a_window(spark):
     just_enough, too_short = prose(1, 99).replace("é", "e")[:400], prose(2, 99).replace("é", "e")[:399]
     long_text = prose(3, 50_000)
     rows = [*enumerate(ODD_TEXTS), (None, prose(4, 90)), (20, prose(4, 90)), (21, prose(5, 90)), (21, prose(5, 90))]
-    rows += [(22, f"({just_enough})[{too_short}]"), (22, f"<{too_short}>{just_enough}"), (23, "ab" * 200), (24, "cd" * 201)]
+    rows += [
+        (22, f"({just_enough})[{too_short}]"),
+        (22, f"<{too_short}>{just_enough}"),
+        (23, "ab" * 200),
+        (24, "cd" * 201),
+    ]
     # The first pair would match only across rows; in the second, a repeat ends inside a code point.
     rows += [(25, long_text[:250]), (26, long_text[250:500]), (27, prose(6, 90) + "é"), (28, prose(6, 90) + "è")]
     rows += [(29, long_text), (30, edited(long_text[1000:], 200, seed=0))]

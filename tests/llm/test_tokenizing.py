@@ -18,7 +18,9 @@ from reelvotes.llm.vocabulary import Vocabulary, share_vocabulary
 from tests.compare import assert_same_rows, fetch, physical_plan, rows_of
 from tests.llm.samples import ODD_TEXTS, documents_from, prose
 
-AWKWARD = st.sampled_from([" ", "  ", "\n", "'", "'s", "t", "<|", "endoftext", "|>", "́", "Σ", "\x1c", "\xa0", "the"])
+AWKWARD = st.sampled_from(
+    [" ", "  ", "\n", "'", "'s", "t", "<|", "endoftext", "|>", "\u0301", "Σ", "\x1c", "\xa0", "the"]
+)
 TEXTS = st.lists(AWKWARD | st.text(max_size=4) | st.text(st.characters(max_codepoint=255), max_size=6), max_size=60)
 
 
