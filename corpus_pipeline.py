@@ -29,7 +29,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line that five documents share in just one, and update ``n_chars``. No document goes, even if emptied."""
+    """Leave each line that five documents share in just one, and update ``n_chars``. An emptied document stays."""
     row = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast("long"))
