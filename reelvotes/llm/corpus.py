@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelvotes.operators.joins import union_all
 from reelvotes.session import session_settings
 from reelvotes.workspace import materialize
 
@@ -17,6 +18,7 @@ SCHEMAS = {
 
 # What names a row of documents even where its id is null or used twice.
 ROW_KEY = ["doc_id", "text_hash"]
+BITMAP_WORDS = 1 << 21
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,11 +44,20 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 
 def attach(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``findings``, which have one row per :data:`ROW_KEY` at most, to the documents that they are about."""
+    """Join stored ``findings``, one row per :data:`ROW_KEY` at most, to the documents that they are about.
+
+    ``how`` is ``left``, ``inner`` or ``left_anti``. Findings grow with the corpus and are never broadcast. A bitmap
+    of their ids, :data:`BITMAP_WORDS` long at most, is, so that only the texts whose bit is set are shuffled.
+    """
     added = [name for name in findings.columns if name not in ROW_KEY]
+    rows = documents.drop(*added).alias("document")
+    word, bit = f"pmod(xxhash64(bigint(doc_id)), {BITMAP_WORDS})", "shiftleft(1L, hash(bigint(doc_id)) & 63)"
+    bitmap = findings.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    marked = F.broadcast(bitmap.alias("bitmap")), F.expr(f"{word} = bitmap.word AND {bit} & bitmap.bits != 0")
     same_row = F.expr("document.doc_id <=> finding.doc_id AND xxhash64(nvl(document.text, '')) = finding.text_hash")
-    joined = documents.drop(*added).alias("document").join(findings.alias("finding"), same_row, how)
-    return joined.select("document.*", *added)
+    joined = rows.join(*marked, "left_semi").join(findings.alias("finding").hint("merge"), same_row, how)
+    joined = joined.select("document.*", *added)
+    return joined if how == "inner" else union_all([joined, rows.join(*marked, "left_anti")])
 
 
 def settle(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
