@@ -7,7 +7,8 @@ It follows Wang, Qin, Lin, Zhang and Chang (VLDB 2017) in two ways:
 * Very similar sets form a *family* and are stored as differences from its *pivot*. Only pivots are intersected;
   a member's overlaps follow from its pivot's and from its few differences.
 
-Lists hold families rather than sets, so a flood of near copies is one entry and causes no pairs within itself.
+Lists hold families rather than sets, so a flood of near copies is one entry. Inside a family, members are
+compared a tile against a tile, and for grouping not at all if both are linked to the pivot.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,8 +25,11 @@ from reelvotes.llm.corpus import ROW_KEY, attach, settle
 from reelvotes.llm.shingle_sets import distinct_sets, profile_documents, ranked_sets
 from reelvotes.operators.joins import lookup
 
+EDGE_SCHEMA = "a long, b long"
 # What a member weighs in a tile before its differences are counted.
 MEMBER_WEIGHT = 64
+# How much of a set in a crowd a pivot must hold, for the set to join its family without a link.
+LOOSE_PERCENT = 50
 
 
 def _similar(overlap: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
@@ -33,29 +37,34 @@ def _similar(overlap: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percen
     return 100 * overlap >= percent * (size_a + size_b - overlap)
 
 
-def _form_families(ranked: DataFrame, percent: int) -> DataFrame:
-    """Each set's ``family`` (a pivot that it is linked to, or itself), and what it has ``added`` and ``removed``.
+def _form_families(ranked: DataFrame, percent: int, max_crowd: int) -> DataFrame:
+    """Each set's ``family``, what it has ``added`` to and ``removed`` from that pivot, and its ``root``.
 
-    Signatures only suggest pivots, preferring sets with few shingles of their own. A poor suggestion costs time,
-    never a link.
+    A set joins a pivot that it is linked to, which is then its root. Failing that, one in a crowd of more than
+    ``max_crowd`` joins a pivot that it merely resembles, and any other is its own. Signatures only suggest pivots,
+    preferring sets with few shingles of their own. A poor suggestion costs time, never a link.
     """
     signed = ranked.selectExpr("set_id", "size - size(shared) AS n_private", "explode(signatures) AS signature")
     central = signed.groupBy("signature").agg(F.expr("min(struct(n_private, set_id)).set_id AS family"))
-    suggested = lookup(signed, central, "signature").select("set_id", "family").distinct()
+    suggested = lookup(signed, central, "signature").select("set_id", "family").where("set_id != family").distinct()
     pivots = ranked.selectExpr("set_id AS family", "size AS pivot_size", "shared AS pivot")
     tried = lookup(lookup(suggested, ranked.drop("signatures"), "set_id"), pivots, "family")
-    overlap = F.size(F.array_intersect("shared", "pivot"))
-    linked = tried.where(_similar(overlap, F.col("size"), F.col("pivot_size"), percent))
-    options = linked.selectExpr(
+    overlap = F.size(F.array_intersect("shared", "pivot")).cast("long")
+    linked = _similar(overlap, F.col("size"), F.col("pivot_size"), percent)
+    resembles = (F.col("crowd") > max_crowd) & (100 * overlap >= LOOSE_PERCENT * F.col("size"))
+    options = tried.withColumn("preference", F.when(linked, 0).when(resembles, 1)).selectExpr(
         "set_id",
         "size",
+        "preference",
         "pivot_size - size(pivot) AS n_private",
         "family",
         "array_except(shared, pivot) AS added",
         "array_except(pivot, shared) AS removed",
-    ).union(ranked.selectExpr("set_id", "size", "size - size(shared)", "set_id", "array()", "array()"))
-    best = options.groupBy("set_id", "size").agg(F.expr("min(struct(n_private, family, added, removed)) AS best"))
-    return settle(best.select("set_id", "size", "best.family", "best.added", "best.removed"))
+    )
+    options = options.dropna().union(ranked.selectExpr("set_id", "size", "2", "0", "set_id", "array()", "array()"))
+    best = options.groupBy("set_id", "size").agg(F.min(F.struct(options.columns[2:])).alias("best"))
+    root = "if(best.preference = 0, best.family, set_id) AS root"
+    return settle(best.selectExpr("set_id", "size", "best.family", root, "best.added", "best.removed"))
 
 
 def scan_list(entries: Iterable[tuple[bool, int, int, int]], percent: int) -> Iterator[tuple[int, int]]:
@@ -112,7 +121,7 @@ def _candidate_families(ranked: DataFrame, members: DataFrame, percent: int, lis
     )
     cell = ["shingle", "row", "col"]
     ordered = cells.repartition(*cell).sortWithinPartitions(*cell, "probes", "size", F.desc("remaining"))
-    return settle(ordered.mapInArrow(partial(_scan_lists, percent=percent), "a long, b long").distinct())
+    return settle(ordered.mapInArrow(partial(_scan_lists, percent=percent), EDGE_SCHEMA).distinct())
 
 
 class _Tile:
@@ -121,7 +130,7 @@ class _Tile:
     def __init__(self, tile: pa.StructScalar) -> None:
         members = tile["members"].values
         self.pivot = tile["pivot"].values.to_numpy()
-        self.ids, self.sizes = members.field("set_id").to_numpy(), members.field("size").to_numpy()
+        self.ids, self.roots, self.sizes = (members.field(name).to_numpy() for name in ("set_id", "root", "size"))
         changes = [members.field("added"), members.field("removed")]
         counts = [lists.value_lengths().to_numpy() for lists in changes]
         self.shingles = np.concatenate([lists.flatten().to_numpy() for lists in changes])
@@ -146,17 +155,33 @@ class _Tile:
         return (of_pivot + self.gains(other.pivot)[:, None] + together).astype(np.int64)
 
 
-def _verify(batches: Iterator[pa.RecordBatch], percent: int, every_link: bool) -> Iterator[pa.RecordBatch]:
+def _compared(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[tuple[_Tile, _Tile, np.ndarray]]:
+    """The pairs of tiles that have a link, with the overlaps of their linked members and 0 for the others."""
     for batch in batches:
         for left, right in zip(map(_Tile, batch["left"]), map(_Tile, batch["right"])):
             overlaps = left.overlaps(right)
-            similar = _similar(overlaps, left.sizes[:, None], right.sizes, percent)
-            found = np.argwhere(np.triu(similar, 1) if left.ids[0] == right.ids[0] else similar)
-            if len(found):
-                rows, columns = (found if every_link else found[:1]).T
-                yield pa.record_batch(
-                    {"a": left.ids[rows], "b": right.ids[columns], "overlap": overlaps[rows, columns]}
-                )
+            overlaps *= _similar(overlaps, left.sizes[:, None], right.sizes, percent)
+            if overlaps.any():
+                yield left, right, overlaps
+
+
+def _list_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for left, right, overlaps in _compared(batches, percent):
+        rows, columns = np.nonzero(np.triu(overlaps, 1) if left.ids[0] == right.ids[0] else overlaps)
+        yield pa.record_batch({"a": left.ids[rows], "b": right.ids[columns], "overlap": overlaps[rows, columns]})
+
+
+def _connect_roots(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """For each root, the least root that the links between two tiles lead to: one row where there are many links."""
+    for left, right, overlaps in _compared(batches, percent):
+        rows, columns = np.nonzero(overlaps)
+        ends = np.stack([rows, len(left.roots) + columns])
+        roots = np.concatenate([left.roots, right.roots])
+        least = roots.copy()
+        while (least[ends[0]] != least[ends[1]]).any():
+            np.minimum.at(least, ends.ravel(), least[ends[::-1].ravel()])
+        a, b = np.unique(np.stack([roots, least])[:, least < roots], axis=1)
+        yield pa.record_batch({"a": a.copy(), "b": b.copy()})
 
 
 class JaccardJoin:
@@ -165,7 +190,7 @@ class JaccardJoin:
     A shingle is a run of ``width`` words, split at ASCII white space and with A-Z in lower case, held as a 64-bit
     hash. A shorter text is one shingle. A text without words, null too, is linked to nothing. Rows are linked by
     their texts alone, whatever their ids. A task compares about ``list_entries`` entries of a list with as many,
-    and about ``tile_weight`` differences with as many; neither changes the result.
+    and about ``tile_weight`` differences with as many. Neither these nor ``max_crowd`` change the result.
     """
 
     def __init__(
@@ -175,6 +200,7 @@ class JaccardJoin:
         percent: int = 80,
         list_entries: int = 2048,
         tile_weight: int = 16384,
+        max_crowd: int = 16,
     ) -> None:
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be positive, and percent above 0 and at most 100")
@@ -182,22 +208,22 @@ class JaccardJoin:
         self._profiles = profile_documents(documents, width, percent)
         self._sets = distinct_sets(self._profiles)
         self._ranked = ranked_sets(documents, self._sets, width, percent)
-        self._members = _form_families(self._ranked, percent)
+        self._members = _form_families(self._ranked, percent, max_crowd)
         self._candidates = _candidate_families(self._ranked, self._members, percent, list_entries)
 
     def groups(self) -> DataFrame:
         """Each document's key, ``n_shingles`` and ``component_id``: the least id, nulls aside, that links lead to.
 
-        The work grows only linearly with a family, whose members are connected through their pivot already.
+        Members that are linked to their pivot are connected already, so the work is linear in those.
         """
-        families = self._members.select("set_id", "family")
-        links = self._links(self._candidates, every_link=False)
-        for end in ("a", "b"):
-            links = lookup(links, families.toDF(end, f"family_{end}"), end)
-        adopted_pivots = families.join(families.selectExpr("family AS set_id").distinct(), "set_id")
-        leaders = connected_components(links.select("family_a", "family_b").union(adopted_pivots).toDF("a", "b"))
-        led = lookup(families, leaders.toDF("family", "leader"), "family", how="left").join(self._sets, "set_id")
-        led = settle(led.selectExpr("set_id", "doc_id", "nvl(leader, family) AS leader"))
+        links = self._tile_pairs(skip_rooted=True).mapInArrow(
+            partial(_connect_roots, percent=self._percent), EDGE_SCHEMA
+        )
+        roots = self._members.select("set_id", "root")
+        adopted_pivots = roots.join(roots.selectExpr("root AS set_id").distinct(), "set_id")
+        leaders = connected_components(links.union(adopted_pivots))
+        led = lookup(roots, leaders.toDF("root", "leader"), "root", how="left").join(self._sets, "set_id")
+        led = settle(led.selectExpr("set_id", "doc_id", "nvl(leader, root) AS leader"))
         components = lookup(led, led.groupBy("leader").agg(F.expr("min(doc_id) AS least")), "leader")
         return self._per_document(components.select("set_id", "least")).selectExpr(
             *ROW_KEY, "n_shingles", "if(n_shingles = 0, doc_id, nvl(least, representative)) AS component_id"
@@ -228,31 +254,38 @@ class JaccardJoin:
 
     @cached_property
     def _every_link(self) -> DataFrame:
-        within = self._members.groupBy("family").count().where("count > 1").selectExpr("family AS a", "family AS b")
-        links = self._links(self._candidates.union(within), every_link=True)
+        list_links = partial(_list_links, percent=self._percent)
+        links = self._tile_pairs(skip_rooted=False).mapInArrow(list_links, f"{EDGE_SCHEMA}, overlap long")
         for end in ("a", "b"):
             details = self._sets.select("set_id", "doc_id", "size", "copies")
             links = lookup(links, details.toDF(end, f"doc_{end}", f"size_{end}", f"copies_{end}"), end)
         return settle(links)
 
-    def _links(self, families: DataFrame, every_link: bool) -> DataFrame:
-        """Linked sets ``a`` and ``b`` in pairs of ``families``: all, or enough to show which families are linked."""
-        involved = families.selectExpr("explode(array(a, b)) AS family").distinct()
-        members = lookup(self._members, involved, "family", how="left_semi")
-        weight = f"sum({MEMBER_WEIGHT} + size(added) + size(removed))"
-        sizes = members.groupBy("family").agg(F.expr(f"ceil({weight} / {self._tile_weight}) AS n_tiles"))
-        parts = lookup(members, sizes, "family").groupBy("family", F.expr("pmod(xxhash64(set_id), n_tiles) AS part"))
-        packed = parts.agg(F.expr("collect_list(struct(set_id, size, added, removed)) AS members"))
+    def _tile_pairs(self, skip_rooted: bool) -> DataFrame:
+        """The tiles to compare, ``left`` and ``right``: those of candidate families, and those within a family.
+
+        Tiles of members whose root is the pivot are numbered from 0 up, and the others from -1 down.
+        """
+        partnered = self._members.where("root != family" if skip_rooted else "set_id != family")
+        families = self._candidates.union(partnered.select("family", "family").distinct())
+        members = lookup(self._members, families.selectExpr("explode(array(a, b)) AS family").distinct(), "family")
+        weight = f"({MEMBER_WEIGHT} + size(added) + size(removed))"
+        sizes = members.groupBy("family").agg(
+            F.expr(f"ceil(sum({weight} * int(root = family)) / {self._tile_weight}) AS n_rooted"),
+            F.expr(f"ceil(sum({weight} * int(root != family)) / {self._tile_weight}) AS n_loose"),
+        )
+        part = "if(root = family, pmod(xxhash64(set_id), n_rooted), ~pmod(xxhash64(set_id), n_loose)) AS part"
+        parts = lookup(self._members, sizes, "family").groupBy("family", F.expr(part))
+        packed = parts.agg(F.expr("collect_list(struct(set_id, root, size, added, removed)) AS members"))
         tiles = lookup(packed, self._ranked.selectExpr("set_id AS family", "shared AS pivot"), "family")
         tiles = settle(tiles.selectExpr("family", "part", "struct(pivot, members) AS tile"))
 
         # Numbers are paired before tiles are fetched, so that the pairs of a large family spread over tasks.
         numbers = tiles.select("family", "part")
-        paired = lookup(lookup(families, numbers.toDF("a", "part_a"), "a"), numbers.toDF("b", "part_b"), "b")
-        paired = lookup(paired.where("a != b OR part_a <= part_b"), tiles.toDF("a", "part_a", "left"), "a", "part_a")
-        paired = lookup(paired, tiles.toDF("b", "part_b", "right"), "b", "part_b").select("left", "right")
-        verify = partial(_verify, percent=self._percent, every_link=every_link)
-        return paired.mapInArrow(verify, "a long, b long, overlap long")
+        lefts = lookup(families, numbers.toDF("a", "part_a"), "a").where(f"a != b OR part_a < 0 OR NOT {skip_rooted}")
+        paired = lookup(lefts, numbers.toDF("b", "part_b"), "b").where("a != b OR part_a <= part_b")
+        paired = lookup(paired, tiles.toDF("a", "part_a", "left"), "a", "part_a")
+        return lookup(paired, tiles.toDF("b", "part_b", "right"), "b", "part_b").select("left", "right")
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

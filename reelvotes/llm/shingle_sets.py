@@ -74,19 +74,24 @@ def ranked_sets(documents: DataFrame, sets: DataFrame, width: int, percent: int)
     """The ``set_id`` and ``size`` of each set that may have a partner, and its shingles ``shared`` with others.
 
     These come rarest first, by one order for all sets. Very similar sets are likely to agree in one of their
-    ``signatures``, which are min-hashes.
+    ``signatures``, each made of two min-hashes and the rough size. ``crowd`` is the frequency of the last shingle
+    that can be the first in common with a partner of the same size: how many sets no filter tells from this one.
     """
     wanted = sets.where("NOT alone").select(*ROW_KEY, "set_id")
     texts = attach(documents.select("doc_id", "text"), wanted, "inner").select("set_id", whole_text().alias("text"))
     postings = settle(_with_shingles(texts, width)).selectExpr("set_id", "size", "explode(shingles) AS shingle")
     frequencies = postings.groupBy("shingle").agg(F.expr("count(*) AS frequency")).where("frequency > 1")
     signatures = [
-        f"xxhash64(min(xxhash64({2 * band}, shingle)), min(xxhash64({2 * band + 1}, shingle)))"
+        f"xxhash64(min(xxhash64({2 * band}, shingle)), min(xxhash64({2 * band + 1}, shingle)),"
+        f" floor(log2(size) + {band / SIGNATURES_PER_SET}D))"
         for band in range(SIGNATURES_PER_SET)
     ]
     # A set's shingles are scattered over all tasks, so gathering them before the shuffle would save nothing.
     ranked = lookup(postings, frequencies, "shingle").repartition("set_id").groupBy("set_id", "size").agg(
-        F.expr("array_distinct(sort_array(collect_list(struct(frequency, shingle))).shingle) AS shared"),
+        F.expr("sort_array(collect_list(struct(frequency, shingle))) AS ordered"),
         F.expr(f"array({', '.join(signatures)}) AS signatures"),
     )
-    return settle(ranked.where(f"100 * size(shared) >= {percent} * size"))
+    needed = f"ceil({2 * percent} * size / {100 + percent})"
+    ranked = ranked.withColumn("shared", F.array_distinct("ordered.shingle"))
+    ranked = ranked.withColumn("crowd", F.expr(f"nvl(get(ordered, int(size(shared) - {needed})).frequency, 0)"))
+    return settle(ranked.drop("ordered").where(f"100 * size(shared) >= {percent} * size"))

@@ -45,7 +45,7 @@ def test_every_link_is_found_through_small_cells_and_tiles(spark, width, percent
     rows = list(enumerate(texts))
     sets, links, groups = brute_force(rows, width, percent)
 
-    join = JaccardJoin(documents_from(spark, rows), width, percent, list_entries=3, tile_weight=300)
+    join = JaccardJoin(documents_from(spark, rows), width, percent, list_entries=3, tile_weight=300, max_crowd=3)
     assert_same_rows(join.groups().drop("text_hash"), groups)
     first = [sets.index(own) for own in sets]
     between_sets = [(a, b) for a, b in links if (first[a], first[b]) == (a, b)]
@@ -76,6 +76,13 @@ def test_a_flood_of_near_copies_causes_no_pairs_within_it(spark):
     assert join._candidates.count() < 100
 
 
+def test_a_flood_without_its_original_causes_few_pairs_too(spark):
+    rows = [(n, edited(prose(0, 64), 1, seed=n)) for n in range(700)]
+    join = JaccardJoin(documents_from(spark, rows))
+    assert_same_rows(join.groups().drop("text_hash"), brute_force(rows)[2])
+    assert join._candidates.count() < 100
+
+
 def test_a_block_ends_at_its_first_late_entry():
     # The third entry is out of order on purpose: it would pass if it were read.
     indexed = [(False, 90, 90, 1), (False, 90, 84, 2), (False, 90, 90, 3), (False, 100, 89, 4), (False, 126, 126, 5)]
