@@ -151,4 +151,4 @@ class KeyedTable:
     def _write(self, rows: DataFrame, run: range) -> None:
         typed = rows.selectExpr(*(f"cast({name} AS {to}) AS {name}" for name, to in self._stored_types.items()))
         order = sorted(self.keys, key=lambda key: key != self.period)
-        store_bucketed(typed, self._bucket_columns, self._num_buckets, order, self._folder(run))
+        store_bucketed(typed, self._bucket_columns, self._num_buckets, order, self._folder(run), f"{self._table}_last")

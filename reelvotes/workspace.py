@@ -76,10 +76,18 @@ def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFra
 
 
 def store_bucketed(
-    rows: DataFrame, columns: Sequence[str], num_buckets: int, order: Sequence[str] = (), path: str | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    num_buckets: int,
+    order: Sequence[str] = (),
+    path: str | None = None,
+    name: str | None = None,
 ) -> DataFrame:
-    """:func:`store` ``rows`` in one sorted file per bucket, so that joins on ``columns`` need not shuffle them."""
-    spark, name = rows.sparkSession, new_table_name(rows.sparkSession)
+    """:func:`store` ``rows`` in one sorted file per bucket, so that joins on ``columns`` need not shuffle them.
+
+    Spark writes buckets only through a catalog table. Using its ``name`` again keeps the earlier files.
+    """
+    spark, name = rows.sparkSession, name or new_table_name(rows.sparkSession)
     writer = rows.repartition(num_buckets, *columns).write.bucketBy(num_buckets, *columns).sortBy(*(order or columns))
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").saveAsTable(
         name, "parquet", "overwrite", path=files.qualified(spark, path or new_folder(spark, "buckets"))

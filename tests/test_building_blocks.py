@@ -15,7 +15,7 @@ from reelvotes.operators.votes import count_by, likes, store_by_user
 from reelvotes.queries import all_queries
 from reelvotes.queries.recommendations import RECOMMEND_BY_COOCCURRENCE_SQL, recommend_by_cooccurrence
 from reelvotes.recommend import neighbours, rules
-from reelvotes.recommend.by_genre import recommend_by_genre
+from reelvotes.recommend.by_genre import preferred_genre, recommend_by_genre
 from reelvotes.recommend.unseen import first_unseen
 from reelvotes.schemas import MOVIES, RATINGS
 from reelvotes.session import session_settings
@@ -204,3 +204,9 @@ def test_accounts_that_like_everything_count_in_rules_without_making_baskets(spa
     )
     (baskets,) = (frame for frame in written if {"x", "item"} <= set(frame.columns))
     assert baskets.where("user_id < 4").isEmpty()
+
+
+def test_a_whole_query_splits_the_hot_movie_without_the_recommended_settings(spark, skewed):
+    movies = spark.range(5000).selectExpr("id AS movie_id", "'' AS title", "string(id % 7) AS genres")
+    with session_settings(spark, LARGE_DATA):
+        assert "skew=true" in executed_plan(preferred_genre(skewed.selectExpr("*", "4 AS rating"), movies))
