@@ -135,8 +135,8 @@ class ItemIndex:
     def __init__(self, items: Sequence[np.ndarray], max_edit_share: float, recall: float) -> None:
         self._words, self._offsets = np.concatenate(items), offsets_of([len(item) for item in items])
         self._max_edits = (np.diff(self._offsets) * max_edit_share + 1e-9).astype(int)
-        self._pairs = np.zeros(1 << PAIR_FILTER_BITS, bool)
-        self._pairs[_pair_slots(self._words)] = True
+        # For each pair of adjacent words, a bit for the window sizes whose items have it.
+        self._pairs = np.zeros(1 << PAIR_FILTER_BITS, np.uint8)
         self._sizes = []
         lengths = np.array([_window_length(len(item)) for item in items])
         for length in np.unique(lengths).tolist():
@@ -145,7 +145,9 @@ class ItemIndex:
             embedding = Embedding.draw(length, tables_for_recall(length, n_edits, recall))
             keys = embedding.keys(self._words, self._offsets[members]).ravel()
             order = np.argsort(keys)
-            self._sizes.append((embedding, n_edits, keys[order], members[order % len(members)]))
+            bit = 1 << len(self._sizes) % 8
+            self._pairs[_pair_slots(np.concatenate([items[member] for member in members]))] |= bit
+            self._sizes.append((embedding, n_edits, bit, keys[order], members[order % len(members)]))
 
     def search(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
         """The text, item, first word, end word and edit distance of each item's closest passage in each text."""
@@ -156,19 +158,22 @@ class ItemIndex:
             passages = []
             for near in np.split(starts, np.flatnonzero(np.diff(starts) > len(pattern)) + 1):
                 first = max(near[0] - len(pattern), 0)
-                distance, start, end = closest_passage(pattern, own[first : near[-1] + 2 * len(pattern)].tolist())
-                passages.append((distance, first + start, first + end))
-            distance, start, end = min(passages)
+                around = own[first : near[-1] + 2 * len(pattern)].tolist()
+                if sum(map(set(around).__contains__, pattern)) >= len(pattern) - slack:
+                    distance, start, end = closest_passage(pattern, around)
+                    passages.append((distance, first + start, first + end))
+            distance, start, end = min(passages, default=(len(pattern), 0, 0))
             if distance <= slack:
                 yield text, item, start, end, distance
 
     def _candidates(self, words: Words) -> dict[tuple[int, int], set[int]]:
         """For each text and item, where the windows start that collide with the item."""
         candidates: dict[tuple[int, int], set[int]] = {}
-        known_before = offsets_of(self._pairs.take(_pair_slots(words.hashes))).astype(np.int32)[: len(words.hashes)]
-        for embedding, n_edits, keys, items in self._sizes if len(words.hashes) else ():
+        pairs = self._pairs.take(_pair_slots(words.hashes))
+        for embedding, n_edits, bit, keys, items in self._sizes if len(words.hashes) else ():
             # An edit breaks two word pairs at most, so a window with too few of the items' pairs need not be walked.
-            known = np.pad(known_before, (0, embedding.length - 1), "edge")[embedding.length - 1 :] - known_before
+            known_before = np.cumsum(np.pad(pairs & bit > 0, (1, embedding.length - 1)), dtype=np.int32)
+            known = known_before[embedding.length - 1 :] - known_before[: len(words.hashes)]
             possible = np.flatnonzero(known >= embedding.length - 1 - 2 * n_edits)
             at_once = max(WALKS_AT_ONCE // len(embedding.sampled_steps), 1)
             for starts in (possible[first : first + at_once] for first in range(0, len(possible), at_once)):
