@@ -26,6 +26,8 @@ LEAK_SCHEMA = "doc_id long, text_hash long, item_id long, first_word long, end_w
 SAMPLED_PLACES = 3
 # A line of an item is also looked for alone if it has this many words, too many to recur by chance.
 MIN_LINE_WORDS = 13
+# A longer item is looked for in equal parts. If the whole is within a share of edits, so is one of them.
+MAX_PART_WORDS = 100
 PAIR_FILTER_BITS = 23
 WALKS_AT_ONCE = 1 << 15
 
@@ -196,14 +198,16 @@ def _item_blocks(benchmark: DataFrame, min_words: int, block_bytes: int) -> Iter
     for block in range(n_blocks):
         passages = []
         for item_id, text in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect():
-            lines = text.split("\n") if "\n" in text else []
-            passages += [(item_id, text, min_words), *((item_id, line, max(min_words, MIN_LINE_WORDS)) for line in lines)]
+            passages.append((item_id, text, min_words))
+            if "\n" in text:
+                passages += [(item_id, line, max(min_words, MIN_LINE_WORDS)) for line in text.split("\n")]
         ids, hashes = [], []
         for first, words in plain_words(pa.array([text for _, text, _ in passages], pa.string())):
             for (item_id, _, least), (start, end) in zip(passages[first:], pairwise(words.offsets)):
                 if end - start >= least:
-                    ids.append(item_id)
-                    hashes.append(words.hashes[start:end])
+                    parts = np.array_split(words.hashes[start:end], math.ceil((end - start) / MAX_PART_WORDS))
+                    ids += [item_id] * len(parts)
+                    hashes += parts
         if ids:
             yield ids, hashes
 
@@ -232,8 +236,9 @@ def find_leaks(
     """The passages of ``documents`` that are close to an item (``item_id``, ``text``), as :data:`LEAK_SCHEMA`.
 
     A passage is close if inserting, deleting or replacing words, ``max_edit_share`` of the item's at most, turns
-    it into the item or into one of its long lines. Unedited copies are always found, and those at the limit with
-    probability ``recall`` or more. Items of fewer than ``min_words`` words, null ones too, match nothing.
+    it into the item, one of its long lines, or one part of a long item. Unedited copies are always found, and those
+    at the limit with probability ``recall`` or more. Items of fewer than ``min_words`` words, null ones too, match
+    nothing, and neither does a null or empty text.
 
     The benchmark is indexed in blocks of about ``block_bytes``, each of which costs one scan of the documents.
     No document is shuffled.

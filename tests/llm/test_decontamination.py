@@ -76,6 +76,13 @@ def test_odd_rows_disguises_and_single_lines(spark):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_very_long_item_is_found_by_its_parts(spark):
+    item = prose(0, 20_000)
+    documents = documents_from(spark, [(1, edited(item[5000:8000], 40, seed=0)), (2, prose(1, 500))])
+    leaks = find_leaks(documents, spark.createDataFrame([(9, item)], ITEMS))
+    assert set(rows_of(leaks.select("doc_id", "item_id"))) == {(1, 9)}
+
+
 def test_query_flags_every_verbatim_leak_of_the_sample_corpus_and_little_else(spark, medium_dir):
     verbatim = fetch(
         medium_dir, "SELECT doc_id FROM documents d, benchmark b WHERE contains(lower(d.text), lower(b.text))"
