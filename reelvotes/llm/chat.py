@@ -35,49 +35,73 @@ def unescape(text: Column) -> Column:
 def events_from_turns(turns: DataFrame) -> DataFrame:
     """A log with one ``message`` for each row of finished ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Rows that share a turn number, equal ones too, stay separate messages: ``slot`` orders them by role and text.
+    Rows that share a turn number, equal ones too, stay separate messages, since each gets a ``slot`` of its own.
+    No result depends on which, so a task that is run again may number its rows differently.
     """
-    filled = turns.selectExpr("conv_id", "turn", "nvl(role, '') AS role", "nvl(text, '') AS text")
-    counted = filled.groupBy("conv_id", "turn", "role", "text").count()
-    last_slot = F.sum("count").over(Window.partitionBy("conv_id", "turn").orderBy("role", "text"))
-    slot = "explode(sequence(last_slot - count + 1, last_slot)) AS slot"
-    return counted.withColumn("last_slot", last_slot).selectExpr(
-        "conv_id", "turn", slot, "0L AS seq", "'message' AS kind", "role", "text"
+    return turns.selectExpr(
+        "conv_id",
+        "turn",
+        "monotonically_increasing_id() AS slot",
+        "0L AS seq",
+        "'message' AS kind",
+        "nvl(role, '') AS role",
+        "nvl(text, '') AS text",
     )
 
 
-def _fold(events: Column) -> Column:
-    """The ``role`` and ``text`` that a message's sorted events leave, or null if they delete it."""
-    resets = F.transform(events, lambda event, at: F.when(event["kind"] != "delta", at).otherwise(0))
+def _fold(history: Column) -> Column:
+    """The ``turn`` and the ``message`` that one message's sorted events leave, or null if they delete it."""
+    resets = F.transform(history, lambda event, at: F.when(event["appends"], 0).otherwise(at))
+
+    def outcome(live: Column) -> Column:
+        role = F.coalesce(F.try_element_at(F.array_compact(history["role"]), F.lit(-1)), F.lit(""))
+        message = F.struct(role.alias("role"), F.concat_ws("", live["text"]).alias("text"))
+        return F.when(live[0]["kind"] != "delete", F.struct(live[0]["turn"].alias("turn"), message.alias("message")))
+
+    return let(F.slice(history, F.array_max(resets) + 1, F.size(history)), outcome)
+
 
-    def message(live: Column) -> Column:
-        role = F.coalesce(F.try_element_at(F.array_compact(events["role"]), F.lit(-1)), F.lit(""))
-        text = F.concat_ws("", live["text"])
-        return F.when(live[0]["kind"] != "delete", F.struct(role.alias("role"), text.alias("text")))
+def _final_messages(events: Column) -> Column:
+    """Cut sorted ``events`` into the history of each message, and fold those."""
 
-    return let(F.slice(events, F.array_max(resets) + 1, F.size(events)), message)
+    def if_first(event: Column, at: Column) -> Column:
+        before = F.get(events, at - 1)
+        return F.when(~(event["turn"].eqNullSafe(before["turn"]) & event["slot"].eqNullSafe(before["slot"])), at)
+
+    def fold_each(starts: Column) -> Column:
+        def folded(start: Column, at: Column) -> Column:
+            end = F.coalesce(F.get(starts, at + 1), F.size(events))
+            return let(F.slice(events, start + 1, end - start), _fold)
+
+        return F.transform(starts, folded)
+
+    return F.sort_array(F.array_compact(let(F.array_compact(F.transform(events, if_first)), fold_each)))["message"]
 
 
 def reconstruct_conversations(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """Fold a log into ``conv_id``, ``part`` and that part's final ``messages`` (``role``, ``text``) in order.
 
     A part covers ``turns_per_part`` turn numbers, so an endless conversation is spread over rows and tasks.
-    An optional ``slot`` column tells apart messages of one turn. An event that is delivered twice counts once,
-    and one of unknown kind is ignored. Events with equal ``seq`` apply starts before deltas, then in the
-    order of their texts. A null ``seq`` is the earliest and a null ``turn`` the last. A message takes the
-    last role that its events name; null roles and texts are empty.
+    ``whole`` marks the conversations that lie entirely in part 0. The log is shuffled once, after each task has
+    gathered its own events.
+
+    An optional ``slot`` column tells apart messages of one turn, which come in the order of their roles and texts.
+    An event that is delivered twice counts once, and one of unknown kind is ignored. Events with equal ``seq``
+    apply starts before deltas, then in the order of their texts. A null ``seq`` is the earliest and a null ``turn``
+    the last. A message takes the last role that its events name; null roles and texts are empty.
     """
-    log = events.where(F.col("kind").isin(*STARTING_KINDS, "delta", "delete")).select(
+    turn = f"nvl(bigint(turn), {2**63 - 1})"
+    slot = "slot" if "slot" in events.columns else "0 AS slot"
+    log = events.where(F.col("kind").isin(*STARTING_KINDS, "delta", "delete")).selectExpr(
         "conv_id",
-        F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
-        F.col("slot") if "slot" in events.columns else F.lit(0).alias("slot"),
-        F.expr("struct(seq, kind = 'delta' AS appends, kind, role, text) AS event"),
+        f"{turn} div {turns_per_part} AS own_part",
+        f"struct({turn} AS turn, {slot}, seq, kind = 'delta' AS appends, kind, role, text) AS event",
     )
-    part = F.expr(f"turn div {turns_per_part}")
-    histories = log.withColumn("part", part).groupBy("conv_id", "part", "turn", "slot")
-    folded = histories.agg(let(F.sort_array(F.collect_set("event")), _fold).alias("message"))
-    parts = folded.groupBy("conv_id", "part").agg(
-        F.expr("array_compact(sort_array(collect_list(struct(turn, slot, message))).message) AS messages")
+    # The events of other parts also report to part 0, without their texts, so that it knows it is not the only one.
+    reported = log.withColumn("part", F.expr("explode(array_distinct(array(own_part, 0)))"))
+    parts = reported.groupBy("conv_id", "part").agg(
+        F.expr("bool_and(own_part = 0) AS whole"),
+        let(F.expr("sort_array(collect_set(if(part = own_part, event, NULL)))"), _final_messages).alias("messages"),
     )
     return parts.where("size(messages) > 0")
 
@@ -131,24 +155,33 @@ def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
     return F.concat_ws("", F.transform(covered, lambda text: unescape(text)))
 
 
+def _digests(parts: Column) -> Column:
+    """The sizes and digests of all ``parts`` of a conversation, given in order."""
+
+    def of_lines(lines: Column) -> Column:
+        digest = F.sha2(F.concat_ws("", lines), 256)
+        return F.struct(F.size(lines).cast("long").alias("n_turns"), digest.alias("turns_sha256"))
+
+    def of_loss(loss: Column) -> Column:
+        return F.struct(F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"))
+
+    turns = F.flatten(F.transform(parts, lambda part: parse_turns(part["formatted"])))
+    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    loss = F.concat_ws("", F.transform(parts, lambda part: text_under_loss(part["formatted"], part["loss_spans"])))
+    return F.struct(let(lines, of_lines).alias("turns"), let(loss, of_loss).alias("loss"))
+
+
 def digest_conversations(parts: DataFrame) -> DataFrame:
     """Per conversation, the sizes and SHA-256 digests of what can be read back from :func:`format_conversations`.
 
-    This is for auditing an export. A digest needs its whole conversation in one row, which formatting does not.
+    This is for auditing an export. A ``whole`` conversation is digested where it lies. The parts of a longer one
+    must meet in one row, because a digest cannot be put together from those of its parts.
     """
-    lines = F.transform(
-        parse_turns(F.col("formatted")), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))
-    )
-    loss = text_under_loss(F.col("formatted"), F.col("loss_spans"))
-    whole = parts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("part", lines.alias("lines"), loss.alias("loss")))).alias("parts"),
+    part = F.struct("part", "formatted", "loss_spans")
+    gathered = parts.groupBy("conv_id").agg(
+        F.get(F.collect_list(F.when(F.col("whole"), _digests(F.array(part)))), 0).alias("digests"),
+        F.sort_array(F.collect_list(F.when(~F.col("whole"), part))).alias("parts"),
         F.sum(F.length("formatted")).alias("formatted_chars"),
     )
-    return whole.selectExpr(
-        "conv_id",
-        "bigint(size(flatten(parts.lines))) AS n_turns",
-        "sha2(concat_ws('', flatten(parts.lines)), 256) AS turns_sha256",
-        "bigint(length(concat_ws('', parts.loss))) AS loss_chars",
-        "sha2(concat_ws('', parts.loss), 256) AS loss_sha256",
-        "formatted_chars",
-    )
+    digested = gathered.withColumn("digests", F.coalesce("digests", _digests(F.col("parts"))))
+    return digested.select("conv_id", "digests.turns.*", "digests.loss.*", "formatted_chars")

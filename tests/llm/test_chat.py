@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from reelvotes.llm import chat
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, physical_plan, rows_of
 
 EVENTS = "conv_id long, turn long, seq long, kind string, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -13,8 +13,8 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def messages_of(events, **options):
     found = {}
-    for conv_id, _, messages in chat.reconstruct_conversations(events, **options).orderBy("part").collect():
-        found.setdefault(conv_id, []).extend(map(tuple, messages))
+    for part in chat.reconstruct_conversations(events, **options).orderBy("part").collect():
+        found.setdefault(part.conv_id, []).extend(map(tuple, part.messages))
     return found
 
 
@@ -88,3 +88,17 @@ def test_an_endless_conversation_is_formatted_in_parts_that_add_up(spark):
     whole = chat.format_conversations(events, turns_per_part=1000)
     assert whole.first()["formatted"].startswith("<|im_start|>user\n0<|im_end|>\n<|im_start|>assistant\n1<|im_end|>\n")
     assert_same_rows(chat.digest_conversations(parts), rows_of(chat.digest_conversations(whole)))
+
+
+def test_only_a_conversation_within_its_first_part_is_whole(spark):
+    numbers = {1: [0, 3], 2: [0, 4], 3: [9], None: [1, None]}
+    turns = [(conv_id, turn, "user", "hello") for conv_id, own in numbers.items() for turn in own]
+    parts = chat.format_conversations(chat.events_from_turns(spark.createDataFrame(turns, TURNS)), turns_per_part=4)
+    expected = [(1, True), (2, False), (2, False), (3, False), (None, False), (None, False)]
+    assert_same_rows(parts.select("conv_id", "whole"), expected)
+
+
+def test_finished_turns_are_formatted_with_one_shuffle(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "hello"), (1, 1, "assistant", "hi")], TURNS)
+    plan = physical_plan(chat.format_conversations(chat.events_from_turns(turns)))
+    assert plan.count("Exchange") == 1 and "partial_collect_set" in plan
