@@ -5,27 +5,29 @@ from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelvotes.llm.corpus import valid_text
-from reelvotes.llm.vocabulary import Memo, Vocabulary, share_vocabulary
+from reelvotes.llm.piece_model import PieceModel
+from reelvotes.llm.vocabulary import Memo, Vocabulary, read_definition, share_vocabulary
 
 
-def count_merges(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> int:
+def count_merges(symbols: list[int], merges: Mapping[tuple[int, int], tuple[float, int]]) -> int:
     """How many merges BPE makes among ``symbols``, in n log n steps.
 
     A heap yields the adjacent pair of lowest rank, leftmost first, and a linked list finds its neighbours.
     A pair that an earlier merge broke up stays in the heap and is passed over when it surfaces.
     """
-    heap = [(merge, at) for at, merge in enumerate(map(merges.get, pairwise(symbols))) if merge]
+    heap = [(merge[0], at, merge) for at, merge in enumerate(map(merges.get, pairwise(symbols))) if merge]
     heapify(heap)
     # The extra node closes the list into a ring and merges with nothing.
     nodes: list[int | None] = [*symbols, None]
     before, after = list(range(-1, len(symbols))), list(range(1, len(nodes)))
     n_merges = 0
     while heap:
-        merge, left = heappop(heap)
+        _, left, merge = heappop(heap)
         right = after[left]
         if merges.get((nodes[left], nodes[right])) is not merge:
             continue
@@ -34,35 +36,49 @@ def count_merges(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int,
         previous, following = before[left], after[right]
         after[left], before[following] = following, left
         if wider := merges.get((nodes[previous], merge[1])):
-            heappush(heap, (wider, previous))
+            heappush(heap, (wider[0], previous, wider))
         if wider := merges.get((merge[1], nodes[following])):
-            heappush(heap, (wider, left))
+            heappush(heap, (wider[0], left, wider))
     return n_merges
 
 
-def token_counter(vocabulary: Vocabulary) -> Callable[[str], int]:
+def token_counter(vocabulary: Vocabulary | PieceModel) -> Callable[[str], int]:
     """A function that counts a text's tokens, as its symbols less its merges, and remembers recent words."""
 
     def in_piece(piece: str | int) -> int:
         if isinstance(piece, int):
             return 1
-        return len(piece) - count_merges(vocabulary.symbols(piece), vocabulary.merges)
+        symbols = vocabulary.symbols(piece)
+        return len(symbols) - count_merges(symbols, vocabulary.merges)
 
     by_piece = Memo(in_piece).__getitem__
     by_word = Memo(lambda word: sum(map(by_piece, vocabulary.pieces(word)))).__getitem__
     return lambda text: sum(map(by_word, vocabulary.words(text)))
 
 
+def _share_piece_model(spark: SparkSession, name: str, folder: str | None) -> Broadcast[bytes]:
+    """Send a model to the executors, unless merging miscounts its own tokens, as it does for a unigram model."""
+    definition = read_definition(name, folder)
+    model = PieceModel(definition)
+    count = token_counter(model)
+    if any(count(token) != len(model.library.encode(token)) for token in model.ids):
+        raise ValueError(f"{name} is not a plain BPE model")
+    return spark.sparkContext.broadcast(definition)
+
+
 def count_tokens(documents: DataFrame, vocabulary_file: str, folder: str | None = None) -> DataFrame:
-    """Add ``n_tokens``: how many ids the ``tokenizers`` library gives the whole text when it adds none of its own.
+    """Add ``n_tokens``: how many ids the file's library gives the whole text when it adds none of its own.
 
-    A special token's string inside a text counts as one, and a null or empty text has none. Nothing is shuffled.
+    That is ``sentencepiece`` for a ``.model`` file, where a special token's string inside a text is ordinary text,
+    and otherwise ``tokenizers``, where it counts as one. A null or empty text has no tokens. Nothing is shuffled.
     """
-    definition = share_vocabulary(documents.sparkSession, vocabulary_file, folder)
+    is_piece_model = vocabulary_file.endswith(".model")
+    share, load = (_share_piece_model, PieceModel) if is_piece_model else (share_vocabulary, Vocabulary)
+    definition = share(documents.sparkSession, vocabulary_file, folder)
 
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = token_counter(Vocabulary(definition.value))
+        count = token_counter(load(definition.value))
         for texts in batches:
             yield pa.array([count(text.as_py()) for text in texts], pa.int64())
 

@@ -32,12 +32,17 @@ class Memo(dict):
         return result
 
 
-def share_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> Broadcast[str]:
-    """Send the file ``name`` in ``folder``, by default ``$TOKENIZER_DIR``, to the executors."""
+def read_definition(name: str, folder: str | None = None) -> bytes:
+    """The file ``name`` in ``folder``, by default ``$TOKENIZER_DIR``, provided it is small enough to broadcast."""
     path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
     if path.stat().st_size > MAX_FILE_BYTES:
         raise ValueError(f"{path} is too large to be a vocabulary")
-    definition = path.read_text(encoding="utf-8")
+    return path.read_bytes()
+
+
+def share_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> Broadcast[str]:
+    """Check a vocabulary file and send it to the executors."""
+    definition = read_definition(name, folder).decode()
     Vocabulary(definition)
     return spark.sparkContext.broadcast(definition)
 

@@ -1,4 +1,4 @@
-"""Token counts, encoding and decoding agree with the tokenizers library."""
+"""Token counts, encoding and decoding agree with the tokenizers and sentencepiece libraries."""
 
 import hashlib
 import json
@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from reelvotes.llm import bpe, queries
-from reelvotes.llm.token_counts import count_tokens, token_counter
-from reelvotes.llm.vocabulary import Vocabulary, share_vocabulary
+from reelvotes.llm.piece_model import SPACE, PieceModel
+from reelvotes.llm.token_counts import count_merges, count_tokens, token_counter
+from reelvotes.llm.vocabulary import Vocabulary, read_definition, share_vocabulary
 from tests.compare import assert_same_rows, fetch, physical_plan, rows_of
 from tests.llm.samples import ODD_TEXTS, documents_from, prose
 
@@ -22,6 +23,7 @@ AWKWARD = st.sampled_from(
     [" ", "  ", "\n", "'", "'s", "t", "<|", "endoftext", "|>", "\u0301", "Σ", "\x1c", "\xa0", "the"]
 )
 TEXTS = st.lists(AWKWARD | st.text(max_size=4) | st.text(st.characters(max_codepoint=255), max_size=6), max_size=60)
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -34,6 +36,11 @@ def vocabulary(file_name):
     return Vocabulary(Path(os.environ["TOKENIZER_DIR"], file_name).read_text())
 
 
+@pytest.fixture(scope="module")
+def piece_model():
+    return PieceModel(read_definition(PIECE_MODEL_FILE))
+
+
 def library_ids(library, text):
     return library.encode(text or "", add_special_tokens=False).ids
 
@@ -88,6 +95,25 @@ def test_odd_rows_are_counted_encoded_and_decoded_without_a_shuffle(spark, file_
     ]
 
 
+def test_of_two_merges_with_one_rank_the_leftmost_goes_first():
+    merges = {(1, 2): (0, 9), (2, 3): (0, 8), (9, 3): (1, 10)}
+    assert count_merges([1, 2, 3], merges) == 2
+
+
+@settings(max_examples=400, deadline=None, derandomize=True)
+@given(parts=TEXTS, filler=st.sampled_from(["", " " * 19, SPACE, "<s>", "<0x41>"]))
+def test_any_text_gets_the_sentencepiece_count(piece_model, parts, filler):
+    text = filler.join(parts)
+    assert token_counter(piece_model)(text) == len(piece_model.library.encode(text))
+
+
+def test_odd_rows_and_the_sample_corpus_get_the_sentencepiece_count(spark, medium_dir, piece_model):
+    spaces = "x".join(" " * length for length in range(70))
+    rows = [*enumerate(ODD_TEXTS), (None, spaces), *fetch(medium_dir, "SELECT doc_id, text FROM documents")]
+    counted = count_tokens(documents_from(spark, rows), PIECE_MODEL_FILE).select("doc_id", "n_tokens")
+    assert_same_rows(counted, [(doc_id, len(piece_model.library.encode(text or ""))) for doc_id, text in rows])
+
+
 def test_decoding_skips_null_and_unknown_ids(spark, file_name, vocabulary):
     encoded = spark.createDataFrame([(None,), ([],), ([500, None, -1, 99_999, 600],)], "token_ids array<int>")
     decoded = bpe.decode_documents(encoded, file_name).select("decoded")
