@@ -17,6 +17,7 @@ from reelvotes.plans import (
     snapshot,
     text_jobs,
     training,
+    tuning,
     warehouse,
 )
 from reelvotes.queries import all_queries
@@ -78,6 +79,9 @@ JOBS: dict[str, Job] = {
     "rating-model": _folder_job(training.train_rating_model),
     "like-model": _folder_job(training.train_like_model),
     "genre-model": _folder_job(training.train_genre_model),
+    "tune-rating-model": _folder_job(tuning.tune_rating_model),
+    "tune-like-model": _folder_job(tuning.tune_like_model),
+    "tune-genre-model": _folder_job(tuning.tune_genre_model),
     "segments": _folder_job(training.train_segments),
     "hybrid-ranker": _folder_job(training.train_hybrid_ranker),
 }

@@ -30,7 +30,7 @@ def _user_evidence(rated: DataFrame, labelled: DataFrame, genres: list[str]) ->
     return lookup(rated, movies, "movie_id").groupBy("user_id").agg(*sums)
 
 
-def predict_genres(rated: DataFrame, labelled: DataFrame, genres: list[str]) -> DataFrame:
+def predict_genres(rated: DataFrame, labelled: DataFrame, genres: list[str], smoothing: float = SMOOTHING) -> DataFrame:
     """``num_raters`` and a ``predicted_genre`` for each rated movie that is not in ``labelled``.
 
     ``rated`` holds stored, distinct users and movies; ``labelled`` has a ``genre_set`` per movie. The
@@ -46,7 +46,7 @@ def predict_genres(rated: DataFrame, labelled: DataFrame, genres: list[str]) ->
     def leaning(place: int) -> str:
         if not priors[place]:
             return "double('-inf')"
-        excess = f"(genre_{place} - {priors[place]!r}D * weight) / (weight + {SMOOTHING})"
+        excess = f"(genre_{place} - {priors[place]!r}D * weight) / (weight + {smoothing})"
         return f"round(coalesce(sum({excess}), 0) / sqrt({priors[place]!r}D), 9)"
 
     choices = ", ".join(

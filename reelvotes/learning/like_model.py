@@ -19,9 +19,6 @@ from reelvotes.recommend.unseen import first_unseen_overall
 from reelvotes.schemas import LIKED_FROM
 from reelvotes.workspace import store_all
 
-# A user's likes tell overlapping stories, so each one's evidence counts only in part.
-EVIDENCE_SHARE = 0.5
-
 # Weights are whole multiples of a power of two, so their sums are exact in any order and ties stay ties.
 _WEIGHT_STEPS = 2**30
 
@@ -32,6 +29,20 @@ def hide_latest_likes(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_off_latest(identified(ratings).groupBy(LINK).agg(*highest), eligible=f"rating >= {LIKED_FROM}")
 
 
+@dataclass(frozen=True)
+class LikeSettings:
+    """How many weights the model has, and how far they are trusted.
+
+    ``shrinkage`` weakens the weights of movies with few likers. A user's likes tell overlapping stories, so
+    each one counts only with its ``evidence_share``.
+    """
+
+    min_users: int = 5
+    weights_per_movie: int = 10
+    shrinkage: int = 20
+    evidence_share: float = 0.5
+
+
 @dataclass(frozen=True)
 class LikeModel:
     """A ``base_rate`` per movie, and a ``weight`` from each movie to a few ``similar_movie_id``."""
@@ -40,17 +51,18 @@ class LikeModel:
     weights: DataFrame
 
     @classmethod
-    def fit(cls, liked: DataFrame, min_users: int = 5, weights_per_movie: int = 10, shrinkage: int = 20) -> "LikeModel":
-        """Learn from stored, distinct likes. ``shrinkage`` weakens the weights of movies with few likers."""
+    def fit(cls, liked: DataFrame, settings: LikeSettings = LikeSettings()) -> "LikeModel":
+        """Learn from stored, distinct likes."""
         all_users = max(liked.select("user_id").distinct().count(), 1)
         likers = count_by(liked, "movie_id", name="likers")
-        excess = f"(num_users - likers * (similar_likers / {all_users})) / (likers + {shrinkage})"
+        excess = f"(num_users - likers * (similar_likers / {all_users})) / (likers + {settings.shrinkage})"
         weights = (
-            liked_together(liked, min_users)
+            liked_together(liked, settings.min_users)
             .selectExpr("movie_id", "similar_movie_id", f"rint({excess} * {_WEIGHT_STEPS}) / {_WEIGHT_STEPS} AS weight")
             .where("weight > 0")
         )
-        strongest = top_k_per_group(weights, ["movie_id"], ["-weight", "similar_movie_id"], weights_per_movie)
+        order = ["-weight", "similar_movie_id"]
+        strongest = top_k_per_group(weights, ["movie_id"], order, settings.weights_per_movie)
         return cls(likers.selectExpr("movie_id", f"likers / {all_users} AS base_rate"), strongest.drop("rank"))
 
     def save(self, path: str) -> None:
@@ -67,7 +79,14 @@ class LikeModel:
         users = liked.select("user_id").distinct()
         return first_unseen_overall(users, self.base_rates, ratings, ["-base_rate", "movie_id"], k)
 
-    def recommend(self, liked: DataFrame, ratings: DataFrame, most_liked: DataFrame, k: int = 10) -> DataFrame:
+    def recommend(
+        self,
+        liked: DataFrame,
+        ratings: DataFrame,
+        most_liked: DataFrame,
+        k: int = 10,
+        evidence_share: float = LikeSettings.evidence_share,
+    ) -> DataFrame:
         """For every liker, the unseen movies with the highest scores.
 
         Weights are positive, so a movie that none reaches can make a list only by its base rate, and is
@@ -78,4 +97,4 @@ class LikeModel:
             "user_id", "array(movie_id) AS movie_id", "array(0D) AS weight", "array(base_rate) AS base_rate"
         )
         offers = neighbour_offers(liked, neighbours).unionByName(fallbacks)
-        return best_offers(offers, ratings, f"max(base_rate) + {EVIDENCE_SHARE}D * sum(weight)", k)
+        return best_offers(offers, ratings, f"max(base_rate) + {evidence_share}D * sum(weight)", k)
