@@ -1,5 +1,7 @@
 """Quality rules for single documents and for the hosts that they come from. Built-in functions only."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,33 +22,46 @@ RULES = BASE_RULES | {
 }
 
 
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The ``entries`` that share their ``key`` with another. The key must be what they sort by first."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return (key(entry) == key(F.get(ordered, at - 1))) | (key(entry) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), among)
+
+
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more among ``words``."""
-    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    """How many words lie in a window that occurs twice or more among ``words``.
+
+    Windows whose hashes differ are different, so only the few that share a hash are spelt out and compared.
+    """
 
     def window(start: Column) -> list[Column]:
         return [F.get(words, start + step) for step in range(WINDOW_WORDS)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry["phrase"].isin(F.get(ordered, at - 1)["phrase"], F.get(ordered, at + 1)["phrase"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelt_out(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
     def covered(found: Column) -> Column:
         fresh = F.transform(found, lambda start, at: F.least(start - F.get(found, at - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
-    phrases = F.transform(
-        starts, lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
-    )
-    # Windows whose hashes differ are different, which spares most texts the sort.
-    n_hashes = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(*window(start)))))
-    return (
-        F.when(F.size(words) <= WINDOW_WORDS, 0)
-        .when(n_hashes == F.size(words) - WINDOW_WORDS + 1, 0)
-        .otherwise(let(let(F.sort_array(phrases), repeated_starts), covered))
-    )
+    def count(hashes: Column) -> Column:
+        # Half a hash and the window's start make one number, and numbers sort far faster than structs.
+        tags = F.transform(hashes, lambda value, start: F.shiftleft(value, 32).bitwiseOR(start))
+        suspects = _twins(tags, lambda tag: F.shiftright(tag, 32))
+        starts = F.transform(suspects, lambda tag: tag.bitwiseAND(2**31 - 1).cast("int"))
+        repeated = _twins(F.transform(starts, spelt_out), lambda entry: entry["phrase"])
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeated["start"]), covered))
+
+    every_start = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    every_hash = F.transform(every_start, lambda start: F.xxhash64(*window(start)))
+    return F.when(F.size(words) <= WINDOW_WORDS, 0).otherwise(let(every_hash, count))
 
 
 def measure_documents(documents: DataFrame, host: Column) -> DataFrame:
