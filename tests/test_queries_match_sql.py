@@ -35,7 +35,7 @@ def comparisons(request, spark):
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])
         for item in request.session.items
-        if item.originalname == test_query_matches_its_sql.__name__
+        if item.function is test_query_matches_its_sql
     ]
     pool = ThreadPoolExecutor(6)
     yield {(name, tables): pool.submit(compare, name, request.getfixturevalue(tables)) for name, tables in selected}
