@@ -36,28 +36,39 @@ def valid_text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
+def row_key() -> list[Column]:
+    """The :data:`ROW_KEY` of a document."""
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]
+
+
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """The :data:`ROW_KEY` and ``text`` of each document."""
-    return documents.select(
-        F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("text_hash"), whole_text().alias("text")
-    )
+    return documents.select(*row_key(), whole_text().alias("text"))
+
+
+def split_by_ids(documents: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` may be among those of ``listed``, and the others, whose id surely is not.
+
+    No document is shuffled: a bitmap of the ids, :data:`BITMAP_WORDS` long at most, is broadcast.
+    """
+    word, bit = f"pmod(xxhash64(bigint(doc_id)), {BITMAP_WORDS})", "shiftleft(1L, hash(bigint(doc_id)) & 63)"
+    bitmap = listed.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    marked = F.broadcast(bitmap.alias("bitmap")), F.expr(f"{word} = bitmap.word AND {bit} & bitmap.bits != 0")
+    return documents.join(*marked, "left_semi"), documents.join(*marked, "left_anti")
 
 
 def attach(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join stored ``findings``, one row per :data:`ROW_KEY` at most, to the documents that they are about.
 
-    ``how`` is ``left``, ``inner`` or ``left_anti``. Findings grow with the corpus and are never broadcast. A bitmap
-    of their ids, :data:`BITMAP_WORDS` long at most, is, so that only the texts whose bit is set are shuffled.
+    ``how`` is ``left``, ``inner`` or ``left_anti``. Findings grow with the corpus and are never broadcast, but
+    only the texts that :func:`split_by_ids` cannot rule out are shuffled.
     """
     added = [name for name in findings.columns if name not in ROW_KEY]
-    rows = documents.drop(*added).alias("document")
-    word, bit = f"pmod(xxhash64(bigint(doc_id)), {BITMAP_WORDS})", "shiftleft(1L, hash(bigint(doc_id)) & 63)"
-    bitmap = findings.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
-    marked = F.broadcast(bitmap.alias("bitmap")), F.expr(f"{word} = bitmap.word AND {bit} & bitmap.bits != 0")
+    likely, others = split_by_ids(documents.drop(*added).alias("document"), findings)
     same_row = F.expr("document.doc_id <=> finding.doc_id AND xxhash64(nvl(document.text, '')) = finding.text_hash")
-    joined = rows.join(*marked, "left_semi").join(findings.alias("finding").hint("merge"), same_row, how)
+    joined = likely.join(findings.alias("finding").hint("merge"), same_row, how)
     joined = joined.select("document.*", *added)
-    return joined if how == "inner" else union_all([joined, rows.join(*marked, "left_anti")])
+    return joined if how == "inner" else union_all([joined, others])
 
 
 def settle(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
