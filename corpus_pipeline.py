@@ -5,6 +5,11 @@ and works on all that the stage before it kept. All but the last return the colu
 A null text counts as empty, nulls in other columns pass through, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +20,9 @@ from reelvotes.llm.jaccard_join import drop_near_duplicates
 from reelvotes.llm.line_dedup import dedup_lines
 from reelvotes.llm.quality_classifier import score_quality
 from reelvotes.llm.queries import VOCABULARY_FILE, quality_model
-from reelvotes.workspace import IterationStore
+from reelvotes.session import build_session
+from reelvotes.sources import files
+from reelvotes.workspace import IterationStore, clear_workspace
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -38,7 +45,7 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group that a five-word Jaccard similarity of 0.8 links."""
+    """Keep one row, that with the least id, of each group that a five-word Jaccard similarity of 0.8 links."""
     return drop_near_duplicates(docs)
 
 
@@ -68,3 +75,51 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), store.advance)
     return docs
+
+
+def _attempt_folder(spark: SparkSession, folder: str) -> str:
+    """The attempt in ``folder`` that finished, or else the first unused one."""
+    attempts = (f"{folder}/attempt_{number}" for number in count(1))
+    return next(path for path in attempts if files.exists(spark, f"{path}/_SUCCESS") or not files.exists(spark, path))
+
+
+def _write_marked(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def run_to_folder(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep every stage's result, and return its ``path`` and the rows that went in and out.
+
+    A run that was stopped goes on after its last finished stage. What it left unfinished is neither read nor
+    deleted. Finished stages are never redone, so take a new ``output_dir`` when the corpus has changed.
+    """
+    docs, report = read_table(spark, sf_dir, "documents"), []
+    rows_in = docs.count()
+    for name, stage in STAGES:
+        path = _attempt_folder(spark, f"{output_dir}/{name}")
+        if files.exists(spark, path):
+            docs = spark.read.parquet(path)
+        else:
+            docs = settle(stage(spark, docs, sf_dir), partial(_write_marked, path=path))
+        rows_out = docs.count()
+        report.append((name, rows_in, rows_out, path))
+        rows_in = rows_out
+    return spark.createDataFrame(report, "stage string, rows_in long, rows_out long, path string")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a corpus folder, or go on with a run that was stopped."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with the documents, labels and benchmark")
+    parser.add_argument("output_dir", help="where each stage's result is kept")
+    given = parser.parse_args(argv)
+    spark = build_session()
+    try:
+        run_to_folder(spark, given.data_dir, given.output_dir).show(truncate=False)
+    finally:
+        clear_workspace(spark)
+
+
+if __name__ == "__main__":
+    main()

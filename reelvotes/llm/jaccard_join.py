@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelvotes.graph.communities import connected_components
-from reelvotes.llm.corpus import ROW_KEY, attach, settle
+from reelvotes.llm.corpus import ROW_KEY, attach, row_key, settle
 from reelvotes.llm.shingle_sets import distinct_sets, profile_documents, ranked_sets
 from reelvotes.operators.joins import lookup
 
@@ -216,19 +216,25 @@ class JaccardJoin:
 
         Members that are linked to their pivot are connected already, so the work is linear in those.
         """
-        links = self._tile_pairs(skip_rooted=True).mapInArrow(
-            partial(_connect_roots, percent=self._percent), EDGE_SCHEMA
-        )
-        roots = self._members.select("set_id", "root")
-        adopted_pivots = roots.join(roots.selectExpr("root AS set_id").distinct(), "set_id")
-        leaders = connected_components(links.union(adopted_pivots))
-        led = lookup(roots, leaders.toDF("root", "leader"), "root", how="left").join(self._sets, "set_id")
-        led = settle(led.selectExpr("set_id", "doc_id", "nvl(leader, root) AS leader"))
+        led = self._led_sets
         components = lookup(led, led.groupBy("leader").agg(F.expr("min(doc_id) AS least")), "leader")
         return self._per_document(components.select("set_id", "least")).selectExpr(
             *ROW_KEY, "n_shingles", "if(n_shingles = 0, doc_id, nvl(least, representative)) AS component_id"
         )
 
+    def surplus(self) -> DataFrame:
+        """The keys under which a group has rows beyond its first, and whether that first row is ``among`` them.
+
+        Rows are ordered by id, with null last, and then by the hash of their text.
+        """
+        led = self._led_sets
+        first = "min_by(set_id, struct(doc_id IS NULL, doc_id, text_hash)) AS first_set"
+        later = lookup(led, led.groupBy("leader").agg(F.expr(first)), "leader").where("set_id != first_set")
+        rows = self._per_document(later.select("set_id", "first_set"))
+        linked = rows.where("n_shingles > 0 AND (copies > 1 OR first_set IS NOT NULL)")
+        among = "first_set IS NULL AND doc_id <=> representative AND text_hash = representative_hash AS among"
+        return linked.groupBy(*ROW_KEY, F.expr(among)).count().where("count > 1 OR NOT among").drop("count")
+
     def pairs(self) -> DataFrame:
         """Every link between different sets: their representatives ``doc_a`` <= ``doc_b``, and ``jaccard``."""
         return self._every_link.selectExpr(
@@ -248,10 +254,23 @@ class JaccardJoin:
         )
 
     def _per_document(self, per_set: DataFrame) -> DataFrame:
-        sets = self._sets.selectExpr("set_id", "digest", "copies", "doc_id AS representative")
+        sets = self._sets.selectExpr(
+            "set_id", "digest", "copies", "doc_id AS representative", "text_hash AS representative_hash"
+        )
         documents = self._profiles.withColumnRenamed("size", "n_shingles")
         return lookup(documents, sets.join(per_set, "set_id", "left"), "digest", how="left")
 
+    @cached_property
+    def _led_sets(self) -> DataFrame:
+        """Each set that may have a partner, with its first row and a ``leader`` that is equal within a group."""
+        connect_roots = partial(_connect_roots, percent=self._percent)
+        links = self._tile_pairs(skip_rooted=True).mapInArrow(connect_roots, EDGE_SCHEMA)
+        roots = self._members.select("set_id", "root")
+        adopted_pivots = roots.join(roots.selectExpr("root AS set_id").distinct(), "set_id")
+        leaders = connected_components(links.union(adopted_pivots))
+        led = lookup(roots, leaders.toDF("root", "leader"), "root", how="left").join(self._sets, "set_id")
+        return settle(led.selectExpr("set_id", *ROW_KEY, "nvl(leader, root) AS leader"))
+
     @cached_property
     def _every_link(self) -> DataFrame:
         list_links = partial(_list_links, percent=self._percent)
@@ -289,6 +308,13 @@ class JaccardJoin:
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep of each group of linked documents the one with the least id. Rows that repeat that id all stay."""
-    surplus = JaccardJoin(documents, width, percent).groups().where("NOT doc_id <=> component_id")
-    return attach(documents, settle(surplus.select(*ROW_KEY).distinct()), "left_anti")
+    """Keep exactly one row of each group of linked documents: that with the least id, where null comes last.
+
+    Equal ids are told apart by the hash of the text, and then by the whole row as text, so a repeated row stays
+    once. Rows without words are linked to nothing and all stay.
+    """
+    surplus = settle(JaccardJoin(documents, width, percent).surplus())
+    repeated = attach(documents, surplus.where("among").select(*ROW_KEY), "inner")
+    copies = repeated.select(*row_key(), F.struct("*").alias("row")).groupBy(*ROW_KEY)
+    once = copies.agg(F.expr("min_by(row, string(row)) AS row")).select("row.*")
+    return attach(documents, surplus.select(*ROW_KEY), "left_anti").union(once)

@@ -1,12 +1,13 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from reelvotes.llm import queries
-from reelvotes.llm.jaccard_join import JaccardJoin, scan_list
+from reelvotes.llm.jaccard_join import JaccardJoin, drop_near_duplicates, scan_list
 from tests.compare import assert_same_rows, fetch
 from tests.llm.samples import ODD_TEXTS, ascii_lower, documents_from, edited, prose, words_of
 
@@ -69,6 +70,17 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert_same_rows(JaccardJoin(documents_from(spark, rows)).groups().drop("text_hash"), brute_force(rows)[2])
 
 
+def test_exactly_one_row_of_a_group_stays_whatever_the_ids(spark):
+    a, b, c, d, e = (prose(seed, 100) for seed in range(5))
+    kept = [(1, a, "x"), (None, b, "x"), (9, c, "x"), (9, d, "x"), (4, "", "x"), (4, "", "x"), (5, None, None)]
+    repeats = [(1, a, "y"), *[(1, a, "x")] * 40, *[(2, f"{a} more", "x")] * 2, (None, b, "x"), (None, c, "x")]
+    tied = [(7, e, "x"), (7, f"{e}\n", "x"), (7, f"{e} more", "x")]
+    documents = spark.createDataFrame(repeats + tied + kept, "doc_id long, text string, row string").coalesce(3)
+    left = drop_near_duplicates(documents.selectExpr("*", "map(1, 2) AS among")).drop("among").collect()
+    assert Counter(tuple(row) for row in left if row.doc_id != 7) == Counter(kept)
+    assert [tuple(row) in tied for row in left if row.doc_id == 7] == [True]
+
+
 def test_a_flood_of_near_copies_causes_no_pairs_within_it(spark):
     original = prose(0, 150)
     join = JaccardJoin(documents_from(spark, [(n, edited(original, 2 * (n != 900), seed=n)) for n in range(1500)]))

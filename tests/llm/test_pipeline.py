@@ -4,6 +4,7 @@ import inspect
 import os
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -74,4 +75,26 @@ def test_a_stage_takes_odd_rows_and_leaves_extra_columns_alone(spark, small_dir,
     else:
         kept = rows_of(result)
         assert result.dtypes == docs.dtypes and set(kept) <= set(rows_of(docs))
-        assert len(kept) == len(rows) or name == "quality_classifier"
+        if name != "quality_classifier":
+            assert set(kept) == set(rows_of(docs))
+            assert len(kept) == (len(set(rows)) if name == "jaccard_join" else len(rows))
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, small_dir, tmp_path, monkeypatch):
+    def run(**conditions):
+        stages = [(name, lambda spark, docs, sf_dir, test=test: docs.where(test)) for name, test in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return rows_of(corpus_pipeline.run_to_folder(spark, small_dir, str(tmp_path)))
+
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        run(long="n_chars > 500", even="assert_true(doc_id IS NULL, 'stopped') IS NULL")
+    leftover = tmp_path / "even" / "attempt_1" / "part-00000.parquet"
+    leftover.write_text("left by a job that was stopped")
+
+    counts = "count(*), count(*) FILTER (n_chars > 500), count(*) FILTER (n_chars > 500 AND doc_id % 2 = 0)"
+    ((n_all, n_long, n_even),) = fetch(small_dir, f"SELECT {counts} FROM documents")
+    assert run(long="false", even="doc_id % 2 = 0") == [
+        ("long", n_all, n_long, f"{tmp_path}/long/attempt_1"),
+        ("even", n_long, n_even, f"{tmp_path}/even/attempt_2"),
+    ]
+    assert n_even > 0 and leftover.exists()
