@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelvotes.llm.corpus import settle, whole_text
+from reelvotes.llm.corpus import ROW_KEY, attach, row_key, settle, whole_text
 from reelvotes.llm.expressions import WORD_PATTERN, let
 from reelvotes.operators.joins import lookup
 
@@ -65,9 +65,9 @@ def _repeat_words(words: Column) -> Column:
 
 
 def measure_documents(documents: DataFrame, host: Column) -> DataFrame:
-    """Each document's ``doc_id``, ``host``, the counts that :data:`RULES` test, and its ``failed_rules``."""
+    """Each document's key, ``host``, the counts that :data:`RULES` test, and its ``failed_rules``."""
     parts = documents.select(
-        "doc_id",
+        *row_key(),
         host.cast("string").alias("host"),
         F.regexp_extract_all(whole_text(), F.lit(WORD_PATTERN), 0).alias("words"),
         F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD_PATTERN)).alias("lines"),
@@ -81,7 +81,7 @@ def measure_documents(documents: DataFrame, host: Column) -> DataFrame:
         "n_repeat_words": _repeat_words(F.col("words")),
         "n_lines": F.size("lines"),
     }
-    measured = parts.select("doc_id", "host", *(count.cast("long").alias(name) for name, count in counts.items()))
+    measured = parts.select(*ROW_KEY, "host", *(count.cast("long").alias(name) for name, count in counts.items()))
     failed = F.array_compact(F.array(*(F.when(F.expr(test), name) for name, test in RULES.items())))
     return measured.withColumns({"base_failed": F.expr(" OR ".join(BASE_RULES.values())), "failed_rules": failed})
 
@@ -130,3 +130,11 @@ def apply_quality_rules(
     verdicts = judge_hosts(measured, max_failure_rate).select("host", "host_failure_rate", "host_rejected")
     judged = lookup(measured, verdicts, "host", how="left").fillna({"host_rejected": False})
     return judged.withColumn("kept", F.expr("size(failed_rules) = 0 AND NOT host_rejected"))
+
+
+def drop_rejected(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents that the ``verdicts`` of :func:`apply_quality_rules` keep, unchanged.
+
+    Rows with the same id and text are one document, which goes if any of its hosts is rejected.
+    """
+    return attach(documents, settle(verdicts.where("NOT kept").select(*ROW_KEY).distinct()), "left_anti")
