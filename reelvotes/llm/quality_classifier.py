@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelvotes.llm.batches import Texts, byte_class, list_array, offsets_of, slices
-from reelvotes.llm.corpus import settle, whole_text
+from reelvotes.llm.corpus import settle, split_by_ids, whole_text
 from reelvotes.llm.expressions import ASCII_WHITESPACE
 
 BYTE_CLASSES = {
@@ -152,12 +152,14 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame) -> Discriminant:
     """Fit on every document that has a ``quality`` of 0 or 1 in ``labels``; only its text is looked at.
 
     Other labels and null ids are ignored, and a repeated row counts as often as it occurs. Unless both
-    labels occur, the model gives every text the same score: (good rows + 1) / (rows + 2).
+    labels occur, the model gives every text the same score: (good rows + 1) / (rows + 2). Documents without a
+    label are passed over in the scan, so the statistics and the shuffle grow with the labels, not the corpus.
     """
     known = labels.where("quality IN (0, 1)").selectExpr("doc_id", "int(quality) AS label")
+    labelled, _ = split_by_ids(documents, known)
     # Copies of a text share a fold, so that none is judged by a model that has seen it.
     fold = F.pmod(F.xxhash64(whole_text()), F.lit(NUM_FOLDS)).alias("fold")
-    described = documents.select("doc_id", fold, _features(whole_text()).alias("features"))
+    described = labelled.select("doc_id", fold, _features(whole_text()).alias("features"))
     examples = settle(described.join(known, "doc_id").drop("doc_id"))
     moments = _fold_moments(examples)
     return Discriminant.from_moments(moments.sum(axis=0), *_best_shrinkage(examples, moments))

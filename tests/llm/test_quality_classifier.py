@@ -25,6 +25,13 @@ def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
     assert_same_rows(queries.quality_scores(spark, str(tmp_path)), rows_of(queries.quality_scores(spark, small_dir)))
 
 
+def test_fitting_reads_no_text_without_a_label(spark):
+    text = "if(id < 20, repeat('word ', id), raise_error('no label')) AS text"
+    documents = spark.range(500).selectExpr("id AS doc_id", text)
+    model = fit_quality_model(documents, spark.range(20).selectExpr("id AS doc_id", "int(id >= 10) AS quality"))
+    assert model.means[0, 0] < model.means[1, 0]
+
+
 def test_without_shrinkage_the_score_is_the_posterior_of_two_normal_densities():
     draw = np.random.default_rng(0)
     classes = [draw.normal(shift, scale, (size, 3)) for shift, scale, size in ((0, 2, 50), (1, 0.7, 150))]
