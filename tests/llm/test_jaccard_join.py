@@ -6,9 +6,9 @@ from itertools import combinations
 
 import pytest
 
-from reelvotes.llm import queries
+from reelvotes.llm import queries, shingle_counts, shingle_sets
 from reelvotes.llm.jaccard_join import JaccardJoin, drop_near_duplicates, scan_list
-from tests.compare import assert_same_rows, fetch
+from tests.compare import assert_same_rows, fetch, physical_plan
 from tests.llm.samples import ODD_TEXTS, ascii_lower, documents_from, edited, prose, words_of
 
 
@@ -104,3 +104,19 @@ def test_a_block_ends_at_its_first_late_entry():
 def test_query_on_the_sample_corpus(spark, medium_dir):
     rows = fetch(medium_dir, "SELECT doc_id, text FROM documents")
     assert_same_rows(queries.near_duplicate_groups(spark, medium_dir), brute_force(rows)[2])
+
+
+def test_shingles_are_counted_across_blocks_without_a_row_for_each(spark, monkeypatch, written):
+    monkeypatch.setattr(shingle_counts, "BLOCK_SHINGLES", 150)
+    rows = [(n, edited(prose(n % 25, 90), 1, seed=n)) for n in range(40)]
+    documents = documents_from(spark, rows)
+    sets = shingle_sets.distinct_sets(shingle_sets.profile_documents(documents, 5, 80))
+    ranked = shingle_sets.ranked_sets(documents, sets, 5, 80)
+    assert not any("Generate" in physical_plan(frame) for frame in written)
+
+    distinct = {shingles_of(text, 5) for _, text in rows}
+    holders = Counter(shingle for own in distinct for shingle in own)
+    sizes = [(len(own), sum(holders[shingle] > 1 for shingle in own)) for own in distinct]
+    expected = [(size, shared) for size, shared in sizes if 100 * shared >= 80 * size]
+    assert 0 < len(expected) < len(distinct)
+    assert_same_rows(ranked.selectExpr("size", "size(shared)"), expected)
