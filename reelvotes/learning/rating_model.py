@@ -3,7 +3,7 @@
 A rating is modelled as the overall mean, plus a bias for the user and one for the movie, plus the
 dot product of their taste factors (Koren, Bell and Volinsky, 2009). The fit is alternating least
 squares. MLlib's version takes only 32-bit ids, has no biases and holds all of a movie's votes in one
-task; here the normal equations are plain sums, which Spark adds up before the shuffle.
+task; here the normal equations are plain sums, so those of a hot movie are added up by many tasks.
 """
 
 from dataclasses import dataclass
@@ -47,10 +47,10 @@ class RatingModel:
         with_users = residuals.selectExpr("*", f"array(0D, {noise}) AS vector")
         edges, movie_passes, user_passes = Edges(residuals), IterationStore(), IterationStore()
         for _ in range(settings.passes):
-            movies = movie_passes.advance(_best_vectors(with_users, "movie_id", settings))
-            users = user_passes.advance(_best_vectors(edges.join(movies, "movie_id"), "user_id", settings))
+            movies = movie_passes.advance(_best_vectors(edges, with_users, "movie_id", settings))
+            users = user_passes.advance(_best_vectors(edges, edges.join(movies, "movie_id"), "user_id", settings))
             with_users = edges.join(users, "user_id")
-        return cls(overall, users, _best_vectors(with_users, "movie_id", settings))
+        return cls(overall, users, _best_vectors(edges, with_users, "movie_id", settings))
 
     def save(self, path: str) -> None:
         """Store the model, replacing an earlier one."""
@@ -71,12 +71,12 @@ class RatingModel:
         return known.select(*pairs.columns, clipped.alias("prediction"))
 
 
-def _best_vectors(votes: DataFrame, key: str, settings: FitSettings) -> DataFrame:
+def _best_vectors(edges: Edges, votes: DataFrame, key: str, settings: FitSettings) -> DataFrame:
     """One ridge regression per ``key``, from votes that carry the other side's ``vector``."""
     inputs = ["1D", *(f"vector[{factor + 1}]" for factor in range(settings.num_factors))]
     products = [f"sum({inputs[row]} * {inputs[column]})" for row, column in zip(*np.triu_indices(len(inputs)))]
     targets = [f"sum({value} * (residual - vector[0]))" for value in inputs]
-    sums = votes.groupBy(key).agg(F.expr(f"struct({', '.join(products + targets)}) AS sums"))
+    sums = edges.totals(votes, key, F.expr(f"struct({', '.join(products + targets)}) AS sums"))
     return sums.select(key, _solve(F.col("sums"), settings).alias("vector"))
 
 

@@ -1,6 +1,6 @@
 """Edges that an iteration joins on every pass, stored so that only the other side of the join moves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelvotes.operators.votes import LINK, count_by
@@ -40,3 +40,13 @@ class Edges:
             *details.columns, "explode(sequence(0, nvl(num_salts, 1) - 1)) AS salt"
         )
         return stored.join(copies, [key, "salt"]).drop("salt")
+
+    def totals(self, joined: DataFrame, key: str, *sums: Column) -> DataFrame:
+        """Aggregate ``joined`` edges by ``key``, for ``sums`` that are wider than the rows that they are made from.
+
+        A task sees few edges of any ordinary key, so summing before the shuffle would only widen them. They
+        travel as they are, and only those of hot keys are summed first.
+        """
+        _, hot = self._sides[key]
+        ordinary = joined.join(hot, key, "left_anti").repartition(key).groupBy(key).agg(*sums)
+        return ordinary.union(joined.join(hot, key, "left_semi").groupBy(key).agg(*sums))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelvotes.operators import pairs
 from reelvotes.operators.edges import Edges
@@ -210,3 +211,12 @@ def test_a_whole_query_splits_the_hot_movie_without_the_recommended_settings(spa
     movies = spark.range(5000).selectExpr("id AS movie_id", "'' AS title", "string(id % 7) AS genres")
     with session_settings(spark, LARGE_DATA):
         assert "skew=true" in executed_plan(preferred_genre(skewed.selectExpr("*", "4 AS rating"), movies))
+
+
+def test_edges_sum_hot_keys_before_the_shuffle_and_the_others_after_it(spark, skewed):
+    with session_settings(spark, LARGE_DATA):
+        totals = Edges(skewed).totals(skewed, "movie_id", F.sum("user_id"))
+        plan = executed_plan(totals)
+    assert plan.index("partial_sum") < plan.index("REPARTITION_BY_COL") < plan.index("ENSURE_REQUIREMENTS")
+    assert plan.index("ENSURE_REQUIREMENTS") < plan.rindex("partial_sum")
+    assert_same_rows(totals, rows_of(skewed.groupBy("movie_id").sum("user_id")))
