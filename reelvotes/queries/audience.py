@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from reelvotes.operators import audience
 from reelvotes.queries import sql_terms as sql
 from reelvotes.sources.dataset import Dataset
+from reelvotes.workspace import materialize
 
 
 def audience_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes, distinct raters and mean rating by genre, gender and age, with every subtotal."""
     data = Dataset(spark, data_dir)
-    return audience.audience_dashboard_cube(data.ratings, data.users, data.movies, data.genre_names)
+    with data.sized_tasks():
+        return materialize(audience.audience_dashboard_cube(data.ratings, data.users, data.movies, data.genre_names))
 
 
 AUDIENCE_DASHBOARD_CUBE_SQL = f"""

@@ -1,12 +1,13 @@
 """A folder that holds the site's data."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelvotes import schemas
-from reelvotes.session import run_concurrently
+from reelvotes.session import run_concurrently, sized_tasks
 from reelvotes.sources import files
 from reelvotes.sources.delimited import scan_delimited
 from reelvotes.sources.lines import ENCODINGS, decoded, read_lines, write_lines
@@ -65,6 +66,12 @@ class Dataset:
         """The allowed genres."""
         return self._table("genre_names", schemas.GENRE_NAMES)
 
+    def sized_tasks(self, scale: int = 1) -> AbstractContextManager[None]:
+        """:func:`~reelvotes.session.sized_tasks` for a job on these ratings."""
+        table = f"{self.folder}/ratings.parquet"
+        paths = files.glob(self.spark, table) or files.glob(self.spark, f"{self.folder}/ratings.dat")
+        return sized_tasks(self.spark, sum(files.size_in_bytes(self.spark, path) for path in paths), scale)
+
     def declare_views(self) -> None:
         """Make ``ratings``, ``movies`` and ``users`` available to SQL in this session."""
         for source in schemas.BASE_TABLES:
