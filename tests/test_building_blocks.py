@@ -220,3 +220,12 @@ def test_edges_sum_hot_keys_before_the_shuffle_and_the_others_after_it(spark, sk
     assert plan.index("partial_sum") < plan.index("REPARTITION_BY_COL") < plan.index("ENSURE_REQUIREMENTS")
     assert plan.index("ENSURE_REQUIREMENTS") < plan.rindex("partial_sum")
     assert_same_rows(totals, rows_of(skewed.groupBy("movie_id").sum("user_id")))
+
+
+def test_first_unseen_joins_no_more_of_a_chart_than_anyone_can_reach(spark, written):
+    chart = spark.range(5000).selectExpr("'all' AS genre", "id AS movie_id")
+    users = spark.createDataFrame([(1, "all")], "user_id bigint, genre string")
+    ratings = spark.createDataFrame([(1, 0), (1, 2), (1, 4999)], "user_id bigint, movie_id bigint")
+    found = first_unseen(users, chart, ratings, ["genre"], ["movie_id"], 2)
+    assert [frame.count() for frame in written if "position" in frame.columns] == [5]
+    assert_same_rows(found.select("rank", "movie_id"), [(1, 1), (2, 3)])
