@@ -7,7 +7,7 @@ from reelvotes.plans.reporting import declare_favorites, run_recommendations
 from reelvotes.queries import sql_terms as sql
 from reelvotes.recommend import backtest, by_genre, collaborative, neighbours, popular, rules
 from reelvotes.sources.dataset import Dataset
-from reelvotes.workspace import new_folder
+from reelvotes.workspace import materialize, new_folder
 
 
 def user_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,8 @@ QUALIFY rank <= 10"""
 def preferred_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's favourite genre: the one that they rate highest on average."""
     data = Dataset(spark, data_dir)
-    return by_genre.preferred_genre(data.ratings, data.movies)
+    with data.sized_tasks():
+        return materialize(by_genre.preferred_genre(data.ratings, data.movies))
 
 
 PREFERRED_GENRE_SQL = f"""

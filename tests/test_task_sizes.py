@@ -12,6 +12,7 @@ from tests.compare import assert_matches_sql
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 SIZED_QUERIES = [
     "audience_dashboard_cube",
+    "preferred_genre",
 ]
 
 
