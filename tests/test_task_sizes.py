@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from reelvotes import session
+from reelvotes.plans.erasure import erase_users
 from reelvotes.queries import all_queries, defining_sql
-from reelvotes.sources import files
+from reelvotes.recommend.targets import named_users
+from reelvotes.sources import files, layouts
 from reelvotes.sources.dataset import Dataset
+from reelvotes.workspace import new_database
 from tests.compare import assert_matches_sql
 
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -53,3 +56,12 @@ def test_a_query_sizes_its_tasks_and_leaves_the_session_as_it_was(spark, odd_dir
     assert any(task_sizes) and spark.conf.get(TASK_SIZE, None) is None
     if statement := defining_sql(query):
         assert_matches_sql(result, odd_dir, statement)
+
+
+def test_an_erasure_rewrites_in_sized_tasks(spark, odd_dir, tmp_path, monkeypatch, task_sizes):
+    ratings = Dataset(spark, odd_dir).ratings
+    table = layouts.load_table(ratings, layouts.RATINGS_BUCKETED, new_database(spark, "sized"), str(tmp_path))
+    monkeypatch.setattr(session, "TASK_BYTES", table.size_in_bytes() // 4)
+    report = erase_users([table], named_users(spark, [1]), str(tmp_path))
+    assert task_sizes[2:] and all(task_sizes[2:])
+    assert report.first().erased_rows == ratings.where("user_id = 1").count()
