@@ -17,6 +17,7 @@ SIZED_QUERIES = [
     "audience_dashboard_cube",
     "preferred_genre",
     "movie_cooccurrence_job",
+    "cluster_batch_run",
 ]
 
 
