@@ -18,6 +18,7 @@ SIZED_QUERIES = [
     "preferred_genre",
     "movie_cooccurrence_job",
     "cluster_batch_run",
+    "user_taste_segments",
 ]
 
 
