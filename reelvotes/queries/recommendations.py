@@ -63,7 +63,8 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY user_avg_rating DESC, g
 def recommend_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the ten best-rated unseen movies of their favourite genre."""
     data = Dataset(spark, data_dir)
-    return by_genre.recommend_by_genre(data.ratings, data.movies)
+    with data.sized_tasks():
+        return materialize(by_genre.recommend_by_genre(data.ratings, data.movies))
 
 
 RECOMMEND_BY_GENRE_SQL = f"""
