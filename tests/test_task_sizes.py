@@ -20,6 +20,7 @@ SIZED_QUERIES = [
     "cluster_batch_run",
     "user_taste_segments",
     "recommend_by_genre",
+    "predict_movie_genre",
 ]
 
 
