@@ -21,6 +21,7 @@ SIZED_QUERIES = [
     "user_taste_segments",
     "recommend_by_genre",
     "predict_movie_genre",
+    "recommend_learned",
 ]
 
 
