@@ -13,7 +13,9 @@ from reelvotes.operators.edges import Edges
 from reelvotes.operators.joins import lookup
 from reelvotes.operators.ranking import number_rows, top_k, top_k_per_group
 from reelvotes.operators.votes import count_by, likes, store_by_user
+from reelvotes.plans import snapshot
 from reelvotes.queries import all_queries
+from reelvotes.queries.ingest import CLEAN_SNAPSHOT_BUILD_SQL, clean_snapshot_build
 from reelvotes.queries.recommendations import RECOMMEND_BY_COOCCURRENCE_SQL, recommend_by_cooccurrence
 from reelvotes.recommend import neighbours, rules
 from reelvotes.recommend.by_genre import preferred_genre, recommend_by_genre
@@ -229,3 +231,11 @@ def test_first_unseen_joins_no_more_of_a_chart_than_anyone_can_reach(spark, writ
     found = first_unseen(users, chart, ratings, ["genre"], ["movie_id"], 2)
     assert [frame.count() for frame in written if "position" in frame.columns] == [5]
     assert_same_rows(found.select("rank", "movie_id"), [(1, 1), (2, 3)])
+
+
+def test_a_snapshot_numbers_only_the_votes_of_hot_or_missing_users(spark, odd_dir, monkeypatch, written):
+    monkeypatch.setattr(snapshot, "MAX_VOTES_PER_TASK", 35)
+    assert_matches_sql(clean_snapshot_build(spark, odd_dir), odd_dir, CLEAN_SNAPSHOT_BUILD_SQL)
+    votes = Counter(row.user_id for row in Dataset(spark, odd_dir).ratings.collect())
+    (numbered,) = (frame for frame in written if "row_id" in frame.columns)
+    assert 0 < numbered.count() == sum(n for user, n in votes.items() if user is None or n > 35) < votes.total()
