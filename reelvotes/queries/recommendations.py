@@ -90,7 +90,9 @@ UNION ALL SELECT 'genre', * FROM ({RECOMMEND_BY_GENRE_SQL}) WHERE user_id IN (FR
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every movie, the ten most often liked by the same people, corrected for popularity."""
-    return neighbours.similar_movies(stored_likes(Dataset(spark, data_dir).ratings))
+    data = Dataset(spark, data_dir)
+    with data.sized_tasks():
+        return materialize(neighbours.similar_movies(stored_likes(data.ratings)))
 
 
 SIMILAR_MOVIES_SQL = f"""
@@ -106,8 +108,9 @@ QUALIFY rank <= 10"""
 
 def recommend_by_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, ten unseen movies that are liked together with the movies that they like."""
-    ratings = Dataset(spark, data_dir).ratings
-    return neighbours.recommend_by_cooccurrence(stored_likes(ratings), ratings)
+    data = Dataset(spark, data_dir)
+    with data.sized_tasks():
+        return materialize(neighbours.recommend_by_cooccurrence(stored_likes(data.ratings), data.ratings))
 
 
 RECOMMEND_BY_COOCCURRENCE_SQL = f"""

@@ -22,6 +22,7 @@ SIZED_QUERIES = [
     "recommend_by_genre",
     "predict_movie_genre",
     "recommend_learned",
+    "recommend_by_cooccurrence",
 ]
 
 
