@@ -8,7 +8,7 @@ from reelvotes.operators.votes import movie_totals, user_totals
 from reelvotes.plans.reporting import run_analyses
 from reelvotes.queries import sql_terms as sql
 from reelvotes.sources.dataset import Dataset
-from reelvotes.workspace import new_folder
+from reelvotes.workspace import materialize, new_folder
 
 _RATED_ENTRIES = f"""(
     SELECT movie_id, title, genres, {sql.rounded_mean()} AS avg_rating,
@@ -115,6 +115,11 @@ SELECT {sql.rank("count(*) DESC, user_id, gender, age")}, user_id, gender, age,
 FROM ratings JOIN users USING (user_id) GROUP BY user_id, gender, age QUALIFY rank <= 20"""
 
 
+def _audience_totals(data: Dataset, attribute: str) -> DataFrame:
+    with data.sized_tasks():
+        return materialize(analyses.audience_totals(data.ratings, data.users, attribute))
+
+
 def genres_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes and mean rating for every pair of age band and genre."""
     data = Dataset(spark, data_dir)
@@ -140,7 +145,7 @@ FROM ({GENRES_BY_AGE_SQL}) QUALIFY rank <= 5"""
 def genres_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Men's and women's votes and mean ratings side by side for each genre, with the gap between them."""
     data = Dataset(spark, data_dir)
-    return analyses.genres_by_gender(analyses.audience_totals(data.ratings, data.users, "gender"), data.movies)
+    return analyses.genres_by_gender(_audience_totals(data, "gender"), data.movies)
 
 
 GENRES_BY_GENDER_SQL = f"""

@@ -23,6 +23,7 @@ SIZED_QUERIES = [
     "predict_movie_genre",
     "recommend_learned",
     "recommend_by_cooccurrence",
+    "genres_by_gender",
 ]
 
 
