@@ -123,7 +123,7 @@ def _audience_totals(data: Dataset, attribute: str) -> DataFrame:
 def genres_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes and mean rating for every pair of age band and genre."""
     data = Dataset(spark, data_dir)
-    return analyses.genres_by_age(analyses.audience_totals(data.ratings, data.users, "age"), data.movies)
+    return analyses.genres_by_age(_audience_totals(data, "age"), data.movies)
 
 
 GENRES_BY_AGE_SQL = f"""
@@ -134,7 +134,7 @@ FROM {_AUDIENCE_VOTES} GROUP BY age, genre"""
 def top_genres_per_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most-voted genres in each age band."""
     data = Dataset(spark, data_dir)
-    return analyses.top_genres_per_age(analyses.audience_totals(data.ratings, data.users, "age"), data.movies)
+    return analyses.top_genres_per_age(_audience_totals(data, "age"), data.movies)
 
 
 TOP_GENRES_PER_AGE_SQL = f"""

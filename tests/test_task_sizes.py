@@ -24,6 +24,7 @@ SIZED_QUERIES = [
     "recommend_learned",
     "recommend_by_cooccurrence",
     "genres_by_gender",
+    "genres_by_age",
 ]
 
 
