@@ -14,7 +14,7 @@ from reelvotes.session import run_concurrently
 from reelvotes.sources import delimited
 from reelvotes.sources.dataset import Dataset
 from reelvotes.sources.patterns import LINE_PATTERNS, scan_table
-from reelvotes.workspace import new_database, new_folder
+from reelvotes.workspace import materialize, new_database, new_folder
 
 _TEXT = {"ratings": "rating_lines", "movies": sql.MOVIE_TEXT, "users": "user_lines"}
 
@@ -171,7 +171,9 @@ UNION ALL SELECT 'cooccurrence', count(*) FROM ({MOVIE_COOCCURRENCE_JOB_SQL})"""
 def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in ratings, movies and users that break each rule of the data dictionary."""
     data = Dataset(spark, data_dir)
-    return quality.data_quality_audit(data.ratings, data.movies, data.users, data.occupations, data.genre_names)
+    checks = quality.data_quality_audit(data.ratings, data.movies, data.users, data.occupations, data.genre_names)
+    with data.sized_tasks():
+        return materialize(checks)
 
 
 DATA_QUALITY_AUDIT_SQL = f"""

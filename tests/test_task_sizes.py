@@ -25,6 +25,7 @@ SIZED_QUERIES = [
     "recommend_by_cooccurrence",
     "genres_by_gender",
     "genres_by_age",
+    "data_quality_audit",
 ]
 
 
