@@ -4,7 +4,14 @@ Operators are functions from DataFrames to DataFrames. ``sources`` reads and wri
 ``plans`` chains both into whole jobs, and ``queries`` runs any of them over a folder of tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from reelvotes.session import build_session
 from reelvotes.sources.dataset import Dataset
 
 __all__ = ["Dataset", "build_session"]
+
+# Functions that run in tasks travel with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
